@@ -9,9 +9,13 @@ from pyspark.sql import Column, functions as F
 
 
 def ratio_or_null(num: Column, den: Column) -> Column:
-    """num / den as double; NULL when den is NULL or 0 (or num is NULL)."""
+    """num / den as double; NULL when den is NULL or 0 (or num is NULL).
+
+    Both sides become doubles first: dividing wide decimals would keep only six
+    fractional digits.
+    """
     return F.when(den.isNull() | (den == 0), F.lit(None).cast("double")).otherwise(
-        F.try_divide(num, den).cast("double"))
+        F.try_divide(num.cast("double"), den.cast("double")))
 
 
 def ratio_or_zero(num: Column, den: Column) -> Column:

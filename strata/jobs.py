@@ -11,8 +11,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from strata.operators import kpi, marts
+from strata.operators import audit, insights, kpi, marts, quality
 from strata.plans.warehouse import build_warehouse
+from strata.sources.extracts import COST, EQUIPMENT, PRODUCTION, read_extracts, read_table, stage, stage_all
 
 
 def _warehouse(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
@@ -147,3 +148,176 @@ def financial_by_region(spark, tables_dir):
 
 def budget_vs_actual_long(spark, tables_dir):
     return kpi.budget_vs_actual_long(kpi.financial_by_month(_sliced(spark, tables_dir)))
+
+
+# Findings and data tabs -------------------------------------------------------------------
+
+def _by_month_series(sliced: DataFrame) -> list[DataFrame]:
+    prod = kpi.production_by_month(sliced)
+    eq = kpi.equipment_by_month(sliced)
+    fin = kpi.financial_by_month(sliced)
+    return [
+        insights.series_points(prod, "total_produced_volume", "produced_volume"),
+        insights.series_points(prod, "total_production_cost", "production_cost"),
+        insights.series_points(eq, "total_downtime_hours", "downtime_hours"),
+        insights.series_points(eq, "total_operating_hours", "operating_hours"),
+        insights.series_points(eq, "total_maintenance_cost", "maintenance_cost"),
+        insights.series_points(eq, "downtime_ratio", "downtime_ratio"),
+        insights.series_points(fin, "total_cost_variance", "cost_variance"),
+    ]
+
+
+def trend_insight(spark, tables_dir, measure: str = "total_produced_volume"):
+    sliced = _sliced(spark, tables_dir)
+    by_month = {m: f for f, ms in ((kpi.production_by_month, kpi.PRODUCTION_MEASURES),
+                                   (kpi.equipment_by_month, kpi.EQUIPMENT_MEASURES + ["downtime_ratio"]),
+                                   (kpi.financial_by_month, kpi.FINANCIAL_MEASURES)) for m in ms}
+    return insights.trend_insight(by_month[measure](sliced), measure)
+
+
+def trend_insight_suite(spark, tables_dir):
+    return insights.trend_insight_suite(_by_month_series(_sliced(spark, tables_dir)))
+
+
+def region_concentration(spark, tables_dir):
+    sliced = _sliced(spark, tables_dir)
+    return insights.region_concentration([
+        ("produced_volume", kpi.production_by_region(sliced), "total_produced_volume"),
+        ("actual_cost", kpi.financial_by_region(sliced), "total_actual_cost"),
+        ("downtime_hours", kpi.equipment_by_region(sliced), "total_downtime_hours"),
+    ])
+
+
+def equipment_condition(spark, tables_dir):
+    return insights.equipment_condition(kpi.kpi_totals(_sliced(spark, tables_dir)))
+
+
+def financial_condition(spark, tables_dir):
+    return insights.financial_condition(kpi.kpi_totals(_sliced(spark, tables_dir)))
+
+
+def overview_finance_status(spark, tables_dir):
+    return insights.overview_finance_status(kpi.kpi_totals(_sliced(spark, tables_dir)))
+
+
+def top_ratio_region(spark, tables_dir):
+    return insights.top_ratio_region(kpi.equipment_by_region(_sliced(spark, tables_dir)))
+
+
+def formatted_kpi_cards(spark, tables_dir):
+    totals = kpi.kpi_totals(_sliced(spark, tables_dir))
+    return insights.formatted_kpi_cards(kpi.kpi_ratios(totals, keep_totals=True))
+
+
+def measure_mean_and_distinct(spark, tables_dir, columns=None):
+    columns = columns or ["year", "month", "region", *kpi.PRODUCTION_MEASURES, *kpi.EQUIPMENT_MEASURES,
+                          "avg_utilization_rate", *kpi.FINANCIAL_MEASURES]
+    return insights.measure_mean_and_distinct(_sliced(spark, tables_dir), columns)
+
+
+def view_production_data(spark, tables_dir):
+    return kpi.view_production_data(_sliced(spark, tables_dir))
+
+
+def view_equipment_monthly_data(spark, tables_dir):
+    return kpi.view_equipment_monthly_data(_sliced(spark, tables_dir))
+
+
+def view_financial_data(spark, tables_dir):
+    return kpi.view_financial_data(_sliced(spark, tables_dir))
+
+
+def view_monthly_raw(spark, tables_dir):
+    return kpi.view_monthly_raw(_sliced(spark, tables_dir))
+
+
+def view_equipment_daily_detail(spark, tables_dir):
+    daily = marts.equipment_daily(marts.mart_equipment(_warehouse(spark, tables_dir)))
+    return kpi.view_equipment_daily_detail(daily)
+
+
+def daily_series(spark, tables_dir, measure: str = "total_operating_hours"):
+    return kpi.daily_series(view_equipment_daily_detail(spark, tables_dir), measure)
+
+
+# Audits and checks --------------------------------------------------------------------------
+
+def _run(spark, tables_dir):
+    return build_warehouse(spark, tables_dir)
+
+
+def source_profile(spark, tables_dir, show_samples: bool = True):
+    extracts = read_extracts(spark, tables_dir)
+    if show_samples:
+        audit.print_samples(extracts)
+    return audit.source_profile(extracts)
+
+
+def staging_production(spark, tables_dir):
+    return stage(read_table(spark, tables_dir, PRODUCTION.name), PRODUCTION)[0]
+
+
+def staging_equipment(spark, tables_dir):
+    return stage(read_table(spark, tables_dir, EQUIPMENT.name), EQUIPMENT)[0]
+
+
+def staging_cost(spark, tables_dir):
+    return stage(read_table(spark, tables_dir, COST.name), COST)[0]
+
+
+def load_reject_report(spark, tables_dir):
+    return audit.load_reject_report(stage_all(read_extracts(spark, tables_dir))[0])
+
+
+def unmatched_fact_rows(spark, tables_dir):
+    run = _run(spark, tables_dir)
+    return audit.unmatched_fact_rows(run.staged, run.tables)
+
+
+def resend_conflicts(spark, tables_dir):
+    return audit.resend_conflicts(read_extracts(spark, tables_dir))
+
+
+def late_row_report(spark, tables_dir):
+    return audit.late_row_report(stage_all(read_extracts(spark, tables_dir))[0])
+
+
+def data_quality_scorecard(spark, tables_dir):
+    return audit.data_quality_scorecard(read_extracts(spark, tables_dir))
+
+
+def site_key_variants(spark, tables_dir):
+    return audit.site_key_variants(staging_equipment(spark, tables_dir))
+
+
+def table_counts(spark, tables_dir):
+    run = _run(spark, tables_dir)
+    return quality.table_counts(run.staged, run.tables)
+
+
+def uniqueness_check(spark, tables_dir):
+    return quality.uniqueness_check(_warehouse(spark, tables_dir))
+
+
+def referential_check(spark, tables_dir):
+    return quality.referential_check(_warehouse(spark, tables_dir))
+
+
+def not_null_check(spark, tables_dir):
+    return quality.not_null_check(_warehouse(spark, tables_dir))
+
+
+def subject_date_coverage(spark, tables_dir):
+    return quality.subject_date_coverage(_warehouse(spark, tables_dir))
+
+
+def kpi_view_coverage(spark, tables_dir):
+    return quality.kpi_view_coverage(_cube(spark, tables_dir))
+
+
+def equipment_daily_coverage(spark, tables_dir):
+    return quality.equipment_daily_coverage(equipment_daily(spark, tables_dir))
+
+
+def period_conformance(spark, tables_dir):
+    return quality.period_conformance(_warehouse(spark, tables_dir))

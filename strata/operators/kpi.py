@@ -14,7 +14,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from strata.functions.dates import period, period_label
 from strata.functions.ratios import ratio_or_null, ratio_or_zero
@@ -100,7 +100,6 @@ def facet_values(kpi: DataFrame) -> DataFrame:
     for facet in ("subject_area", "year", "region"):
         vals = kpi.select(F.col(facet).alias("v")).filter(F.col("v").isNotNull()).distinct()
         order = F.col("v") if facet == "year" else F.col("v").cast("binary")
-        from pyspark.sql import Window
         w = Window.partitionBy(F.lit(facet)).orderBy(order)
         frames.append(vals.select(F.lit(facet).alias("facet"), F.col("v").cast("string").alias("value"),
                                   F.row_number().over(w).cast("int").alias("position")))
@@ -125,10 +124,12 @@ def kpi_totals(sliced: DataFrame) -> DataFrame:
     return sliced.agg(*[F.coalesce(F.sum(m), F.lit(0)).cast(KPI_TYPES[m]).alias(m) for m in measures])
 
 
-def kpi_ratios(totals: DataFrame) -> DataFrame:
+def kpi_ratios(totals: DataFrame, keep_totals: bool = False) -> DataFrame:
     """Ratios of the headline totals; a zero denominator gives 0."""
     op, down = F.col("total_operating_hours"), F.col("total_downtime_hours")
+    kept = [F.col(c) for c in totals.columns] if keep_totals else []
     return totals.select(
+        *kept,
         ratio_or_zero(F.col("total_production_cost"), F.col("total_produced_volume")).alias("avg_cost_per_volume"),
         ratio_or_zero(op, op + down).alias("utilization_rate"),
         ratio_or_zero(down, op + down).alias("downtime_ratio"),
@@ -197,3 +198,44 @@ def budget_vs_actual_long(by_month: DataFrame) -> DataFrame:
             F.struct(F.lit("Budgeted Cost").alias("kind"), F.col("total_budgeted_cost").alias("value")),
             F.struct(F.lit("Actual Cost").alias("kind"), F.col("total_actual_cost").alias("value")))).alias("kv"),
     ).select("year", "month", "period", "period_label", "kv.kind", F.col("kv.value").cast("decimal(38,6)").alias("value"))
+
+
+def project_available(df: DataFrame, wanted: Sequence[str]) -> DataFrame:
+    """Keep the listed columns that exist, in the listed order."""
+    return df.select(*[c for c in wanted if c in df.columns])
+
+
+VIEW_PRODUCTION = ["subject_area", *GROUP, *PRODUCTION_MEASURES]
+VIEW_EQUIPMENT = ["subject_area", *GROUP, *EQUIPMENT_MEASURES]
+VIEW_FINANCIAL = ["subject_area", *GROUP, *FINANCIAL_MEASURES]
+
+
+def view_production_data(sliced: DataFrame) -> DataFrame:
+    return project_available(_subject(sliced, "production"), VIEW_PRODUCTION)
+
+
+def view_equipment_monthly_data(sliced: DataFrame) -> DataFrame:
+    return project_available(_subject(sliced, "equipment"), VIEW_EQUIPMENT)
+
+
+def view_financial_data(sliced: DataFrame) -> DataFrame:
+    return project_available(_subject(sliced, "financial"), VIEW_FINANCIAL)
+
+
+def view_monthly_raw(sliced: DataFrame) -> DataFrame:
+    return sliced.select(*KPI_COLUMNS).orderBy("subject_area", "year", "month")
+
+
+def view_equipment_daily_detail(daily: DataFrame, sel: Slice = Slice()) -> DataFrame:
+    """Daily equipment rows for the selected years and regions; none unless equipment is selected."""
+    if sel.subjects is not None and "equipment" not in sel.subjects:
+        return daily.limit(0)
+    return daily.filter(_in_list(F.col("year"), sel.years) & _in_list(F.col("region"), sel.regions))
+
+
+def daily_series(detail: DataFrame, measure: str) -> DataFrame:
+    """One equipment measure summed per day, labelled 'dd MMM yyyy', in date order."""
+    rows = detail.filter(F.col("full_date").isNotNull())
+    agg = rows.groupBy("full_date").agg(F.sum(measure).cast("double").alias("value"))
+    return agg.select("full_date", F.date_format("full_date", "dd MMM yyyy").alias("date_label"), "value") \
+        .orderBy("full_date")
