@@ -11,9 +11,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from strata.operators import audit, insights, kpi, marts, quality
+from strata.operators import audit, insights, keyreport, kpi, marts, quality
+from strata.plans import runs, views
+from strata.plans.store import WarehouseStore
 from strata.plans.warehouse import build_warehouse
-from strata.sources.extracts import COST, EQUIPMENT, PRODUCTION, read_extracts, read_table, stage, stage_all
+from strata.session import scratch_path
+from strata.sources.extracts import COST, EQUIPMENT, PRODUCTION, SOURCES, read_extracts, read_table, stage, stage_all
 
 
 def _warehouse(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
@@ -321,3 +324,30 @@ def equipment_daily_coverage(spark, tables_dir):
 
 def period_conformance(spark, tables_dir):
     return quality.period_conformance(_warehouse(spark, tables_dir))
+
+
+# Committed runs, views and keys -------------------------------------------------------------
+
+def warehouse_load_run(spark, tables_dir, warehouse_root: str | None = None):
+    """Load everything as one committed run into a new store and report table counts."""
+    store = WarehouseStore(spark, warehouse_root or scratch_path(spark, "warehouse"))
+    extracts = read_extracts(spark, tables_dir)
+    runs.seed(store, extracts["equipment_versions"])
+    runs.run_and_commit(store, {s.name: extracts[s.name] for s in SOURCES})
+    return quality.warehouse_counts(store.read(store.latest()))
+
+
+def batch_replay_load(spark, tables_dir, warehouse_root: str | None = None):
+    """Replay every delivery as its own committed run and report counts after each."""
+    store = WarehouseStore(spark, warehouse_root or scratch_path(spark, "replay"))
+    runs.replay(store, read_extracts(spark, tables_dir))
+    return runs.replay_counts(store)
+
+
+def publish_semantic_views(spark, tables_dir):
+    names = views.publish_views(spark, _warehouse(spark, tables_dir))
+    return views.view_row_counts(spark, names)
+
+
+def surrogate_keys(spark, tables_dir):
+    return keyreport.surrogate_keys(_warehouse(spark, tables_dir))

@@ -8,6 +8,8 @@ store (``strata.plans.store``) writes them and makes them visible together.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
@@ -34,6 +36,7 @@ SURROGATES = {
     "fact_transaction": ("transaction_sk", "transaction_id"),
     "fact_equipment_usage": ("equipment_usage_sk", "equipment_usage_id"),
 }
+STAGING_TABLES = {"production": "stg_production", "equipment": "stg_alat_berat", "transaction": "stg_transaksi"}
 # The run time used when none is given: the first instant after the last delivery month.
 DEFAULT_RUN_TS = dt.datetime(2026, 1, 1)
 
@@ -52,13 +55,23 @@ class LoadRun:
 
 def load_run(extracts: dict[str, DataFrame], prior: dict[str, DataFrame] | None = None,
              run_ts: dt.datetime = DEFAULT_RUN_TS, high_water: dict[str, int] | None = None,
-             partitions: int | None = None, staged: dict[str, DataFrame] | None = None) -> LoadRun:
+             partitions: int | None = None, staged: dict[str, DataFrame] | None = None,
+             materialize: Callable[[str, DataFrame], DataFrame] | None = None) -> LoadRun:
     """Build every dimension and fact of one run over the given extracts.
 
     ``prior`` holds the warehouse tables before the run (``dim_equipment`` may hold the
     existing history); ``high_water`` the largest surrogate ever given per table, so
     keys are never reused. If every staged extract is empty the prior state is returned.
+    ``materialize(name, df)`` may write a table and return it read back: staging and
+    dimensions then feed the later steps from storage instead of being recomputed.
+    Independent tables are written concurrently, as separate Spark jobs.
     """
+    def keep_all(frames: dict[str, DataFrame]) -> dict[str, DataFrame]:
+        if materialize is None or not frames:
+            return frames
+        with ThreadPoolExecutor(max_workers=min(8, len(frames))) as pool:
+            done = {name: pool.submit(materialize, name, df) for name, df in frames.items()}
+            return {name: f.result() for name, f in done.items()}
     prior = dict(prior or {})
     high_water = dict(high_water or {})
     if staged is None:
@@ -68,8 +81,11 @@ def load_run(extracts: dict[str, DataFrame], prior: dict[str, DataFrame] | None
     spark = next(iter(staged.values())).sparkSession if staged else None
     if not staged or all(df.isEmpty() for df in staged.values()):
         return LoadRun(prior, {}, staged, quarantine, high_water, skipped=True)
+    written = keep_all({STAGING_TABLES[label]: df for label, df in staged.items()})
+    staged = {label: written[STAGING_TABLES[label]] for label in staged}
     n = partitions or shuffle_partitions(spark)
-    base = {t: max(high_water.get(t, 0), max_surrogate(prior.get(t), sk)) for t, (sk, _) in SURROGATES.items()}
+    base = {t: high_water[t] if t in high_water else max_surrogate(prior.get(t), sk)
+            for t, (sk, _) in SURROGATES.items()}
 
     out: dict[str, DataFrame] = {}
     out["dim_date"] = dims.build_dim_date(prior.get("dim_date"), staged)
@@ -87,6 +103,7 @@ def load_run(extracts: dict[str, DataFrame], prior: dict[str, DataFrame] | None
         if history is None:
             history = empty_table(spark, "dim_equipment")
         out["dim_equipment"] = extend_history(history, equipment, run_ts, base["dim_equipment"], n)
+    out.update(keep_all(out))
     for t in DIMENSIONS:
         if t not in out:
             out[t] = prior.get(t) if prior.get(t) is not None else empty_table(spark, t)
@@ -101,6 +118,7 @@ def load_run(extracts: dict[str, DataFrame], prior: dict[str, DataFrame] | None
     if equipment is not None:
         new["fact_equipment_usage"] = facts.load_fact_equipment_usage(
             prior.get("fact_equipment_usage"), equipment, out, base["fact_equipment_usage"], n)
+    new = keep_all(new)
     for t in FACTS:
         old = prior.get(t)
         if t in new:
