@@ -11,11 +11,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from strata.operators import audit, insights, keyreport, kpi, marts, quality
+from strata.operators import analytics, audit, insights, keyreport, kpi, marts, quality
 from strata.plans import runs, views
 from strata.plans.store import WarehouseStore
 from strata.plans.warehouse import build_warehouse
-from strata.session import scratch_path
+from strata.session import checkpoint_root, scratch_path
 from strata.sources.extracts import COST, EQUIPMENT, PRODUCTION, SOURCES, read_extracts, read_table, stage, stage_all
 
 
@@ -351,3 +351,74 @@ def publish_semantic_views(spark, tables_dir):
 
 def surrogate_keys(spark, tables_dir):
     return keyreport.surrogate_keys(_warehouse(spark, tables_dir))
+
+
+# Analytics ----------------------------------------------------------------------------------
+
+def kpi_quarter_rollup(spark, tables_dir):
+    return analytics.kpi_quarter_rollup(_warehouse(spark, tables_dir))
+
+
+def kpi_year_over_year(spark, tables_dir):
+    return analytics.kpi_year_over_year(_cube(spark, tables_dir))
+
+
+def shift_weekday_production(spark, tables_dir):
+    return analytics.shift_weekday_production(_warehouse(spark, tables_dir))
+
+
+def material_unit_cost(spark, tables_dir):
+    return analytics.material_unit_cost(marts.mart_production(_warehouse(spark, tables_dir)))
+
+
+def fleet_utilization_by_type(spark, tables_dir):
+    return analytics.fleet_utilization_by_type(marts.mart_equipment(_warehouse(spark, tables_dir)))
+
+
+def rolling_utilization(spark, tables_dir):
+    return analytics.rolling_utilization(analytics.unit_days(_warehouse(spark, tables_dir)))
+
+
+def downtime_streaks(spark, tables_dir):
+    return analytics.downtime_streaks(analytics.unit_days(_warehouse(spark, tables_dir)))
+
+
+def downtime_outlier_days(spark, tables_dir):
+    return analytics.downtime_outlier_days(analytics.unit_days(_warehouse(spark, tables_dir)))
+
+
+def project_overrun_top(spark, tables_dir):
+    return analytics.project_overrun_top(_warehouse(spark, tables_dir))
+
+
+def budget_burn_cumulative(spark, tables_dir):
+    return analytics.budget_burn_cumulative(_warehouse(spark, tables_dir))
+
+
+def employee_productivity_rank(spark, tables_dir):
+    return analytics.employee_productivity_rank(_warehouse(spark, tables_dir))
+
+
+def site_monthly_share(spark, tables_dir):
+    return analytics.site_monthly_share(_warehouse(spark, tables_dir))
+
+
+def approx_distinct_units(spark, tables_dir):
+    return analytics.approx_distinct_units(_warehouse(spark, tables_dir))
+
+
+def approx_fuel_quantiles(spark, tables_dir):
+    return analytics.approx_fuel_quantiles(marts.mart_equipment(_warehouse(spark, tables_dir)))
+
+
+def site_identity_resolution(spark, tables_dir):
+    checkpoint_root(spark)
+    return analytics.site_identity_resolution(stage_all(read_extracts(spark, tables_dir))[0])
+
+
+def downtime_forecast(spark, tables_dir):
+    return analytics.downtime_forecast(marts.mart_equipment(_warehouse(spark, tables_dir)))
+
+
+def equipment_failure_risk(spark, tables_dir):
+    return analytics.equipment_failure_risk(_warehouse(spark, tables_dir))
