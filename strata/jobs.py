@@ -19,6 +19,14 @@ from strata.session import checkpoint_root, scratch_path
 from strata.sources.extracts import COST, EQUIPMENT, PRODUCTION, SOURCES, read_extracts, read_table, stage, stage_all
 
 
+def sql_text(name: str) -> str:
+    """Reference SQL (DuckDB dialect) kept beside an operator, used to test it."""
+    import os
+    from strata import operators
+    with open(os.path.join(os.path.dirname(operators.__file__), f"{name}.sql")) as f:
+        return f.read()
+
+
 def _warehouse(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
     return build_warehouse(spark, tables_dir).tables
 
@@ -155,21 +163,6 @@ def budget_vs_actual_long(spark, tables_dir):
 
 # Findings and data tabs -------------------------------------------------------------------
 
-def _by_month_series(sliced: DataFrame) -> list[DataFrame]:
-    prod = kpi.production_by_month(sliced)
-    eq = kpi.equipment_by_month(sliced)
-    fin = kpi.financial_by_month(sliced)
-    return [
-        insights.series_points(prod, "total_produced_volume", "produced_volume"),
-        insights.series_points(prod, "total_production_cost", "production_cost"),
-        insights.series_points(eq, "total_downtime_hours", "downtime_hours"),
-        insights.series_points(eq, "total_operating_hours", "operating_hours"),
-        insights.series_points(eq, "total_maintenance_cost", "maintenance_cost"),
-        insights.series_points(eq, "downtime_ratio", "downtime_ratio"),
-        insights.series_points(fin, "total_cost_variance", "cost_variance"),
-    ]
-
-
 def trend_insight(spark, tables_dir, measure: str = "total_produced_volume"):
     sliced = _sliced(spark, tables_dir)
     by_month = {m: f for f, ms in ((kpi.production_by_month, kpi.PRODUCTION_MEASURES),
@@ -179,7 +172,7 @@ def trend_insight(spark, tables_dir, measure: str = "total_produced_volume"):
 
 
 def trend_insight_suite(spark, tables_dir):
-    return insights.trend_insight_suite(_by_month_series(_sliced(spark, tables_dir)))
+    return insights.trend_insight_suite([insights.suite_points(_sliced(spark, tables_dir))])
 
 
 def region_concentration(spark, tables_dir):

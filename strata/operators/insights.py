@@ -73,6 +73,41 @@ def trend_insight_suite(series: Sequence[DataFrame]) -> DataFrame:
     return pts.groupBy("series").agg(*_trend_aggregates()).select("series", *_trend_columns())
 
 
+SUITE_SERIES = [
+    ("produced_volume", "production", "total_produced_volume"),
+    ("production_cost", "production", "total_production_cost"),
+    ("downtime_hours", "equipment", "total_downtime_hours"),
+    ("operating_hours", "equipment", "total_operating_hours"),
+    ("maintenance_cost", "equipment", "total_maintenance_cost"),
+    ("downtime_ratio", "equipment", None),
+    ("cost_variance", "financial", "total_cost_variance"),
+]
+
+
+def suite_points(sliced: DataFrame) -> DataFrame:
+    """All dashboard monthly series as (series, t, period, value) points from one aggregate.
+
+    Each subject's months are summed once (NULL cells ignored, 0 if none, as the monthly
+    tabs show them), then one explode turns the sums into the seven series.
+    """
+    measures = ["total_produced_volume", "total_production_cost", "total_downtime_hours", "total_operating_hours",
+                "total_maintenance_cost", "total_cost_variance"]
+    monthly = sliced.filter(F.col("year").isNotNull() & F.col("month").isNotNull()).groupBy(
+        "subject_area", "year", "month").agg(*[F.coalesce(F.sum(m), F.lit(0)).cast("double").alias(m) for m in measures])
+    down, op = F.col("total_downtime_hours"), F.col("total_operating_hours")
+    points = []
+    for name, subject, measure in SUITE_SERIES:
+        value = ratio_or_null(down, down + op) if measure is None else F.col(measure)
+        points.append(F.when(F.col("subject_area") == subject,
+                             F.struct(F.lit(name).alias("series"), value.alias("value"))))
+    exploded = monthly.select("year", "month", F.explode(F.array(*points)).alias("p")).filter(
+        F.col("p").isNotNull())
+    return exploded.select(
+        F.col("p.series").alias("series"), (F.col("year") * 12 + F.col("month")).alias("t"),
+        period(F.col("year"), F.col("month")).alias("period"), F.col("p.value").alias("value")).filter(
+        F.col("value").isNotNull())
+
+
 def region_concentration(by_region: Sequence[tuple[str, DataFrame, str]]) -> DataFrame:
     """Top region per series, its share of the total and a flag above one half."""
     frames = [df.select(F.lit(name).alias("series"), "region", F.col(measure).cast("double").alias("value"))

@@ -17,7 +17,6 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from strata.operators import dimensions as dims
 from strata.operators import facts
 from strata.operators.history import extend_history
-from strata.operators.keyed import max_surrogate
 from strata.session import shuffle_partitions
 from strata.sources.extracts import read_extracts, stage_all
 
@@ -79,13 +78,16 @@ def load_run(extracts: dict[str, DataFrame], prior: dict[str, DataFrame] | None
     else:
         quarantine = {}
     spark = next(iter(staged.values())).sparkSession if staged else None
-    if not staged or all(df.isEmpty() for df in staged.values()):
+    if not staged:
+        return LoadRun(prior, {}, staged, quarantine, high_water, skipped=True)
+    need_max = {t: sk for t, (sk, _) in SURROGATES.items() if t not in high_water and prior.get(t) is not None}
+    nonempty, maxima = _probe(staged, prior, need_max)
+    if not nonempty:
         return LoadRun(prior, {}, staged, quarantine, high_water, skipped=True)
     written = keep_all({STAGING_TABLES[label]: df for label, df in staged.items()})
     staged = {label: written[STAGING_TABLES[label]] for label in staged}
     n = partitions or shuffle_partitions(spark)
-    base = {t: high_water[t] if t in high_water else max_surrogate(prior.get(t), sk)
-            for t, (sk, _) in SURROGATES.items()}
+    base = {t: high_water[t] if t in high_water else maxima.get(t, 0) for t in SURROGATES}
 
     out: dict[str, DataFrame] = {}
     out["dim_date"] = dims.build_dim_date(prior.get("dim_date"), staged)
@@ -128,6 +130,21 @@ def load_run(extracts: dict[str, DataFrame], prior: dict[str, DataFrame] | None
     return LoadRun(out, new, staged, quarantine, {**high_water, **base})
 
 
+def _probe(staged: dict[str, DataFrame], prior: dict[str, DataFrame], need_max: dict[str, str]):
+    """One small job: which staged extracts have rows, and the largest surrogate per prior table."""
+    frames = [df.select(F.lit(f"rows:{label}").alias("k"), F.lit(1).cast("bigint").alias("v")).limit(1)
+              for label, df in staged.items()]
+    frames += [prior[t].agg(F.max(sk).cast("bigint").alias("v")).select(F.lit(f"max:{t}").alias("k"), "v")
+               for t, sk in need_max.items()]
+    union = frames[0]
+    for f in frames[1:]:
+        union = union.unionByName(f)
+    found = {r["k"]: r["v"] for r in union.collect()}
+    nonempty = any(k.startswith("rows:") for k in found)
+    maxima = {k[4:]: int(v or 0) for k, v in found.items() if k.startswith("max:")}
+    return nonempty, maxima
+
+
 def empty_table(spark: SparkSession, name: str) -> DataFrame:
     from strata.sources import layouts
     return spark.createDataFrame([], layouts.schema(layouts.WAREHOUSE_TABLES[name]))
