@@ -11,11 +11,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from strata.operators import analytics, audit, insights, keyreport, kpi, marts, quality
+from strata.operators import analytics, audit, deliveries, insights, keyreport, kpi, marts, quality
 from strata.plans import runs, views
 from strata.plans.store import WarehouseStore
 from strata.plans.warehouse import build_warehouse
-from strata.session import checkpoint_root, scratch_path
+from strata.session import checkpoint_root, scratch_path, shuffle_partitions
 from strata.sources.extracts import COST, EQUIPMENT, PRODUCTION, SOURCES, read_extracts, read_table, stage, stage_all
 
 
@@ -415,3 +415,14 @@ def downtime_forecast(spark, tables_dir):
 
 def equipment_failure_risk(spark, tables_dir):
     return analytics.equipment_failure_risk(_warehouse(spark, tables_dir))
+
+
+# Delivery history ---------------------------------------------------------------------------
+
+def dimension_change_log(spark, tables_dir):
+    return deliveries.dimension_change_log(stage_all(read_extracts(spark, tables_dir))[0])
+
+
+def kpi_restatement(spark, tables_dir):
+    run = build_warehouse(spark, tables_dir)
+    return deliveries.kpi_restatement(run.staged, kpi.kpi_monthly(run.tables), shuffle_partitions(spark))
