@@ -1,14 +1,18 @@
 """Ready-to-run jobs: each takes a session and a folder of Parquet tables.
 
 The folder holds ``production_log``, ``equipment_usage_log``, ``cost_ledger`` and
-``equipment_versions`` as ``<name>.parquet``. Every job reads those tables, loads the
-warehouse as one run on top of the existing equipment history (or replays the
-deliveries, where the job is about deliveries) and returns a lazy DataFrame.
+``equipment_versions`` as ``<name>.parquet``. Jobs over the warehouse load those
+tables once per session as one committed run on top of the existing equipment history
+(``loaded_warehouse``) and query the written tables; jobs about the raw deliveries read
+the extracts directly. Every job returns a lazy DataFrame.
 Dashboard jobs use the default selection: every subject, year and region on offer.
 """
 
 from __future__ import annotations
 
+import os
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 
 from strata.operators import analytics, audit, deliveries, insights, keyreport, kpi, marts, quality
@@ -27,8 +31,51 @@ def sql_text(name: str) -> str:
         return f.read()
 
 
+@dataclass
+class Loaded:
+    """A committed load of one input folder: its tables and staged extracts, read back."""
+
+    tables: dict[str, DataFrame]
+    staged: dict[str, DataFrame]
+    store: WarehouseStore
+
+
+_LOADED: dict[tuple, Loaded] = {}
+
+
+def _fingerprint(tables_dir: str) -> tuple:
+    """Sizes and modification times of the input tables, when they are local files."""
+    marks = []
+    for name in ("production_log", "equipment_usage_log", "cost_ledger", "equipment_versions"):
+        path = os.path.join(tables_dir, f"{name}.parquet")
+        if os.path.exists(path):
+            for root, _, files in os.walk(path) if os.path.isdir(path) else [(os.path.dirname(path), [], [name + ".parquet"])]:
+                for f in sorted(files):
+                    st = os.stat(os.path.join(root, f))
+                    marks.append((f, st.st_size, st.st_mtime_ns))
+    return tuple(marks)
+
+
+def loaded_warehouse(spark: SparkSession, tables_dir: str) -> Loaded:
+    """Load the folder once per session into a committed store and serve its tables.
+
+    The load runs as one committed run under the session's shared checkpoint folder;
+    later jobs on the same inputs read the written tables instead of recomputing the
+    load, so each dimension is computed once and every query scans Parquet.
+    """
+    key = (spark.sparkContext.applicationId, os.path.abspath(tables_dir), _fingerprint(tables_dir))
+    if key not in _LOADED:
+        store = WarehouseStore(spark, scratch_path(spark, "warehouse"))
+        extracts = read_extracts(spark, tables_dir)
+        runs.seed(store, extracts["equipment_versions"])
+        runs.run_and_commit(store, {s.name: extracts[s.name] for s in SOURCES})
+        latest = store.latest()
+        _LOADED[key] = Loaded(store.read(latest), store.read_staging(latest), store)
+    return _LOADED[key]
+
+
 def _warehouse(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
-    return build_warehouse(spark, tables_dir).tables
+    return loaded_warehouse(spark, tables_dir).tables
 
 
 def _cube(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -239,7 +286,7 @@ def daily_series(spark, tables_dir, measure: str = "total_operating_hours"):
 # Audits and checks --------------------------------------------------------------------------
 
 def _run(spark, tables_dir):
-    return build_warehouse(spark, tables_dir)
+    return loaded_warehouse(spark, tables_dir)
 
 
 def source_profile(spark, tables_dir, show_samples: bool = True):
@@ -424,5 +471,5 @@ def dimension_change_log(spark, tables_dir):
 
 
 def kpi_restatement(spark, tables_dir):
-    run = build_warehouse(spark, tables_dir)
+    run = loaded_warehouse(spark, tables_dir)
     return deliveries.kpi_restatement(run.staged, kpi.kpi_monthly(run.tables), shuffle_partitions(spark))

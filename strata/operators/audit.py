@@ -112,6 +112,15 @@ def unmatched_fact_rows(staged: dict[str, DataFrame], tables: dict[str, DataFram
     return _union(frames)
 
 
+def _resent_ids(rows: DataFrame, id_col: str) -> DataFrame:
+    """Ids that occur more than once: a narrow count on the id column alone.
+
+    The wide row comparisons then run only on the rows of these ids, which are a small
+    share of a delivery stream.
+    """
+    return rows.groupBy(id_col).agg(F.count(F.lit(1)).alias("_c")).filter(F.col("_c") > 1).select(id_col)
+
+
 def _struct_varies(c: Column) -> Column:
     """True when the values of ``c`` differ within a group (NULL counts as a value)."""
     s = F.struct(c.alias("v"))
@@ -124,7 +133,8 @@ def resend_conflicts(extracts: dict[str, DataFrame]) -> DataFrame:
     for source in SOURCES:
         if source.name not in extracts:
             continue
-        df = extracts[source.name].filter(F.col(source.business_id).isNotNull())
+        raw = extracts[source.name].filter(F.col(source.business_id).isNotNull())
+        df = raw.join(_resent_ids(raw, source.business_id), source.business_id, "left_semi")
         compared = [c for c in df.columns if c not in ("batch_id", "created_at", "created_by")]
         measures = MEASURES[source.label]
         agg = df.groupBy(F.col(source.business_id).alias("business_id")).agg(
@@ -189,7 +199,12 @@ def data_quality_scorecard(extracts: dict[str, DataFrame]) -> DataFrame:
             F.count_if(invalid).alias("invalid_ids"),
             F.count_if(missing_key).alias("missing_equipment_key"),
             F.count_if(F.coalesce(late, F.lit(False))).alias("late_rows"))
-        repeated_rows = (raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("c"))
+        # Identical rows share their business id, so only re-sent ids (and rows without an
+        # id) can hold repeats; the whole-row grouping runs on those rows alone.
+        candidates = raw.join(_resent_ids(raw.filter(F.col(source.business_id).isNotNull()), source.business_id),
+                              source.business_id, "left_semi").unionByName(
+            raw.filter(F.col(source.business_id).isNull()))
+        repeated_rows = (candidates.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("c"))
                          .groupBy("batch_id").agg(F.sum(F.col("c") - 1).alias("repeated_rows")))
         repeated_ids = (raw.filter(F.col(source.business_id).isNotNull())
                         .groupBy("batch_id", source.business_id).agg(F.count(F.lit(1)).alias("c"))
