@@ -473,3 +473,9 @@ def dimension_change_log(spark, tables_dir):
 def kpi_restatement(spark, tables_dir):
     run = loaded_warehouse(spark, tables_dir)
     return deliveries.kpi_restatement(run.staged, kpi.kpi_monthly(run.tables), shuffle_partitions(spark))
+
+
+def equipment_asof_binding(spark, tables_dir):
+    staged = stage_all(read_extracts(spark, tables_dir))[0]
+    versions = read_table(spark, tables_dir, "equipment_versions")
+    return deliveries.equipment_asof_binding(staged["equipment"], versions, shuffle_partitions(spark))

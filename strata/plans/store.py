@@ -127,8 +127,15 @@ class WarehouseStore:
                 tables[name] = tables[name] + [path]
         manifest = Manifest(seq, run_id, batch_id, tables, staging, dict(run.high_water))
         published = self.read(manifest)
-        manifest.high_water = self._high_water(published, manifest.high_water)
-        manifest.counts = self._counts(published)
+        # Only what this run wrote can raise a high-water mark or a fact count, so the
+        # bookkeeping reads the new fact parts, never the whole history.
+        touched = {t: published[t] for t in DIMENSIONS if t in published}
+        for name in FACTS:
+            if name in run.new_facts:
+                touched[name] = self.spark.read.schema(layouts.schema(layouts.WAREHOUSE_TABLES[name])).parquet(
+                    tables[name][-1])
+        manifest.high_water = self._high_water(touched, manifest.high_water)
+        manifest.counts = self._counts(touched, {} if previous is None else previous.counts)
         record = self.spark.createDataFrame([(manifest.to_json(),)], "record string")
         record.coalesce(1).write.mode("errorifexists").text(f"{self.root}/_manifests/{seq:010d}")
         return manifest
@@ -144,20 +151,24 @@ class WarehouseStore:
             out[t] = max(int(out.get(t, 0)), int(row.get(t) or 0))
         return out
 
-    def _counts(self, tables: dict[str, DataFrame]) -> dict[str, int]:
+    def _counts(self, new_parts: dict[str, DataFrame], before: dict[str, int]) -> dict[str, int]:
+        """Fact row counts (previous counts plus new parts) and current equipment versions."""
         frames = []
         for name in FACTS:
-            if name in tables:
-                frames.append(tables[name].agg(F.count(F.lit(1)).alias("n")).select(F.lit(name).alias("t"), "n"))
-        if "dim_equipment" in tables:
-            frames.append(tables["dim_equipment"].filter("is_current").agg(F.count(F.lit(1)).alias("n"))
+            if name in new_parts:
+                frames.append(new_parts[name].agg(F.count(F.lit(1)).alias("n")).select(F.lit(name).alias("t"), "n"))
+        if "dim_equipment" in new_parts:
+            frames.append(new_parts["dim_equipment"].filter("is_current").agg(F.count(F.lit(1)).alias("n"))
                           .select(F.lit("current_equipment").alias("t"), "n"))
-        if not frames:
-            return {}
-        out = frames[0]
-        for f in frames[1:]:
-            out = out.unionByName(f)
-        return {r["t"]: int(r["n"]) for r in out.collect()}
+        counts = {name: int(before.get(name, 0)) for name in FACTS}
+        counts["current_equipment"] = int(before.get("current_equipment", 0))
+        if frames:
+            out = frames[0]
+            for f in frames[1:]:
+                out = out.unionByName(f)
+            for r in out.collect():
+                counts[r["t"]] = int(r["n"]) + (counts[r["t"]] if r["t"] in FACTS else 0)
+        return counts
 
 
 def _one_row_max(frames: list[DataFrame], present) -> dict[str, int]:
