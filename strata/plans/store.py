@@ -114,6 +114,8 @@ class WarehouseStore:
             df = run.tables.get(name)
             if df is None:
                 continue
+            if run.rebuilt and name not in run.rebuilt and name in tables:
+                continue
             path = f"{base}/{name}"
             if path not in self._written:
                 self._write(df, path)
@@ -129,53 +131,47 @@ class WarehouseStore:
         published = self.read(manifest)
         # Only what this run wrote can raise a high-water mark or a fact count, so the
         # bookkeeping reads the new fact parts, never the whole history.
-        touched = {t: published[t] for t in DIMENSIONS if t in published}
+        touched = {t: published[t] for t in DIMENSIONS if t in published and (not run.rebuilt or t in run.rebuilt)}
         for name in FACTS:
             if name in run.new_facts:
                 touched[name] = self.spark.read.schema(layouts.schema(layouts.WAREHOUSE_TABLES[name])).parquet(
                     tables[name][-1])
-        manifest.high_water = self._high_water(touched, manifest.high_water)
-        manifest.counts = self._counts(touched, {} if previous is None else previous.counts)
+        manifest.high_water, manifest.counts = self._bookkeeping(
+            touched, manifest.high_water, {} if previous is None else previous.counts)
         record = self.spark.createDataFrame([(manifest.to_json(),)], "record string")
         record.coalesce(1).write.mode("errorifexists").text(f"{self.root}/_manifests/{seq:010d}")
         return manifest
 
-    def _high_water(self, tables: dict[str, DataFrame], known: dict[str, int]) -> dict[str, int]:
-        """Largest surrogate ever given per table, so a key is never handed out twice."""
-        present = [(t, sk) for t, (sk, _) in SURROGATES.items() if t in tables]
-        if not present:
-            return known
-        row = _one_row_max([tables[t].select(F.col(sk)) for t, sk in present], present)
-        out = dict(known)
-        for t, _ in present:
-            out[t] = max(int(out.get(t, 0)), int(row.get(t) or 0))
-        return out
+    def _bookkeeping(self, touched: dict[str, DataFrame], known: dict[str, int],
+                     before: dict[str, int]) -> tuple[dict[str, int], dict[str, int]]:
+        """High-water marks and counts from what the run wrote, in one small job.
 
-    def _counts(self, new_parts: dict[str, DataFrame], before: dict[str, int]) -> dict[str, int]:
-        """Fact row counts (previous counts plus new parts) and current equipment versions."""
+        Surrogates are never handed out twice, so the largest key per table is kept; fact
+        counts are the previous counts plus the new parts; current equipment is counted.
+        """
         frames = []
+        for t, (sk, _) in SURROGATES.items():
+            if t in touched:
+                frames.append(touched[t].agg(F.max(sk).cast("bigint").alias("v"))
+                              .select(F.lit(f"max:{t}").alias("k"), "v"))
         for name in FACTS:
-            if name in new_parts:
-                frames.append(new_parts[name].agg(F.count(F.lit(1)).alias("n")).select(F.lit(name).alias("t"), "n"))
-        if "dim_equipment" in new_parts:
-            frames.append(new_parts["dim_equipment"].filter("is_current").agg(F.count(F.lit(1)).alias("n"))
-                          .select(F.lit("current_equipment").alias("t"), "n"))
-        counts = {name: int(before.get(name, 0)) for name in FACTS}
-        counts["current_equipment"] = int(before.get("current_equipment", 0))
+            if name in touched:
+                frames.append(touched[name].agg(F.count(F.lit(1)).cast("bigint").alias("v"))
+                              .select(F.lit(f"rows:{name}").alias("k"), "v"))
+        if "dim_equipment" in touched:
+            frames.append(touched["dim_equipment"].filter("is_current").agg(F.count(F.lit(1)).cast("bigint").alias("v"))
+                          .select(F.lit("current").alias("k"), "v"))
+        found = {}
         if frames:
             out = frames[0]
             for f in frames[1:]:
                 out = out.unionByName(f)
-            for r in out.collect():
-                counts[r["t"]] = int(r["n"]) + (counts[r["t"]] if r["t"] in FACTS else 0)
-        return counts
-
-
-def _one_row_max(frames: list[DataFrame], present) -> dict[str, int]:
-    rows = []
-    for (t, _), f in zip(present, frames):
-        rows.append(f.agg(F.max(f.columns[0]).cast("bigint").alias("m")).select(F.lit(t).alias("t"), "m"))
-    out = rows[0]
-    for r in rows[1:]:
-        out = out.unionByName(r)
-    return {r["t"]: r["m"] for r in out.collect()}
+            found = {r["k"]: r["v"] for r in out.collect()}
+        high = dict(known)
+        for t in SURROGATES:
+            if f"max:{t}" in found:
+                high[t] = max(int(high.get(t, 0)), int(found[f"max:{t}"] or 0))
+        counts = {name: int(before.get(name, 0)) + int(found.get(f"rows:{name}") or 0) for name in FACTS}
+        counts["current_equipment"] = (int(found["current"]) if "current" in found
+                                       else int(before.get("current_equipment", 0)))
+        return high, counts

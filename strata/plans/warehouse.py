@@ -50,6 +50,7 @@ class LoadRun:
     quarantine: dict[str, DataFrame]
     high_water: dict[str, int] = field(default_factory=dict)
     skipped: bool = False
+    rebuilt: frozenset[str] = frozenset()
 
 
 def load_run(extracts: dict[str, DataFrame], prior: dict[str, DataFrame] | None = None,
@@ -106,6 +107,7 @@ def load_run(extracts: dict[str, DataFrame], prior: dict[str, DataFrame] | None
             history = empty_table(spark, "dim_equipment")
         out["dim_equipment"] = extend_history(history, equipment, run_ts, base["dim_equipment"], n)
     out.update(keep_all(out))
+    rebuilt = frozenset(out)
     for t in DIMENSIONS:
         if t not in out:
             out[t] = prior.get(t) if prior.get(t) is not None else empty_table(spark, t)
@@ -127,7 +129,7 @@ def load_run(extracts: dict[str, DataFrame], prior: dict[str, DataFrame] | None
             out[t] = new[t] if old is None else old.unionByName(new[t])
         else:
             out[t] = old if old is not None else empty_table(spark, t)
-    return LoadRun(out, new, staged, quarantine, {**high_water, **base})
+    return LoadRun(out, new, staged, quarantine, {**high_water, **base}, rebuilt=rebuilt)
 
 
 def _probe(staged: dict[str, DataFrame], prior: dict[str, DataFrame], need_max: dict[str, str]):
