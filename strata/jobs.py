@@ -89,128 +89,158 @@ def _sliced(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Warehouse tables -------------------------------------------------------------------------
 
 def dim_date(spark, tables_dir):
+    """Calendar rows for every valid business date of the three extracts (insert-once)."""
     return _warehouse(spark, tables_dir)["dim_date"]
 
 
 def dim_site(spark, tables_dir):
+    """Sites of the three source systems, one row per natural key, upserted with stable keys."""
     return _warehouse(spark, tables_dir)["dim_site"]
 
 
 def dim_material(spark, tables_dir):
+    """Materials from production rows, latest delivery's attributes, stable keys."""
     return _warehouse(spark, tables_dir)["dim_material"]
 
 
 def dim_employee(spark, tables_dir):
+    """Employees from production rows with parsed hire dates, latest delivery's attributes."""
     return _warehouse(spark, tables_dir)["dim_employee"]
 
 
 def dim_shift(spark, tables_dir):
+    """Shifts with start and end times as HH:mm:ss text."""
     return _warehouse(spark, tables_dir)["dim_shift"]
 
 
 def dim_project(spark, tables_dir):
+    """Projects from cost rows with parsed start and end dates."""
     return _warehouse(spark, tables_dir)["dim_project"]
 
 
 def dim_account(spark, tables_dir):
+    """Cost accounts with type and budget category."""
     return _warehouse(spark, tables_dir)["dim_account"]
 
 
 def dim_equipment_scd2(spark, tables_dir):
+    """The type-2 equipment history after the load: prior versions, closed ones, new ones."""
     return _warehouse(spark, tables_dir)["dim_equipment"]
 
 
 def fact_production(spark, tables_dir):
+    """Production facts, one per production id, from its earliest loadable delivery."""
     return _warehouse(spark, tables_dir)["fact_production"]
 
 
 def fact_transaction(spark, tables_dir):
+    """Cost transaction facts, one per transaction id, with cost variance."""
     return _warehouse(spark, tables_dir)["fact_transaction"]
 
 
 def fact_equipment_usage(spark, tables_dir):
+    """Equipment usage facts bound to the version current after the load."""
     return _warehouse(spark, tables_dir)["fact_equipment_usage"]
 
 
 # Marts and the cube -------------------------------------------------------------------------
 
 def mart_production(spark, tables_dir):
+    """Row-level production mart: every fact with its dimension attributes and cost per volume."""
     return marts.mart_production(_warehouse(spark, tables_dir))
 
 
 def mart_equipment(spark, tables_dir):
+    """Row-level equipment mart with downtime rate and per-hour fuel and maintenance."""
     return marts.mart_equipment(_warehouse(spark, tables_dir))
 
 
 def mart_financial(spark, tables_dir):
+    """Row-level financial mart with budget realisation and variance ratios."""
     return marts.mart_financial(_warehouse(spark, tables_dir))
 
 
 def equipment_daily(spark, tables_dir):
+    """Per day, site and unit: summed hours, fuel, maintenance and ratio-of-sums rates."""
     return marts.equipment_daily(marts.mart_equipment(_warehouse(spark, tables_dir)))
 
 
 def kpi_monthly(spark, tables_dir):
+    """The monthly KPI cube by region for the three subject areas (the dashboard's main source)."""
     return _cube(spark, tables_dir)
 
 
 # Dashboard slice ----------------------------------------------------------------------------
 
 def slice_kpis(spark, tables_dir):
+    """The cube rows of the default selection: every subject, year and region offered."""
     return _sliced(spark, tables_dir)
 
 
 def facet_values(spark, tables_dir):
+    """Sorted filter options (subject areas, years, regions) offered by the cube."""
     return kpi.facet_values(_cube(spark, tables_dir))
 
 
 def facet_summary(spark, tables_dir):
+    """Selected versus available values per dashboard filter."""
     return kpi.facet_summary(_cube(spark, tables_dir))
 
 
 def kpi_totals(spark, tables_dir):
+    """Headline totals of the selected slice; empty sums are 0."""
     return kpi.kpi_totals(_sliced(spark, tables_dir))
 
 
 def kpi_ratios(spark, tables_dir):
+    """Headline ratios of the slice's totals; a zero denominator gives 0."""
     return kpi.kpi_ratios(kpi.kpi_totals(_sliced(spark, tables_dir)))
 
 
 def subject_row_count(spark, tables_dir):
+    """Number of sliced cube rows per subject area."""
     return kpi.subject_row_count(_sliced(spark, tables_dir))
 
 
 def production_by_month(spark, tables_dir):
+    """Production volume and cost per month of the slice, with period labels."""
     return kpi.production_by_month(_sliced(spark, tables_dir))
 
 
 def equipment_by_month(spark, tables_dir):
+    """Equipment hours, fuel, maintenance and downtime ratio per month of the slice."""
     return kpi.equipment_by_month(_sliced(spark, tables_dir))
 
 
 def financial_by_month(spark, tables_dir):
+    """Budget, actual cost and variance per month of the slice."""
     return kpi.financial_by_month(_sliced(spark, tables_dir))
 
 
 def production_by_region(spark, tables_dir):
+    """Production volume and cost per region of the slice."""
     return kpi.production_by_region(_sliced(spark, tables_dir))
 
 
 def equipment_by_region(spark, tables_dir):
+    """Equipment hours, maintenance and downtime ratio per region of the slice."""
     return kpi.equipment_by_region(_sliced(spark, tables_dir))
 
 
 def financial_by_region(spark, tables_dir):
+    """Actual cost per region of the slice."""
     return kpi.financial_by_region(_sliced(spark, tables_dir))
 
 
 def budget_vs_actual_long(spark, tables_dir):
+    """Monthly budget and actual cost in long form, one row per month and kind."""
     return kpi.budget_vs_actual_long(kpi.financial_by_month(_sliced(spark, tables_dir)))
 
 
 # Findings and data tabs -------------------------------------------------------------------
 
 def trend_insight(spark, tables_dir, measure: str = "total_produced_volume"):
+    """One trend finding for a monthly measure of the slice (peak, trough, change, direction)."""
     sliced = _sliced(spark, tables_dir)
     by_month = {m: f for f, ms in ((kpi.production_by_month, kpi.PRODUCTION_MEASURES),
                                    (kpi.equipment_by_month, kpi.EQUIPMENT_MEASURES + ["downtime_ratio"]),
@@ -219,10 +249,12 @@ def trend_insight(spark, tables_dir, measure: str = "total_produced_volume"):
 
 
 def trend_insight_suite(spark, tables_dir):
+    """All seven dashboard trend findings of the slice from one aggregate."""
     return insights.trend_insight_suite([insights.suite_points(_sliced(spark, tables_dir))])
 
 
 def region_concentration(spark, tables_dir):
+    """Top region per series, its share of the total and a flag above one half."""
     sliced = _sliced(spark, tables_dir)
     return insights.region_concentration([
         ("produced_volume", kpi.production_by_region(sliced), "total_produced_volume"),
@@ -232,54 +264,66 @@ def region_concentration(spark, tables_dir):
 
 
 def equipment_condition(spark, tables_dir):
+    """Equipment condition of the slice from its downtime share, with per-hour figures."""
     return insights.equipment_condition(kpi.kpi_totals(_sliced(spark, tables_dir)))
 
 
 def financial_condition(spark, tables_dir):
+    """Spending against budget for the slice: over, under or on budget."""
     return insights.financial_condition(kpi.kpi_totals(_sliced(spark, tables_dir)))
 
 
 def overview_finance_status(spark, tables_dir):
+    """Status from the sign of the slice's total cost variance alone."""
     return insights.overview_finance_status(kpi.kpi_totals(_sliced(spark, tables_dir)))
 
 
 def top_ratio_region(spark, tables_dir):
+    """The region with the highest downtime ratio in the slice."""
     return insights.top_ratio_region(kpi.equipment_by_region(_sliced(spark, tables_dir)))
 
 
 def formatted_kpi_cards(spark, tables_dir):
+    """Display strings for the slice's headline totals and ratios."""
     totals = kpi.kpi_totals(_sliced(spark, tables_dir))
     return insights.formatted_kpi_cards(kpi.kpi_ratios(totals, keep_totals=True))
 
 
 def measure_mean_and_distinct(spark, tables_dir, columns=None):
+    """Mean and distinct count of listed columns of the slice, tolerant of missing ones."""
     columns = columns or ["year", "month", "region", *kpi.PRODUCTION_MEASURES, *kpi.EQUIPMENT_MEASURES,
                           "avg_utilization_rate", *kpi.FINANCIAL_MEASURES]
     return insights.measure_mean_and_distinct(_sliced(spark, tables_dir), columns)
 
 
 def view_production_data(spark, tables_dir):
+    """Production data tab: sliced production rows with production columns."""
     return kpi.view_production_data(_sliced(spark, tables_dir))
 
 
 def view_equipment_monthly_data(spark, tables_dir):
+    """Equipment data tab: sliced equipment rows with hour, fuel and maintenance totals."""
     return kpi.view_equipment_monthly_data(_sliced(spark, tables_dir))
 
 
 def view_financial_data(spark, tables_dir):
+    """Financial data tab: sliced financial rows with budget, actual and variance."""
     return kpi.view_financial_data(_sliced(spark, tables_dir))
 
 
 def view_monthly_raw(spark, tables_dir):
+    """Monthly raw data tab: all sixteen columns of the slice, ordered."""
     return kpi.view_monthly_raw(_sliced(spark, tables_dir))
 
 
 def view_equipment_daily_detail(spark, tables_dir):
+    """Daily equipment rows of the selected years and regions."""
     daily = marts.equipment_daily(marts.mart_equipment(_warehouse(spark, tables_dir)))
     return kpi.view_equipment_daily_detail(daily)
 
 
 def daily_series(spark, tables_dir, measure: str = "total_operating_hours"):
+    """One equipment measure summed per day of the daily detail, with dated labels."""
     return kpi.daily_series(view_equipment_daily_detail(spark, tables_dir), measure)
 
 
@@ -290,6 +334,7 @@ def _run(spark, tables_dir):
 
 
 def source_profile(spark, tables_dir, show_samples: bool = True):
+    """Per column of each raw extract: missing values and the inferred type; prints samples."""
     extracts = read_extracts(spark, tables_dir)
     if show_samples:
         audit.print_samples(extracts)
@@ -297,72 +342,89 @@ def source_profile(spark, tables_dir, show_samples: bool = True):
 
 
 def staging_production(spark, tables_dir):
+    """production_log staged: tokens to NULL, declared types, coordinate values."""
     return stage(read_table(spark, tables_dir, PRODUCTION.name), PRODUCTION)[0]
 
 
 def staging_equipment(spark, tables_dir):
+    """equipment_usage_log staged: tokens to NULL, declared types, coordinate values."""
     return stage(read_table(spark, tables_dir, EQUIPMENT.name), EQUIPMENT)[0]
 
 
 def staging_cost(spark, tables_dir):
+    """cost_ledger staged: tokens to NULL, declared types, coordinate values."""
     return stage(read_table(spark, tables_dir, COST.name), COST)[0]
 
 
 def load_reject_report(spark, tables_dir):
+    """Staged rows a load does not turn into facts, counted per source and first reason."""
     return audit.load_reject_report(stage_all(read_extracts(spark, tables_dir))[0])
 
 
 def unmatched_fact_rows(spark, tables_dir):
+    """Each staged row and dimension lookup that a fact load loses."""
     run = _run(spark, tables_dir)
     return audit.unmatched_fact_rows(run.staged, run.tables)
 
 
 def resend_conflicts(spark, tables_dir):
+    """Business ids delivered more than once and which measures changed between copies."""
     return audit.resend_conflicts(read_extracts(spark, tables_dir))
 
 
 def late_row_report(spark, tables_dir):
+    """Rows whose business month precedes their delivery month, by delivery and lateness."""
     return audit.late_row_report(stage_all(read_extracts(spark, tables_dir))[0])
 
 
 def data_quality_scorecard(spark, tables_dir):
+    """Raw-data defect counts per source and delivery."""
     return audit.data_quality_scorecard(read_extracts(spark, tables_dir))
 
 
 def site_key_variants(spark, tables_dir):
+    """Equipment sites split into several hashed keys by region or coordinate text."""
     return audit.site_key_variants(staging_equipment(spark, tables_dir))
 
 
 def table_counts(spark, tables_dir):
+    """Rows per staging, dimension and fact table after the load."""
     run = _run(spark, tables_dir)
     return quality.table_counts(run.staged, run.tables)
 
 
 def uniqueness_check(spark, tables_dir):
+    """Repeated natural, business and surrogate keys, and units with two current versions."""
     return quality.uniqueness_check(_warehouse(spark, tables_dir))
 
 
 def referential_check(spark, tables_dir):
+    """Fact foreign keys without a dimension row, and NULL keys, per column."""
     return quality.referential_check(_warehouse(spark, tables_dir))
 
 
 def not_null_check(spark, tables_dir):
+    """NULLs in the columns the warehouse requires."""
     return quality.not_null_check(_warehouse(spark, tables_dir))
 
 
 def subject_date_coverage(spark, tables_dir):
+    """Earliest and latest business date and calendar-matched rows per fact table."""
     return quality.subject_date_coverage(_warehouse(spark, tables_dir))
 
 
 def kpi_view_coverage(spark, tables_dir):
+    """First and last year and number of cube rows per subject area."""
     return quality.kpi_view_coverage(_cube(spark, tables_dir))
 
 
 def equipment_daily_coverage(spark, tables_dir):
+    """First and last date and rows of the daily equipment view."""
     return quality.equipment_daily_coverage(equipment_daily(spark, tables_dir))
 
 
 def period_conformance(spark, tables_dir):
+    """Rows inside and outside the 2024-2025 reporting period per subject."""
     return quality.period_conformance(_warehouse(spark, tables_dir))
 
 
@@ -385,97 +447,119 @@ def batch_replay_load(spark, tables_dir, warehouse_root: str | None = None):
 
 
 def publish_semantic_views(spark, tables_dir):
+    """Publish the five dashboard views and report their row counts."""
     names = views.publish_views(spark, _warehouse(spark, tables_dir))
     return views.view_row_counts(spark, names)
 
 
 def surrogate_keys(spark, tables_dir):
+    """Every keyed warehouse row with its natural key as text and its surrogate."""
     return keyreport.surrogate_keys(_warehouse(spark, tables_dir))
 
 
 # Analytics ----------------------------------------------------------------------------------
 
 def kpi_quarter_rollup(spark, tables_dir):
+    """Quarterly sums by region with quarter, year and grand-total subtotals."""
     return analytics.kpi_quarter_rollup(_warehouse(spark, tables_dir))
 
 
 def kpi_year_over_year(spark, tables_dir):
+    """Each month of 2025 against the same month of 2024 on the headline measure."""
     return analytics.kpi_year_over_year(_cube(spark, tables_dir))
 
 
 def shift_weekday_production(spark, tables_dir):
+    """Production by shift and weekend or weekday."""
     return analytics.shift_weekday_production(_warehouse(spark, tables_dir))
 
 
 def material_unit_cost(spark, tables_dir):
+    """Monthly production cost per unit of volume by material type."""
     return analytics.material_unit_cost(marts.mart_production(_warehouse(spark, tables_dir)))
 
 
 def fleet_utilization_by_type(spark, tables_dir):
+    """Monthly fleet utilisation by equipment type, ratio of sums and mean of rates."""
     return analytics.fleet_utilization_by_type(marts.mart_equipment(_warehouse(spark, tables_dir)))
 
 
 def rolling_utilization(spark, tables_dir):
+    """Seven-day rolling utilisation and downtime per equipment unit."""
     return analytics.rolling_utilization(analytics.unit_days(_warehouse(spark, tables_dir)))
 
 
 def downtime_streaks(spark, tables_dir):
+    """Runs of consecutive heavy-downtime days per equipment unit."""
     return analytics.downtime_streaks(analytics.unit_days(_warehouse(spark, tables_dir)))
 
 
 def downtime_outlier_days(spark, tables_dir):
+    """Unit-days far above the unit's usual downtime by a robust score."""
     return analytics.downtime_outlier_days(analytics.unit_days(_warehouse(spark, tables_dir)))
 
 
 def project_overrun_top(spark, tables_dir):
+    """The projects with the largest cost overrun against budget, ranked."""
     return analytics.project_overrun_top(_warehouse(spark, tables_dir))
 
 
 def budget_burn_cumulative(spark, tables_dir):
+    """Cumulative monthly budget and actual spend per project."""
     return analytics.budget_burn_cumulative(_warehouse(spark, tables_dir))
 
 
 def employee_productivity_rank(spark, tables_dir):
+    """Top employees by produced volume per site and month."""
     return analytics.employee_productivity_rank(_warehouse(spark, tables_dir))
 
 
 def site_monthly_share(spark, tables_dir):
+    """Each production site's monthly share of volume and its rank."""
     return analytics.site_monthly_share(_warehouse(spark, tables_dir))
 
 
 def approx_distinct_units(spark, tables_dir):
+    """Estimated distinct active units and employees per region and month."""
     return analytics.approx_distinct_units(_warehouse(spark, tables_dir))
 
 
 def approx_fuel_quantiles(spark, tables_dir):
+    """Median, 90th and 99th percentile of fuel per operating hour by equipment type."""
     return analytics.approx_fuel_quantiles(marts.mart_equipment(_warehouse(spark, tables_dir)))
 
 
 def site_identity_resolution(spark, tables_dir):
+    """Site keys of all systems grouped into physical sites by shared names or coordinates."""
     checkpoint_root(spark)
     return analytics.site_identity_resolution(stage_all(read_extracts(spark, tables_dir))[0])
 
 
 def downtime_forecast(spark, tables_dir):
+    """Next month's downtime hours per region and equipment type."""
     return analytics.downtime_forecast(marts.mart_equipment(_warehouse(spark, tables_dir)))
 
 
 def equipment_failure_risk(spark, tables_dir):
+    """Each unit's estimated chance of a heavy-downtime month, with drivers."""
     return analytics.equipment_failure_risk(_warehouse(spark, tables_dir))
 
 
 # Delivery history ---------------------------------------------------------------------------
 
 def dimension_change_log(spark, tables_dir):
+    """Type-1 attribute changes between deliveries, old and new values as text."""
     return deliveries.dimension_change_log(stage_all(read_extracts(spark, tables_dir))[0])
 
 
 def kpi_restatement(spark, tables_dir):
+    """Each month's headline value after its own delivery against its final value."""
     run = loaded_warehouse(spark, tables_dir)
     return deliveries.kpi_restatement(run.staged, kpi.kpi_monthly(run.tables), shuffle_partitions(spark))
 
 
 def equipment_asof_binding(spark, tables_dir):
+    """Equipment version bound at load time against the version valid on the usage date."""
     staged = stage_all(read_extracts(spark, tables_dir))[0]
     versions = read_table(spark, tables_dir, "equipment_versions")
     return deliveries.equipment_asof_binding(staged["equipment"], versions, shuffle_partitions(spark))

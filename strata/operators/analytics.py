@@ -293,6 +293,7 @@ def site_identity_resolution(staged: dict[str, DataFrame], max_rounds: int = 100
     links, nodes = site_links(staged)
     links = links.persist()
     labels = nodes.select("site_nk", F.col("site_nk").alias("label"))
+    previous = None
     for i in range(max_rounds):
         key_label = links.join(labels, "site_nk").groupBy("link").agg(F.min("label").alias("kl"))
         site_best = links.join(key_label, "link").groupBy("site_nk").agg(F.min("kl").alias("best"))
@@ -304,6 +305,9 @@ def site_identity_resolution(staged: dict[str, DataFrame], max_rounds: int = 100
         else:
             updated = updated.persist()
         moved = updated.filter(F.col("_moved")).limit(1).count()
+        if previous is not None:
+            previous.unpersist()
+        previous = updated
         labels = updated.select("site_nk", "label")
         if moved == 0:
             break
