@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window, functions as F
 
 from strata.functions.ratios import ratio_or_null
+from strata.operators.joins import checked_broadcast
 from strata.operators.dimensions import site_rows
 
 
@@ -23,7 +24,7 @@ def _union(frames: list[DataFrame]) -> DataFrame:
 
 
 def _dates(w: dict[str, DataFrame], *cols: str) -> DataFrame:
-    return F.broadcast(w["dim_date"].select("date_key", *cols))
+    return checked_broadcast(w["dim_date"].select("date_key", *cols))
 
 
 # Rollups --------------------------------------------------------------------------------
@@ -35,7 +36,7 @@ ROLLUP_MEASURES = ["total_produced_volume", "total_operating_hours", "total_down
 def kpi_quarter_rollup(w: dict[str, DataFrame]) -> DataFrame:
     """Sums by (year, quarter, region) with quarter, year and grand-total subtotals."""
     date = _dates(w, "year", "quarter")
-    site = F.broadcast(w["dim_site"].select("site_sk", "region"))
+    site = checked_broadcast(w["dim_site"].select("site_sk", "region"))
 
     def narrow(fact: str, values: dict[str, str]) -> DataFrame:
         f = w[fact].join(date, "date_key", "left").join(site, "site_sk", "left")
@@ -195,7 +196,7 @@ def budget_burn_cumulative(w: dict[str, DataFrame]) -> DataFrame:
 
 
 def _production_site_month(w: dict[str, DataFrame]) -> DataFrame:
-    site = F.broadcast(w["dim_site"].select("site_sk", "site_nk"))
+    site = checked_broadcast(w["dim_site"].select("site_sk", "site_nk"))
     return w["fact_production"].join(site, "site_sk", "left").join(_dates(w, "year", "month"), "date_key", "left")
 
 
@@ -241,7 +242,7 @@ def _hybrid_distinct(rows: DataFrame, group: Sequence[str], item: str, name: str
 
 def approx_distinct_units(w: dict[str, DataFrame]) -> DataFrame:
     date = _dates(w, "year", "month")
-    site = F.broadcast(w["dim_site"].select("site_sk", "region"))
+    site = checked_broadcast(w["dim_site"].select("site_sk", "region"))
     eq = w["dim_equipment"].select("equipment_sk", "equipment_nk")
     emp = w["dim_employee"].select("employee_sk", "employee_id")
     units = (w["fact_equipment_usage"].join(date, "date_key", "left").join(site, "site_sk", "left")

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 from strata.functions import keys
 from strata.functions.dates import delivery_month_index, month_index, parse_flex_date
+from strata.operators.joins import checked_broadcast
 from strata.functions.tokens import MISSING_TOKENS, TOKEN_SQL_LIST, is_token_sql
 from strata.sources.extracts import COST, EQUIPMENT, PRODUCTION, SOURCES, Source
 
@@ -81,7 +82,7 @@ def load_reject_report(staged: dict[str, DataFrame], prior_facts: dict[str, Data
 def unmatched_fact_rows(staged: dict[str, DataFrame], tables: dict[str, DataFrame]) -> DataFrame:
     """One row per (staged row, dimension) that the fact load cannot match."""
     frames = []
-    site_keys = F.broadcast(tables["dim_site"].select("site_nk").withColumn("_hit", F.lit(True)))
+    site_keys = checked_broadcast(tables["dim_site"].select("site_nk").withColumn("_hit", F.lit(True)))
 
     def check(rows: DataFrame, dim: str, key: Column, lookup: DataFrame, lookup_col: str) -> DataFrame:
         probe = rows.withColumn("lookup_key", key)

@@ -11,10 +11,10 @@ corrections never overwrite a loaded fact.
 
 New rows are hash-partitioned on the business id once; the dedupe window, the
 anti-join against the existing fact and the surrogate numbering all reuse that
-partitioning. Small, bounded dimensions (sites, materials, shifts, accounts, calendar)
-are broadcast so a hot site never lands in one join task; dimensions that grow with the
-data (employees, projects, equipment) are left to the planner, which broadcasts them
-only when their measured size is under the threshold.
+partitioning. Dimensions with a fixed bound (materials, shifts, accounts) are
+broadcast, and sites after a row count, so a hot site never lands in one join task;
+dimensions that grow with the data (employees, projects, equipment) are left to the
+planner, which broadcasts them only when their measured size is under its threshold.
 """
 
 from __future__ import annotations
@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, functions as F
 from strata.functions import keys
 from strata.functions.dates import date_key, parse_flex_date
 from strata.functions.ratios import utilization
+from strata.operators.joins import checked_broadcast
 from strata.operators.keyed import number_rows, pick_one_per_key, tie_break
 from strata.sources import layouts
 
@@ -64,7 +65,7 @@ def load_fact_production(prior, production, dims: dict[str, DataFrame], base: in
     tie = ["full_date", "site_id", "material_id", "employee_id", "shift_id", "produced_volume", "unit_cost", "quantity"]
     picked = new_ids_numbered(prior, first_delivery_rows(cand, "production_id", tie, partitions),
                               "production_id", "production_sk", base)
-    site = F.broadcast(dims["dim_site"].select("site_nk", "site_sk"))
+    site = checked_broadcast(dims["dim_site"].select("site_nk", "site_sk"))
     material = F.broadcast(dims["dim_material"].select("material_id", "material_sk"))
     employee = dims["dim_employee"].select("employee_id", "employee_sk")
     shift = F.broadcast(dims["dim_shift"].select("shift_id", "shift_sk"))
@@ -92,7 +93,7 @@ def load_fact_transaction(prior, cost, dims, base: int, partitions: int) -> Data
     tie = ["full_date", "site_id", "project_id", "account_id", "variance_status", "budgeted_cost", "actual_cost", "cost"]
     picked = new_ids_numbered(prior, first_delivery_rows(cand, "transaction_id", tie, partitions),
                               "transaction_id", "transaction_sk", base)
-    site = F.broadcast(dims["dim_site"].select("site_nk", "site_sk"))
+    site = checked_broadcast(dims["dim_site"].select("site_nk", "site_sk"))
     project = dims["dim_project"].select("project_id", "project_sk")
     account = F.broadcast(dims["dim_account"].select("account_id", "account_sk"))
     rows = (picked
@@ -123,7 +124,7 @@ def load_fact_equipment_usage(prior, equipment, dims, base: int, partitions: int
            "maintenance_cost"]
     picked = new_ids_numbered(prior, first_delivery_rows(cand, "equipment_usage_id", tie, partitions),
                               "equipment_usage_id", "equipment_usage_sk", base)
-    site = F.broadcast(dims["dim_site"].select("site_nk", "site_sk"))
+    site = checked_broadcast(dims["dim_site"].select("site_nk", "site_sk"))
     current = dims["dim_equipment"].filter(F.col("is_current")).select("equipment_nk", "equipment_sk")
     rows = (picked.join(site, "site_nk").join(current, "equipment_nk")
             .select(

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from strata.functions.dates import period, period_label
 from strata.functions.ratios import ratio_or_null, ratio_or_zero
+from strata.operators.joins import checked_broadcast
 
 GROUP = ["year", "month", "month_name", "quarter", "region"]
 PRODUCTION_MEASURES = ["total_produced_volume", "total_production_cost"]
@@ -37,8 +38,8 @@ SUBJECTS = ("production", "equipment", "financial")
 
 
 def _calendar_and_region(w: dict[str, DataFrame], fact: str) -> DataFrame:
-    date = F.broadcast(w["dim_date"].select("date_key", "year", "month", "month_name", "quarter"))
-    site = F.broadcast(w["dim_site"].select("site_sk", "region"))
+    date = checked_broadcast(w["dim_date"].select("date_key", "year", "month", "month_name", "quarter"))
+    site = checked_broadcast(w["dim_site"].select("site_sk", "region"))
     return w[fact].join(date, "date_key", "left").join(site, "site_sk", "left")
 
 

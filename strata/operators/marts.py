@@ -10,17 +10,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, functions as F
 
 from strata.functions.ratios import ratio_or_null
+from strata.operators.joins import checked_broadcast
 
 DATE_COLUMNS = ["full_date", "date_key", "day", "month", "month_name", "quarter", "year", "day_name", "is_weekend"]
 SITE_COLUMNS = ["site_name", "region", "latitude", "longitude"]
 
 
 def _date(w: dict[str, DataFrame]) -> DataFrame:
-    return F.broadcast(w["dim_date"].select(*DATE_COLUMNS))
+    return checked_broadcast(w["dim_date"].select(*DATE_COLUMNS))
 
 
 def _site(w: dict[str, DataFrame]) -> DataFrame:
-    return F.broadcast(w["dim_site"].select("site_sk", *SITE_COLUMNS))
+    return checked_broadcast(w["dim_site"].select("site_sk", *SITE_COLUMNS))
 
 
 def mart_production(w: dict[str, DataFrame]) -> DataFrame:

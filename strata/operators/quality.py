@@ -12,6 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, functions as F
 
 from strata.operators import marts as mart_ops
+from strata.operators.joins import checked_broadcast
 
 STAGING_NAMES = {"production": "stg_production", "equipment": "stg_alat_berat", "transaction": "stg_transaksi"}
 COUNTED = ["dim_date", "dim_site", "dim_material", "dim_employee", "dim_shift", "dim_project", "dim_account",
@@ -118,7 +119,7 @@ FACT_BY_SUBJECT = {"production": "fact_production", "equipment": "fact_equipment
 
 def subject_date_coverage(tables: dict[str, DataFrame]) -> DataFrame:
     """Earliest and latest business date and matched rows per fact (inner join to the calendar)."""
-    date = F.broadcast(tables["dim_date"].select("date_key", "full_date"))
+    date = checked_broadcast(tables["dim_date"].select("date_key", "full_date"))
     frames = []
     for subject, fact in FACT_BY_SUBJECT.items():
         j = tables[fact].select("date_key").join(date, "date_key")
