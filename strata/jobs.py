@@ -18,7 +18,6 @@ from pyspark.sql import DataFrame, SparkSession
 from strata.operators import analytics, audit, deliveries, insights, keyreport, kpi, marts, quality
 from strata.plans import runs, views
 from strata.plans.store import WarehouseStore
-from strata.plans.warehouse import build_warehouse
 from strata.session import checkpoint_root, scratch_path, shuffle_partitions
 from strata.sources.extracts import COST, EQUIPMENT, PRODUCTION, SOURCES, read_extracts, read_table, stage, stage_all
 

@@ -29,14 +29,6 @@ def tie_break(columns: Sequence[str]) -> list[Column]:
     return [F.col(c).asc_nulls_last() for c in columns]
 
 
-def max_surrogate(df: DataFrame | None, column: str) -> int:
-    """Largest surrogate in a table (0 if empty); a one-row aggregate."""
-    if df is None:
-        return 0
-    row = df.agg(F.max(column).alias("m")).first()
-    return int(row["m"]) if row and row["m"] is not None else 0
-
-
 def number_rows(keyed_rows: DataFrame, key_cols: Sequence[str], sk_col: str, base: int) -> DataFrame:
     """Add ``sk_col`` above ``base`` to rows already hash-partitioned on ``key_cols``.
 

@@ -24,7 +24,6 @@ def data_root():
 
 def to_pandas_sorted(df, keys):
     """Collect a Spark frame to pandas with decimals as floats, sorted by keys."""
-    import pandas as pd
     pdf = df.toPandas()
     for c in pdf.columns:
         if pdf[c].dtype == object and len(pdf) and any(type(v).__name__ == "Decimal" for v in pdf[c].dropna()[:5]):

@@ -6,8 +6,6 @@ import random
 import statistics
 from decimal import Decimal
 
-from pyspark.sql import functions as F
-
 from strata.operators import analytics
 
 D0 = dt.date(2024, 1, 1)
