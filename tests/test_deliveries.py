@@ -69,3 +69,22 @@ def test_restatement_first_values_match_each_delivery(spark, replay):
     assert rows
     for r in rows:
         assert first.get((r["subject_area"], r["year"], r["month"], r["region"])) == r["first_value"]
+
+
+def test_stopped_replay_resumes_to_the_same_state(spark, replay):
+    ex, sub, store, _ = replay
+    other = WarehouseStore(spark, scratch_path(spark, "replay-stop"))
+    runs.replay(other, sub, stop_after=1)
+    assert other.latest().batch_id == 1
+    runs.replay(other, sub)
+    assert other.latest().batch_id == UPTO
+    assert other.latest().counts == store.latest().counts
+    final_a = other.read(other.latest())
+    final_b = store.read(store.latest())
+    for table in ("fact_production", "fact_transaction", "fact_equipment_usage"):
+        ids = {"fact_production": "production_id", "fact_transaction": "transaction_id",
+               "fact_equipment_usage": "equipment_usage_id"}[table]
+        cols = [c for c in final_a[table].columns if not c.endswith("_sk")]
+        assert sorted(map(tuple, final_a[table].select(*cols).collect()), key=str) == \
+            sorted(map(tuple, final_b[table].select(*cols).collect()), key=str), table
+        assert final_a[table].select(ids).distinct().count() == final_a[table].count()
