@@ -71,3 +71,12 @@ def test_ratio_policies(spark):
     both = F.coalesce(F.col("op"), F.lit(0.0)) + F.coalesce(F.col("down"), F.lit(0.0))
     rates = [r[0] for r in d.select(ratio_or_null(F.col("down"), both)).collect()]
     assert rates == [1.0, None]
+
+
+def test_labels_fall_back_to_the_code(spark):
+    from strata.functions.labels import REGION_LABELS, SUBJECT_LABELS, label
+    df = spark.createDataFrame([("production",), ("other",), (None,)], "s string")
+    assert [r[0] for r in df.select(label(F.col("s"), SUBJECT_LABELS)).collect()] == [
+        "Produksi (Production)", "other", None]
+    r = spark.createDataFrame([("East",), ("Island Sector",)], "r string")
+    assert [x[0] for x in r.select(label(F.col("r"), REGION_LABELS)).collect()] == ["East / Timur", "Island Sector"]
