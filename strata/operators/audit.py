@@ -80,36 +80,42 @@ def load_reject_report(staged: dict[str, DataFrame], prior_facts: dict[str, Data
 
 
 def unmatched_fact_rows(staged: dict[str, DataFrame], tables: dict[str, DataFrame]) -> DataFrame:
-    """One row per (staged row, dimension) that the fact load cannot match."""
-    frames = []
-    site_keys = checked_broadcast(tables["dim_site"].select("site_nk").withColumn("_hit", F.lit(True)))
-
-    def check(rows: DataFrame, dim: str, key: Column, lookup: DataFrame, lookup_col: str) -> DataFrame:
-        probe = rows.withColumn("lookup_key", key)
-        hits = lookup.select(F.col(lookup_col).cast("string").alias("lookup_key"), F.lit(True).alias("_hit"))
-        return (probe.join(hits, "lookup_key", "left").filter(F.col("_hit").isNull())
-                .select("source", "business_id", "batch_id", F.lit(dim).alias("dimension"), "lookup_key"))
+    """One row per (staged row, dimension) that the fact load cannot match.
 
+    Each source is read once: every lookup key is formed, each dimension's key set is
+    joined on with a hit flag (bounded ones broadcast after a size check), and the
+    misses are exploded into rows.
+    """
+    frames = []
     for label, df in staged.items():
         bid = SOURCE_BY_LABEL[label].business_id
-        rows = df.filter(parse_flex_date(F.col("date")).isNotNull()).withColumn("source", F.lit(label)) \
-            .withColumn("business_id", F.col(bid))
+        rows = df.filter(parse_flex_date(F.col("date")).isNotNull())
         if label in ("production", "transaction"):
             system = keys.PRODUCTION if label == "production" else keys.TRANSACTION
-            frames.append(check(rows, "site", keys.numbered_site_nk(system, F.col("site_id")),
-                                site_keys.drop("_hit"), "site_nk"))
+            lookups = [("site", keys.numbered_site_nk(system, F.col("site_id")), tables["dim_site"], "site_nk")]
             dims = ([("material", "material_id", "dim_material"), ("employee", "employee_id", "dim_employee"),
                      ("shift", "shift_id", "dim_shift")] if label == "production"
                     else [("project", "project_id", "dim_project"), ("account", "account_id", "dim_account")])
-            for dim, col, table in dims:
-                frames.append(check(rows, dim, F.col(col).cast("string"), tables[table].select(col), col))
+            lookups += [(dim, F.col(col).cast("string"), tables[table], col) for dim, col, table in dims]
         else:
             site = keys.hashed_site_nk(F.col("site_name"), F.col("region"), F.col("latitude"), F.col("longitude"))
-            frames.append(check(rows, "site", site, site_keys.drop("_hit"), "site_nk"))
             nk = F.when(F.col("equipment_name").isNotNull() & F.col("model").isNotNull(),
                         keys.equipment_nk(F.col("equipment_name"), F.col("model")))
-            current = tables["dim_equipment"].filter("is_current").select("equipment_nk")
-            frames.append(check(rows, "equipment", nk, current, "equipment_nk"))
+            current = tables["dim_equipment"].filter("is_current")
+            lookups = [("site", site, tables["dim_site"], "site_nk"), ("equipment", nk, current, "equipment_nk")]
+        probe = rows.select(F.lit(label).alias("source"), F.col(bid).alias("business_id"), "batch_id",
+                            *[key.alias(f"k_{dim}") for dim, key, _, _ in lookups])
+        for dim, _, table, col in lookups:
+            hits = table.select(F.col(col).cast("string").alias(f"k_{dim}")).distinct() \
+                .withColumn(f"hit_{dim}", F.lit(True))
+            if dim in ("site", "material", "shift", "account"):
+                hits = checked_broadcast(hits)
+            probe = probe.join(hits, f"k_{dim}", "left")
+        misses = F.array(*[F.when(F.col(f"hit_{dim}").isNull(), F.struct(
+            F.lit(dim).alias("dimension"), F.col(f"k_{dim}").alias("lookup_key"))) for dim, _, _, _ in lookups])
+        frames.append(probe.select("source", "business_id", "batch_id", F.explode(misses).alias("m"))
+                      .filter(F.col("m").isNotNull())
+                      .select("source", "business_id", "batch_id", "m.dimension", "m.lookup_key"))
     return _union(frames)
 
 

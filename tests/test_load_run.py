@@ -58,3 +58,17 @@ def test_all_empty_staging_changes_nothing(spark):
     empty = make_rows(spark, layouts.PRODUCTION_LOG, [])
     run = load_run({"production_log": empty}, {}, dt.datetime(2024, 2, 1))
     assert run.skipped
+
+
+def test_unmatched_rows_name_each_missing_dimension(spark):
+    from strata.operators.audit import load_reject_report, unmatched_fact_rows
+    rows = [production(1, 1, material=None), production(2, 1, site=-1, employee=-5), production(3, 1),
+            production(4, 1, date="TBD"), production(3, 2)]
+    run = load_run(extracts(spark, rows), {}, dt.datetime(2024, 2, 1))
+    got = sorted((r["business_id"], r["dimension"], r["lookup_key"])
+                 for r in unmatched_fact_rows(run.staged, run.tables).collect())
+    assert got == [(1, "material", None), (2, "employee", "-5"), (2, "site", "PRODUCTION:-1")]
+    reasons = {r["reason"]: r["row_count"] for r in load_reject_report(run.staged).collect()}
+    assert reasons == {"invalid_material": 1, "invalid_site": 1, "bad_date": 1, "duplicate_id": 1}
+    facts = run.tables["fact_production"].count()
+    assert facts + sum(reasons.values()) == len(rows)
