@@ -34,9 +34,12 @@ def seed(store: WarehouseStore, equipment_versions: DataFrame | None) -> Manifes
 
 
 def run_and_commit(store: WarehouseStore, extracts: dict[str, DataFrame], run_ts: dt.datetime = DEFAULT_RUN_TS,
-                   batch_id: int | None = None) -> Manifest | None:
-    """One load run on top of the store's latest state, committed as a whole."""
-    previous = store.latest()
+                   batch_id: int | None = None, previous: Manifest | None = None) -> Manifest | None:
+    """One load run on top of the store's latest state, committed as a whole.
+
+    ``previous`` may pass the latest manifest when the caller already holds it.
+    """
+    previous = previous or store.latest()
     seq = 0 if previous is None else previous.seq + 1
     run_id = store.new_run_id(seq)
     run = load_run(extracts, store.read(previous), run_ts,
@@ -67,7 +70,7 @@ def replay(store: WarehouseStore, extracts: dict[str, DataFrame], stop_after: in
         if stop_after is not None and loaded >= stop_after:
             break
         part = {s.name: extracts[s.name].filter(F.col("batch_id") == b) for s in SOURCES if s.name in extracts}
-        result = run_and_commit(store, part, delivery_run_time(b), batch_id=b)
+        result = run_and_commit(store, part, delivery_run_time(b), batch_id=b, previous=manifest)
         manifest = result if result is not None else manifest
         loaded += 1
     return manifest

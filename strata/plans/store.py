@@ -128,14 +128,16 @@ class WarehouseStore:
                     self._write(run.new_facts[name], path)
                 tables[name] = tables[name] + [path]
         manifest = Manifest(seq, run_id, batch_id, tables, staging, dict(run.high_water))
-        published = self.read(manifest)
         # Only what this run wrote can raise a high-water mark or a fact count, so the
-        # bookkeeping reads the new fact parts, never the whole history.
-        touched = {t: published[t] for t in DIMENSIONS if t in published and (not run.rebuilt or t in run.rebuilt)}
+        # bookkeeping reads the rebuilt dimensions and the new fact parts, never the
+        # whole history.
+        def written(name: str, path: str) -> DataFrame:
+            return self.spark.read.schema(layouts.schema(layouts.WAREHOUSE_TABLES[name])).parquet(path)
+        touched = {t: written(t, tables[t][0]) for t in DIMENSIONS
+                   if t in tables and tables[t] and tables[t][0].startswith(base)}
         for name in FACTS:
             if name in run.new_facts:
-                touched[name] = self.spark.read.schema(layouts.schema(layouts.WAREHOUSE_TABLES[name])).parquet(
-                    tables[name][-1])
+                touched[name] = written(name, tables[name][-1])
         manifest.high_water, manifest.counts = self._bookkeeping(
             touched, manifest.high_water, {} if previous is None else previous.counts)
         record = self.spark.createDataFrame([(manifest.to_json(),)], "record string")
