@@ -15,8 +15,23 @@ EIGHT_DIGITS = r"^[0-9]{8}\z"
 ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
-def parse_flex_date(c: Column) -> Column:
-    """Text → date by the two accepted spellings, else NULL."""
+def parse_flex_date_sql(name: str) -> str:
+    """SQL text of ``parse_flex_date`` for a column name."""
+    t = f"trim(`{name}`)"
+    # SQL string literals consume one level of backslashes, so the \z anchor is doubled.
+    eight, iso = EIGHT_DIGITS.replace("\\", "\\\\"), ISO_DATE.replace("\\", "\\\\")
+    return (f"CASE WHEN {t} RLIKE '{eight}' THEN try_to_date({t}, 'yyyyMMdd') "
+            f"WHEN {t} RLIKE '{iso}' THEN try_to_date({t}, 'yyyy-MM-dd') END")
+
+
+def parse_flex_date(c: Column | str) -> Column:
+    """Text → date by the two accepted spellings, else NULL.
+
+    Given a column name, the expression is built as one SQL expression, which keeps
+    plan construction cheap when it is used many times.
+    """
+    if isinstance(c, str):
+        return F.expr(parse_flex_date_sql(c))
     t = F.trim(c)
     return (
         F.when(t.rlike(EIGHT_DIGITS), F.try_to_date(t, "yyyyMMdd"))

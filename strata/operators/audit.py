@@ -44,7 +44,7 @@ def reject_reason(label: str) -> Column:
     parsed = parse_flex_date(date)
     rule = F.when(date.isNull(), "missing_date").when(parsed.isNull(), "bad_date")
     for dim, col in REQUIRED_IDS[label]:
-        rule = rule.when(~keys.valid_id(F.col(col)), f"invalid_{dim}")
+        rule = rule.when(~keys.valid_id(col), f"invalid_{dim}")
     if label == "equipment":
         rule = rule.when(F.col("equipment_name").isNull() | F.col("model").isNull(), "no_equipment_key")
     return rule.when(F.col(SOURCE_BY_LABEL[label].business_id).isNull(), "missing_id")
@@ -89,18 +89,18 @@ def unmatched_fact_rows(staged: dict[str, DataFrame], tables: dict[str, DataFram
     frames = []
     for label, df in staged.items():
         bid = SOURCE_BY_LABEL[label].business_id
-        rows = df.filter(parse_flex_date(F.col("date")).isNotNull())
+        rows = df.filter(parse_flex_date("date").isNotNull())
         if label in ("production", "transaction"):
             system = keys.PRODUCTION if label == "production" else keys.TRANSACTION
-            lookups = [("site", keys.numbered_site_nk(system, F.col("site_id")), tables["dim_site"], "site_nk")]
+            lookups = [("site", keys.numbered_site_nk(system, "site_id"), tables["dim_site"], "site_nk")]
             dims = ([("material", "material_id", "dim_material"), ("employee", "employee_id", "dim_employee"),
                      ("shift", "shift_id", "dim_shift")] if label == "production"
                     else [("project", "project_id", "dim_project"), ("account", "account_id", "dim_account")])
             lookups += [(dim, F.col(col).cast("string"), tables[table], col) for dim, col, table in dims]
         else:
-            site = keys.hashed_site_nk(F.col("site_name"), F.col("region"), F.col("latitude"), F.col("longitude"))
+            site = keys.hashed_site_nk("site_name", "region", "latitude", "longitude")
             nk = F.when(F.col("equipment_name").isNotNull() & F.col("model").isNotNull(),
-                        keys.equipment_nk(F.col("equipment_name"), F.col("model")))
+                        keys.equipment_nk("equipment_name", "model"))
             current = tables["dim_equipment"].filter("is_current")
             lookups = [("site", site, tables["dim_site"], "site_nk"), ("equipment", nk, current, "equipment_nk")]
         probe = rows.select(F.lit(label).alias("source"), F.col(bid).alias("business_id"), "batch_id",
@@ -193,7 +193,7 @@ def data_quality_scorecard(extracts: dict[str, DataFrame]) -> DataFrame:
         parsed = parse_flex_date(date)
         invalid = F.lit(False)
         for _, col in REQUIRED_IDS[label]:
-            invalid = invalid | ~keys.valid_id(F.col(col))
+            invalid = invalid | ~keys.valid_id(col)
         missing_key = ((F.col("equipment_name").isNull() | F.col("equipment_name").isin(*MISSING_TOKENS)
                         | F.col("model").isNull() | F.col("model").isin(*MISSING_TOKENS))
                        if label == "equipment" else F.lit(False))
@@ -269,7 +269,7 @@ def site_key_variants(equipment_staged: DataFrame) -> DataFrame:
     """Sites whose equipment rows split into several hashed site keys."""
     pre = equipment_staged.filter(F.col("site_name").isNotNull()).groupBy(
         F.lower(F.trim(F.col("site_name"))).alias("site_name_norm"),
-        keys.hashed_site_nk(F.col("site_name"), F.col("region"), F.col("latitude"), F.col("longitude")).alias("k"),
+        keys.hashed_site_nk("site_name", "region", "latitude", "longitude").alias("k"),
         F.lower(F.trim(F.col("region"))).alias("r"), F.col("latitude").alias("lat"), F.col("longitude").alias("lon"),
     ).agg(F.count(F.lit(1)).alias("c"))
     agg = pre.groupBy("site_name_norm").agg(

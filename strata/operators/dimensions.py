@@ -51,7 +51,7 @@ def upsert(prior: DataFrame | None, run_rows: DataFrame, key: str, sk_col: str,
 
 def run_dates(staged: dict[str, DataFrame]) -> DataFrame:
     """Distinct parsed business dates of the run's staged rows (NULLs dropped)."""
-    parts = [df.select(parse_flex_date(F.col("date")).alias("full_date")) for df in staged.values()]
+    parts = [df.select(parse_flex_date("date").alias("full_date")) for df in staged.values()]
     union = parts[0]
     for p in parts[1:]:
         union = union.unionByName(p)
@@ -73,8 +73,8 @@ def site_rows(staged: dict[str, DataFrame]) -> DataFrame:
     for label, system in (("production", keys.PRODUCTION), ("transaction", keys.TRANSACTION)):
         if label in staged:
             df = staged[label]
-            frames.append(df.filter(keys.valid_id(F.col("site_id"))).select(
-                keys.numbered_site_nk(system, F.col("site_id")).alias("site_nk"),
+            frames.append(df.filter(keys.valid_id("site_id")).select(
+                keys.numbered_site_nk(system, "site_id").alias("site_nk"),
                 F.lit(system).alias("source_system"),
                 F.col("site_id").alias("source_site_id"),
                 "site_name", "region",
@@ -83,7 +83,7 @@ def site_rows(staged: dict[str, DataFrame]) -> DataFrame:
     if "equipment" in staged:
         df = staged["equipment"]
         frames.append(df.select(
-            keys.hashed_site_nk(F.col("site_name"), F.col("region"), F.col("latitude"), F.col("longitude")).alias("site_nk"),
+            keys.hashed_site_nk("site_name", "region", "latitude", "longitude").alias("site_nk"),
             F.lit(keys.EQUIPMENT).alias("source_system"),
             F.lit(None).cast("bigint").alias("source_site_id"),
             "site_name", "region",
@@ -108,23 +108,23 @@ def _type1(prior, rows: DataFrame, key: str, sk: str, attrs: Sequence[str], ddl:
 
 
 def build_dim_material(prior, production: DataFrame, base, partitions) -> DataFrame:
-    rows = production.filter(keys.valid_id(F.col("material_id"))).select(
+    rows = production.filter(keys.valid_id("material_id")).select(
         "material_id", "material_name", "material_type", "unit_of_measure", "batch_id")
     return _type1(prior, rows, "material_id", "material_sk",
                   ["material_name", "material_type", "unit_of_measure"], layouts.DIM_MATERIAL, base, partitions)
 
 
 def build_dim_employee(prior, production: DataFrame, base, partitions) -> DataFrame:
-    rows = production.filter(keys.valid_id(F.col("employee_id"))).select(
+    rows = production.filter(keys.valid_id("employee_id")).select(
         "employee_id", "employee_name", "position", "department", "status",
-        parse_flex_date(F.col("hire_date")).alias("hire_date"), "batch_id")
+        parse_flex_date("hire_date").alias("hire_date"), "batch_id")
     return _type1(prior, rows, "employee_id", "employee_sk",
                   ["employee_name", "position", "department", "status", "hire_date"],
                   layouts.DIM_EMPLOYEE, base, partitions)
 
 
 def build_dim_shift(prior, production: DataFrame, base, partitions) -> DataFrame:
-    rows = production.filter(keys.valid_id(F.col("shift_id"))).select(
+    rows = production.filter(keys.valid_id("shift_id")).select(
         "shift_id", "shift_name",
         normalize_time_of_day(F.col("start_time")).alias("start_time"),
         normalize_time_of_day(F.col("end_time")).alias("end_time"), "batch_id")
@@ -133,17 +133,17 @@ def build_dim_shift(prior, production: DataFrame, base, partitions) -> DataFrame
 
 
 def build_dim_project(prior, cost: DataFrame, base, partitions) -> DataFrame:
-    rows = cost.filter(keys.valid_id(F.col("project_id"))).select(
+    rows = cost.filter(keys.valid_id("project_id")).select(
         "project_id", "project_name", "project_manager", "status",
-        parse_flex_date(F.col("start_date")).alias("start_date"),
-        parse_flex_date(F.col("end_date")).alias("end_date"), "batch_id")
+        parse_flex_date("start_date").alias("start_date"),
+        parse_flex_date("end_date").alias("end_date"), "batch_id")
     return _type1(prior, rows, "project_id", "project_sk",
                   ["project_name", "project_manager", "status", "start_date", "end_date"],
                   layouts.DIM_PROJECT, base, partitions)
 
 
 def build_dim_account(prior, cost: DataFrame, base, partitions) -> DataFrame:
-    rows = cost.filter(keys.valid_id(F.col("account_id"))).select(
+    rows = cost.filter(keys.valid_id("account_id")).select(
         "account_id", "account_name", "account_type", "budget_category", "batch_id")
     return _type1(prior, rows, "account_id", "account_sk", ["account_name", "account_type", "budget_category"],
                   layouts.DIM_ACCOUNT, base, partitions)

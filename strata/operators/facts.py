@@ -52,10 +52,10 @@ def append(prior: DataFrame | None, rows: DataFrame, columns: Sequence[str]) ->
 
 def production_candidates(production: DataFrame) -> DataFrame:
     """Loadable production rows: parsed date, an id and valid dimension ids."""
-    return production.withColumn("full_date", parse_flex_date(F.col("date"))).filter(
+    return production.withColumn("full_date", parse_flex_date("date")).filter(
         F.col("full_date").isNotNull() & F.col("production_id").isNotNull()
-        & keys.valid_id(F.col("site_id")) & keys.valid_id(F.col("material_id"))
-        & keys.valid_id(F.col("employee_id")) & keys.valid_id(F.col("shift_id"))
+        & keys.valid_id("site_id") & keys.valid_id("material_id")
+        & keys.valid_id("employee_id") & keys.valid_id("shift_id")
     ).select("production_id", "full_date", "site_id", "material_id", "employee_id", "shift_id",
              "produced_volume", "unit_cost", "quantity", "batch_id")
 
@@ -70,7 +70,7 @@ def load_fact_production(prior, production, dims: dict[str, DataFrame], base: in
     employee = dims["dim_employee"].select("employee_id", "employee_sk")
     shift = F.broadcast(dims["dim_shift"].select("shift_id", "shift_sk"))
     rows = (picked
-            .withColumn("site_nk", keys.numbered_site_nk(keys.PRODUCTION, F.col("site_id")))
+            .withColumn("site_nk", keys.numbered_site_nk(keys.PRODUCTION, "site_id"))
             .join(site, "site_nk").join(material, "material_id").join(shift, "shift_id").join(employee, "employee_id")
             .select(
                 "production_sk", "production_id", date_key(F.col("full_date")).alias("date_key"), "site_sk", "material_sk",
@@ -81,9 +81,9 @@ def load_fact_production(prior, production, dims: dict[str, DataFrame], base: in
 
 def transaction_candidates(cost: DataFrame) -> DataFrame:
     """Loadable cost rows: parsed date, an id and valid dimension ids."""
-    return cost.withColumn("full_date", parse_flex_date(F.col("date"))).filter(
+    return cost.withColumn("full_date", parse_flex_date("date")).filter(
         F.col("full_date").isNotNull() & F.col("id").isNotNull()
-        & keys.valid_id(F.col("site_id")) & keys.valid_id(F.col("project_id")) & keys.valid_id(F.col("account_id"))
+        & keys.valid_id("site_id") & keys.valid_id("project_id") & keys.valid_id("account_id")
     ).select(F.col("id").alias("transaction_id"), "full_date", "site_id", "project_id", "account_id",
              F.col("variance").alias("variance_status"), "budgeted_cost", "actual_cost", "cost", "batch_id")
 
@@ -97,7 +97,7 @@ def load_fact_transaction(prior, cost, dims, base: int, partitions: int) -> Data
     project = dims["dim_project"].select("project_id", "project_sk")
     account = F.broadcast(dims["dim_account"].select("account_id", "account_sk"))
     rows = (picked
-            .withColumn("site_nk", keys.numbered_site_nk(keys.TRANSACTION, F.col("site_id")))
+            .withColumn("site_nk", keys.numbered_site_nk(keys.TRANSACTION, "site_id"))
             .join(site, "site_nk").join(account, "account_id").join(project, "project_id")
             .select(
                 "transaction_sk", "transaction_id", date_key(F.col("full_date")).alias("date_key"), "site_sk", "project_sk",
@@ -108,13 +108,13 @@ def load_fact_transaction(prior, cost, dims, base: int, partitions: int) -> Data
 
 def usage_candidates(equipment: DataFrame) -> DataFrame:
     """Loadable usage rows: parsed date, an id, and a unit name and model."""
-    return equipment.withColumn("full_date", parse_flex_date(F.col("date"))).filter(
+    return equipment.withColumn("full_date", parse_flex_date("date")).filter(
         F.col("full_date").isNotNull() & F.col("equipment_usage_id").isNotNull()
         & F.col("equipment_name").isNotNull() & F.col("model").isNotNull()
     ).select(
         "equipment_usage_id", "full_date",
-        keys.hashed_site_nk(F.col("site_name"), F.col("region"), F.col("latitude"), F.col("longitude")).alias("site_nk"),
-        keys.equipment_nk(F.col("equipment_name"), F.col("model")).alias("equipment_nk"),
+        keys.hashed_site_nk("site_name", "region", "latitude", "longitude").alias("site_nk"),
+        keys.equipment_nk("equipment_name", "model").alias("equipment_nk"),
         "operating_hours", "downtime_hours", "fuel_consumption", "maintenance_cost", "batch_id")
 
 

@@ -29,10 +29,10 @@ FAR_FUTURE = dt.date(9999, 12, 31)
 def run_units(equipment: DataFrame) -> DataFrame:
     """Staged usage rows that identify a unit, with key and parsed dates."""
     return equipment.filter(F.col("equipment_name").isNotNull() & F.col("model").isNotNull()).select(
-        equipment_nk(F.col("equipment_name"), F.col("model")).alias("equipment_nk"),
+        equipment_nk("equipment_name", "model").alias("equipment_nk"),
         "equipment_name", "model", "equipment_type", "manufacture", "capacity",
-        parse_flex_date(F.col("purchase_date")).alias("purchase_date"),
-        parse_flex_date(F.col("date")).alias("usage_date"),
+        parse_flex_date("purchase_date").alias("purchase_date"),
+        parse_flex_date("date").alias("usage_date"),
         "batch_id",
     )
 

@@ -80,3 +80,25 @@ def test_labels_fall_back_to_the_code(spark):
         "Produksi (Production)", "other", None]
     r = spark.createDataFrame([("East",), ("Island Sector",)], "r string")
     assert [x[0] for x in r.select(label(F.col("r"), REGION_LABELS)).collect()] == ["East / Timur", "Island Sector"]
+
+
+def test_name_and_column_forms_agree(spark):
+    df = spark.createDataFrame(
+        [("20240131", " Pit A ", None, "1.5", "2", "EX-1 ", "k1", 5), ("2024/01/31", "b", "East", None, "3", None, "m", -1),
+         (" 2024-02-29 ", None, None, None, None, "x", None, None),
+         ("20240131\n", "c", "r", "1", "2", "n", "m", 0), ("20240230", "d", "r", "1", "2", "n", "m", 3)],
+        "date string, site_name string, region string, latitude string, longitude string, "
+        "equipment_name string, model string, site_id bigint")
+    pairs = [
+        (parse_flex_date("date"), parse_flex_date(F.col("date"))),
+        (hashed_site_nk("site_name", "region", "latitude", "longitude"),
+         hashed_site_nk(F.col("site_name"), F.col("region"), F.col("latitude"), F.col("longitude"))),
+        (equipment_nk("equipment_name", "model"), equipment_nk(F.col("equipment_name"), F.col("model"))),
+        (valid_id("site_id"), valid_id(F.col("site_id"))),
+    ]
+    from strata.functions.keys import numbered_site_nk
+    pairs.append((numbered_site_nk("PRODUCTION", "site_id"), numbered_site_nk("PRODUCTION", F.col("site_id"))))
+    assert [r[0] for r in df.select(parse_flex_date("date")).collect()][3:] == [None, None]
+    for by_name, by_column in pairs:
+        got = df.select(by_name.alias("a"), by_column.alias("b")).collect()
+        assert all(r["a"] == r["b"] for r in got)
