@@ -135,3 +135,43 @@ def test_quarter_rollup_subtotals_add_up(spark, data_root):
     for y in {r["year"] for r in by["year"]}:
         year_total = [r for r in by["year"] if r["year"] == y][0]["total_produced_volume"] or 0
         assert sum(r["total_produced_volume"] or 0 for r in by["quarter"] if r["year"] == y) == year_total
+
+
+def test_downtime_forecast_matches_least_squares(spark):
+    import numpy as np
+    # Made-up monthly downtime for one region and type, with a gap month.
+    months = [(2024, 1, 4.0), (2024, 2, 6.0), (2024, 3, 5.0), (2024, 5, 9.0), (2024, 6, 10.0), (2024, 7, 12.0),
+              (2024, 8, 11.0)]
+    rows = [("R", "Dozer", y, m, Decimal(str(v))) for y, m, v in months]
+    mart = spark.createDataFrame(rows, "region string, equipment_type string, year int, month int, "
+                                       "downtime_hours decimal(18,6)")
+    got = analytics.downtime_forecast(mart, lookback=6).first()
+    t = np.array([y * 12 + m - 1 for y, m, _ in months], dtype=float)
+    v = np.array([x for _, _, x in months])
+    keep = t > t.max() - 6
+    slope, intercept = np.polyfit(t[keep], v[keep], 1)
+    nxt = t.max() + 1
+    assert (got["forecast_year"], got["forecast_month"]) == (2024, 9)
+    assert got["history_months"] == int(keep.sum())
+    assert math.isclose(got["trend_per_month"], slope, rel_tol=1e-9)
+    assert math.isclose(got["forecast_downtime_hours"], max(0.0, slope * nxt + intercept), rel_tol=1e-9)
+
+
+def test_failure_risk_is_smoothed_share_of_heavy_months(spark):
+    from strata.sources import layouts
+    from builders import make_rows
+    versions = make_rows(spark, layouts.DIM_EQUIPMENT, [
+        dict(equipment_sk=1, equipment_nk="a", is_current=True, effective_from=dt.datetime(2020, 1, 1)),
+        dict(equipment_sk=2, equipment_nk="b", is_current=True, effective_from=dt.datetime(2020, 1, 1))])
+    dates = make_rows(spark, layouts.DIM_DATE, [dict(date_key=20240000 + m * 100 + 1, year=2024, month=m)
+                                                 for m in range(1, 5)])
+    # Unit a: heavy in two of four months; unit b: never heavy.
+    facts = [(1, 20240101, 5, 5), (1, 20240201, 9, 1), (1, 20240301, 6, 4), (1, 20240401, 10, 0),
+             (2, 20240101, 9, 1), (2, 20240201, 9, 1)]
+    fact = spark.createDataFrame([(sk, dk, Decimal(op), Decimal(down), Decimal(1)) for sk, dk, op, down in facts],
+                                 "equipment_sk bigint, date_key int, operating_hours decimal(18,6), "
+                                 "downtime_hours decimal(18,6), maintenance_cost decimal(18,6)")
+    w = {"dim_equipment": versions, "dim_date": dates, "fact_equipment_usage": fact}
+    got = {r["equipment_nk"]: r for r in analytics.equipment_failure_risk(w).collect()}
+    assert got["a"]["heavy_months"] == 2 and got["a"]["active_months"] == 4
+    assert math.isclose(got["a"]["risk_score"], 3 / 6) and math.isclose(got["b"]["risk_score"], 1 / 4)
