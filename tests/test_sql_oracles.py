@@ -43,3 +43,17 @@ def test_query_matches_sql(spark, data_root, folder, name):
     want = con.execute(jobs.sql_text(name)).fetchall()
     got = [tuple(r) for r in getattr(jobs, name)(spark, tables_dir).collect()]
     assert rows_of(got) == rows_of(want)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name, surrogate", [("dim_material", "material_sk"), ("dim_account", "account_sk"),
+                                             ("dim_shift", "shift_sk")])
+def test_dimension_matches_sql_apart_from_surrogates(spark, data_root, folder, name, surrogate):
+    tables_dir = f"{data_root}/{folder}"
+    con = duckdb.connect()
+    for t in TABLES:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{tables_dir}/{t}.parquet')")
+    want = con.execute(jobs.sql_text(name)).fetchall()
+    got = getattr(jobs, name)(spark, tables_dir)
+    assert got.select(surrogate).distinct().count() == got.count()
+    assert rows_of(tuple(r) for r in got.drop(surrogate).collect()) == rows_of(want)
