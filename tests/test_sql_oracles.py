@@ -47,7 +47,8 @@ def test_query_matches_sql(spark, data_root, folder, name):
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name, surrogate", [("dim_material", "material_sk"), ("dim_account", "account_sk"),
-                                             ("dim_shift", "shift_sk")])
+                                             ("dim_shift", "shift_sk"), ("dim_employee", "employee_sk"),
+                                             ("dim_project", "project_sk"), ("dim_site", "site_sk")])
 def test_dimension_matches_sql_apart_from_surrogates(spark, data_root, folder, name, surrogate):
     tables_dir = f"{data_root}/{folder}"
     con = duckdb.connect()
