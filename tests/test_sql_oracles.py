@@ -58,3 +58,16 @@ def test_dimension_matches_sql_apart_from_surrogates(spark, data_root, folder, n
     got = getattr(jobs, name)(spark, tables_dir)
     assert got.select(surrogate).distinct().count() == got.count()
     assert rows_of(tuple(r) for r in got.drop(surrogate).collect()) == rows_of(want)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name", ["fact_production", "fact_transaction", "fact_equipment_usage"])
+def test_fact_matches_sql_apart_from_surrogates(spark, data_root, folder, name):
+    tables_dir = f"{data_root}/{folder}"
+    con = duckdb.connect()
+    for t in TABLES:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{tables_dir}/{t}.parquet')")
+    want = con.execute(jobs.sql_text(name)).fetchall()
+    got = getattr(jobs, name)(spark, tables_dir)
+    got = got.drop(*[c for c in got.columns if c.endswith("_sk")])
+    assert rows_of(tuple(r) for r in got.collect()) == rows_of(want)
