@@ -39,10 +39,6 @@ def parse_flex_date(c: Column | str) -> Column:
     )
 
 
-def is_bad_date(text: Column, parsed: Column) -> Column:
-    """Date text is present but not readable (impossible dates included)."""
-    return text.isNotNull() & parsed.isNull()
-
 
 def date_key(d: Column) -> Column:
     """yyyymmdd as an int, computed from the date parts (no string round trip)."""

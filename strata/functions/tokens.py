@@ -32,8 +32,3 @@ def is_token(c: Column) -> Column:
 def null_tokens(c: Column) -> Column:
     """Turn a missing-value token into NULL and keep every other text byte for byte."""
     return F.when(is_token(c), F.lit(None).cast("string")).otherwise(c)
-
-
-def is_missing(c: Column) -> Column:
-    """NULL or a missing-value token."""
-    return c.isNull() | is_token(c)
