@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
-from strata.llm.common import settle
+from strata.llm.common import store
 
 
 def _towards_smallest(pairs: DataFrame, keep) -> DataFrame:
@@ -20,14 +20,14 @@ def components(links: DataFrame) -> DataFrame:
     node in reach; the rounds end when no link moves. Groups are only aggregated and
     joined, so a node with very many links is split like any skewed key.
     """
-    edges = settle(links.where("a <> b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct())
+    edges = store(links.where("a <> b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct())
     mark = None
     while True:
         both = edges.union(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
         large = _towards_smallest(both, F.col("v") > F.col("u")).where("u <> v").distinct()
         own = large.groupBy("u").agg(F.min("v").alias("v"))
         small = _towards_smallest(large, F.col("v") != F.col("m")).union(own)
-        edges = settle(small.where("u <> v").distinct())
+        edges = store(small.where("u <> v").distinct())
         new = edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
         if new == mark:
             break

@@ -9,8 +9,8 @@ bounds the difference of a candidate pair from below and discards most wrong one
 is left is verified on the whole sets.
 
 Sets that are equal are joined first and count as one. Within an equal cell, members are
-first compared with two of them only; after the links so found are contracted, only
-members that still lie in different components are compared with each other. A group of
+first compared with two of them only, then, where components still differ, with two others;
+only members that even then lie in different components are compared with each other. A group of
 thousands of copies so costs a few comparisons per copy.
 """
 
@@ -20,18 +20,19 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from strata.llm.common import broadcast_if_small, mix, settle, text_groups, word_hashes
+from strata.llm.common import broadcast_if_small, mix, store, text_groups, word_hashes
 from strata.llm.components import components
 
 WORDS = 5
 SMALL = 64       # sets below this size use each shingle as a cell of its own
-CELLS = 64       # cells kept of a larger set
-BITS = 1024      # parity bits of the second sketch
+CELLS = 48       # cells kept of a larger set
+BITS = 512       # parity bits of the second sketch
 CROWD = 64       # members from which a cell counts as crowded
-SHARED = 8       # cells that two similar larger sets share at least (all but some 1e-5 of pairs at the threshold)
+SHARED = 5       # cells that two similar larger sets share at least (all but some 1e-5 of pairs at the threshold)
+BAND = 31        # the last bits of a cell's code say which band it belongs to
 
 _STEP = np.random.default_rng(7).integers(0, 2**63, 8, np.uint64) | np.uint64(1)
-_SKETCH = "band int, size int, sampled int, cells array<bigint>, bits array<bigint>"
+_SKETCH = "band int, size int, cells array<bigint>, bits array<bigint>"
 _SCHEMA = f"doc_id bigint, node bigint, n_shingles bigint, sketches array<struct<{_SKETCH.replace(' int', ':int').replace(' array', ':array')}>>"
 
 
@@ -59,6 +60,12 @@ def _signed(x: np.ndarray) -> np.ndarray:
     return x.astype(np.uint64).view(np.int64)
 
 
+def _nodes(sets: list[np.ndarray]) -> np.ndarray:
+    """One code for each whole set."""
+    sums = np.array([[s.sum(), mix(s).sum(), len(s)] for s in sets], np.uint64).reshape(-1, 3)
+    return _signed(mix(sums[:, 0] + sums[:, 1] * _STEP[7] + sums[:, 2]))
+
+
 def band_of(size: int) -> int:
     """0 below ``SMALL`` shingles, then one more with each doubling."""
     return max(0, (size // SMALL).bit_length())
@@ -81,7 +88,8 @@ def sketch(shingles: np.ndarray, band: int) -> dict:
             starts) else value
         sampled = shingles[shingles >> np.uint64(64 - band + 3) == 0] if band > 3 else shingles
     flips = np.bincount((sampled % np.uint64(BITS)).astype(np.int64), minlength=BITS) & 1
-    return {"band": band, "size": len(shingles), "sampled": len(sampled), "cells": _signed(cells),
+    cells = (cells & ~np.uint64(BAND)) | np.uint64(band)
+    return {"band": band, "size": len(shingles), "cells": _signed(cells),
             "bits": np.packbits(flips.astype(np.uint8)).view(np.int64)}
 
 
@@ -92,28 +100,28 @@ def _sketches(shingles: np.ndarray) -> list[dict]:
 
 
 def _describe(batches):
-    kind = pa.list_(pa.struct([("band", pa.int32()), ("size", pa.int32()), ("sampled", pa.int32()),
+    kind = pa.list_(pa.struct([("band", pa.int32()), ("size", pa.int32()),
                                ("cells", pa.list_(pa.int64())), ("bits", pa.list_(pa.int64()))]))
     for batch in batches:
         for first, last, data, offsets in text_groups(batch, "text"):
             sets = shingle_sets(data, offsets)
-            sizes = np.array([len(s) for s in sets], np.uint64)
-            sums = np.array([[s.sum(), mix(s).sum()] for s in sets], np.uint64).reshape(-1, 2)
-            nodes = _signed(mix(sums[:, 0] + sums[:, 1] * _STEP[7] + sizes))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id")[first:last], pa.array(nodes, pa.int64()), pa.array(_signed(sizes), pa.int64()),
+                [batch.column("doc_id")[first:last], pa.array(_nodes(sets)), pa.array(map(len, sets), pa.int64()),
                  pa.array([_sketches(s) for s in sets], kind)],
                 names=["doc_id", "node", "n_shingles", "sketches"])
 
 
 def _sets(batches):
     for batch in batches:
-        for first, last, data, offsets in text_groups(batch, "text"):
-            sets = [_signed(s) for s in shingle_sets(data, offsets)]
-            yield pa.RecordBatch.from_arrays([batch.column("node")[first:last], pa.array(sets, pa.list_(pa.int64()))],
+        for _, _, data, offsets in text_groups(batch, "text"):
+            sets = shingle_sets(data, offsets)
+            yield pa.RecordBatch.from_arrays([pa.array(_nodes(sets)), pa.array(map(_signed, sets), pa.list_(pa.int64()))],
                                              names=["node", "shingles"])
 
 
+_BAND_OF_CELL = f"cast(cell & {BAND} AS int)"
+
+
 def _may_be_similar(a: str, b: str) -> str:
     """SQL: sizes and parity bits of two sketches allow a similarity of 0.75.
 
@@ -127,11 +135,12 @@ def _may_be_similar(a: str, b: str) -> str:
             f"({differ}) <= {most} + if({a}.band > 3, 6 * sqrt({most}) + 6, 0)")
 
 
-def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+def _verified(pairs: DataFrame, docs: DataFrame, speakers: DataFrame) -> DataFrame:
     """The pairs (a, b) whose whole shingle sets have a similarity of 0.75 or more."""
-    pairs = settle(pairs.distinct())
-    asked = settle(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct())
-    sets = settle(texts.join(broadcast_if_small(asked), "node", "left_semi").mapInArrow(
+    pairs = store(pairs.distinct())
+    asked = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    asked = store(speakers.join(asked, "node", "left_semi").select("doc_id"))
+    sets = store(docs.join(broadcast_if_small(asked), "doc_id", "left_semi").mapInArrow(
         _sets, "node bigint, shingles array<bigint>"))
     both = (pairs.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("x")), "a")
             .join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("y")), "b"))
@@ -148,31 +157,28 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     each other. An empty table gives no rows; other columns are not read.
     """
     docs = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
-    described = settle(docs.mapInArrow(_describe, _SCHEMA))
-    # Equal sets are one node; any of its documents can speak for it.
-    nodes = settle(described.where("n_shingles > 0").groupBy("node").agg(F.min("doc_id").alias("first_doc")))
-    speakers = nodes.select(F.col("first_doc").alias("doc_id"), "node").where("doc_id IS NOT NULL")
-    sketches = settle(described.join(speakers, ["doc_id", "node"], "left_semi").dropDuplicates(["node"])
-                      .select("node", F.explode("sketches").alias("s")))
-    texts = docs.join(speakers, "doc_id").dropDuplicates(["doc_id", "node"])
-
-    cells = sketches.select("node", F.col("s.band").alias("band"), F.explode("s.cells").alias("cell"))
-    shared = cells.groupBy("band", "cell").agg(F.count("*").alias("n"), F.min("node").alias("low"),
-                                               F.max("node").alias("high")).where("n > 1")
-    members = settle(cells.join(shared, ["band", "cell"]))
-    stars = members.select("band", "node", F.explode(F.array("low", "high")).alias("hub")).where("node <> hub").distinct()
-    tried = (stars.join(sketches.select("node", F.col("s.band").alias("band"), F.col("s").alias("sa")), ["node", "band"])
-             .join(sketches.select(F.col("node").alias("hub"), F.col("s.band").alias("band"), F.col("s").alias("sb")),
-                   ["hub", "band"]).where(_may_be_similar("sa", "sb"))
-             .select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b")))
-    links = settle(_verified(tried, texts))
-    found = settle(components(links))
-
-    rest = _apart(members, found, sketches)
-    more = settle(_verified(rest, texts))
+    described = store(docs.mapInArrow(_describe, _SCHEMA))
+    # Equal sets are one node, for which its first document speaks.
+    nodes = store(described.where("n_shingles > 0").groupBy("node").agg(F.min("doc_id").alias("first_doc")))
+    speakers = nodes.select(F.col("first_doc").alias("doc_id"), "node")
+    sketches = store(described.join(speakers, ["doc_id", "node"], "left_semi").dropDuplicates(["node"])
+                     .select("node", F.explode("sketches").alias("s")))
+
+    bits = sketches.select("node", "s.band", F.struct("s.band", "s.size", "s.bits").alias("s"))
+    cells = sketches.select("node", F.explode("s.cells").alias("cell"))
+    members = store(cells.join(_hubs(cells, 0), "cell"))
+    links = store(_verified(_with_hubs(members, bits), docs, speakers))
+    found = store(components(links))
+
+    # Members that missed both hubs of their cells meet others, which change from cell to cell.
+    split = _split(members, found)
+    again = split.drop("n", "low", "high").join(_hubs(split, 7), "cell")
+    links = store(links.union(_verified(_with_hubs(again, bits, found), docs, speakers)))
+    found = store(components(links))
+
+    more = store(_verified(_apart(_split(members, found), bits), docs, speakers))
     if more.limit(1).count():
-        links = links.union(more)
-        found = settle(components(links))
+        found = store(components(links.union(more)))
 
     grouped = (nodes.join(found, "node", "left").withColumn("component", F.coalesce("component", "node")))
     smallest = grouped.groupBy("component").agg(F.min("first_doc").alias("component_id"))
@@ -181,23 +187,59 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     return linked.union(described.where("n_shingles = 0").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id")))
 
 
-def _apart(members: DataFrame, found: DataFrame, sketches: DataFrame) -> DataFrame:
+def _hubs(cells: DataFrame, turns: int) -> DataFrame:
+    """Size and two members of every cell that has several: the first and last in order of their codes.
+
+    ``turns`` (bits) lets the order differ between cells.
+    """
+    turn = F.expr(f"shiftleft(shiftright(cell, 5) & {turns}L, 60)")
+    turned = F.col("node").bitwiseXOR(turn)
+    return cells.groupBy("cell").agg(F.count("*").alias("n"), F.min(turned).alias("low"), F.max(turned).alias("high")).where(
+        "n > 1").withColumns({c: F.col(c).bitwiseXOR(turn) for c in ("low", "high")})
+
+
+def _placed(rows: DataFrame, found: DataFrame, node: str, component: str) -> DataFrame:
+    """Add the component found so far; a node without links is its own."""
+    found = found.select(F.col("node").alias(node), F.col("component").alias(component))
+    return rows.join(found, node, "left").withColumn(component, F.coalesce(component, node))
+
+
+def _with_hubs(members: DataFrame, bits: DataFrame, found: DataFrame | None = None) -> DataFrame:
+    """Candidate pairs of the members with the hubs of their cells, unless one component holds both."""
+    stars = members.select(F.expr(_BAND_OF_CELL).alias("band"), "node", F.explode(F.array("low", "high")).alias("hub")).where(
+        "node <> hub").distinct()
+    if found is not None:
+        stars = _placed(_placed(stars, found, "node", "x"), found, "hub", "y").where("x <> y").drop("x", "y")
+    return (stars.join(bits.withColumnRenamed("s", "sa"), ["node", "band"])
+            .join(bits.select(F.col("node").alias("hub"), "band", F.col("s").alias("sb")), ["hub", "band"])
+            .where(_may_be_similar("sa", "sb"))
+            .select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b")))
+
+
+def _split(members: DataFrame, found: DataFrame) -> DataFrame:
+    """The members of cells that several components share, with their component."""
+    placed = _placed(members, found, "node", "component")
+    split = placed.groupBy("cell").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y")
+    return store(placed.join(split.select("cell"), "cell", "left_semi"))
+
+
+def _apart(split: DataFrame, bits: DataFrame) -> DataFrame:
     """Candidate pairs that share a cell but lie in different components so far.
 
     Two similar sets that share crowded cells only must share many of them, so a member
     with few crowded cells is left out of those; its partners meet it in the other cells.
     """
-    placed = members.join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    split = placed.groupBy("band", "cell").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y")
-    placed = settle(placed.join(split.select("band", "cell"), ["band", "cell"], "left_semi"))
-    sized = sketches.select("node", F.col("s.band").alias("band"), "s")
-    crowded = placed.where(F.col("n") > CROWD).groupBy("node", "band").agg(F.count("*").alias("k"))
+    split = split.withColumn("band", F.expr(_BAND_OF_CELL))
+    crowded = split.where(F.col("n") > CROWD).groupBy("node", "band").agg(F.count("*").alias("k"))
     needed = F.when(F.col("band") == 0, 0.75 * F.col("s.size")).otherwise(F.lit(SHARED))
-    members = placed.join(crowded, ["node", "band"], "left").join(sized, ["node", "band"]).where(
-        (F.col("n") <= CROWD) | (F.col("k") >= needed)).select(
-        "band", "cell", "node", "component", "low", "high", F.struct("s.band", "s.size", "s.bits").alias("s"))
-    one = members.select("band", "cell", *(F.col(c).alias(f"{c}_a") for c in ("node", "component", "s")), "low", "high")
-    two = members.select("band", "cell", *(F.col(c).alias(f"{c}_b") for c in ("node", "component", "s")))
-    return one.join(two, ["band", "cell"]).where(
+    left = store(split.join(crowded, ["node", "band"], "left").join(bits, ["node", "band"]).where(
+        (F.col("n") <= CROWD) | (F.col("k") >= needed)).select("cell", "node", "component", "low", "high", "s"))
+    # A pair that shares several cells is made in the first of them only.
+    own = left.groupBy("node", "s.band").agg(F.collect_set("cell").alias("cells"))
+    left = left.withColumn("band", F.col("s.band")).join(own, ["node", "band"])
+    one = left.select("cell", *(F.col(c).alias(f"{c}_a") for c in ("node", "component", "s", "cells")), "low", "high")
+    two = left.select("cell", *(F.col(c).alias(f"{c}_b") for c in ("node", "component", "s", "cells")))
+    return one.join(two, "cell").where(
         "node_a < node_b AND component_a <> component_b AND node_a <> low AND node_b <> high AND "
-        + _may_be_similar("s_a", "s_b")).select(F.col("node_a").alias("a"), F.col("node_b").alias("b"))
+        + _may_be_similar("s_a", "s_b") + " AND cell = array_min(array_intersect(cells_a, cells_b))").select(
+        F.col("node_a").alias("a"), F.col("node_b").alias("b"))
