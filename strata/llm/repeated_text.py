@@ -22,15 +22,14 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from strata.llm.common import broadcast_if_small, mix, powers, store, text_groups
+from strata.llm.common import mix, powers, store, text_groups
 from strata.session import shuffle_partitions
 
 LENGTH = 200
 GRAM = 24
-CROWD = 1000               # different segments from which an anchor's windows are counted by hash
-DOCS = 50_000               # documents whose places in them may be broadcast
+CROWD = 20_000             # different segments from which an anchor's windows are counted by hash
 BLOCK = 1 << 21            # window starts handled at a time; a longer text goes in several blocks
-GROUP_BYTES = 4 << 20      # segments sorted in one suffix array, whole anchors only
+GROUP_BYTES = 2 << 20      # segments sorted in one suffix array, whole anchors only
 
 _P = np.uint64(0x9E3779B97F4A7C15)
 _P_INVERSE = np.uint64(pow(int(_P), -1, 2**64))
@@ -298,12 +297,12 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     different = store(cut.groupBy("anchor", "content").agg(F.count("*").alias("n"), F.first("key").alias("key"),
                                                            F.first("place").alias("place")))
     full = store(different.where("n > 1").select("anchor", "content"))
-    whole = cut.join(broadcast_if_small(full), ["anchor", "content"], "left_semi").select("key", "place")
+    whole = cut.join(full, ["anchor", "content"], "left_semi").select("key", "place")
 
     mixed = store(different.groupBy("anchor").agg(F.count("*").alias("kinds")).where("kinds > 1"))
-    asks = store(different.join(broadcast_if_small(mixed), "anchor").groupBy("key").agg(F.collect_list(F.struct(
+    asks = store(different.join(mixed, "anchor").groupBy("key").agg(F.collect_list(F.struct(
         "anchor", "place", (F.col("n") > 1).alias("several"), (F.col("kinds") > CROWD).alias("crowded"))).alias("asks")))
-    read = store(texts.join(broadcast_if_small(asks, DOCS), "key").select("key", "text", "asks").mapInArrow(
+    read = store(texts.join(asks, "key").select("key", "text", "asks").mapInArrow(
         _read_segments, _SEGMENT_DDL))
     partial = (read.where("part IS NOT NULL").repartition(shuffle_partitions(docs.sparkSession), "anchor")
                .sortWithinPartitions("anchor").mapInArrow(_sort_segments, "key bigint, place bigint"))
@@ -313,5 +312,5 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
         "key", F.expr("shiftleft(shiftright(place, 8) + i, 8) + 1").alias("place"))
 
     places = store(whole.union(partial).union(crowded).groupBy("key").agg(F.collect_set("place").alias("places")))
-    return texts.join(broadcast_if_small(places, DOCS), "key", "left").select("doc_id", "text", "places").mapInArrow(
+    return texts.join(places, "key", "left").select("doc_id", "text", "places").mapInArrow(
         _remove, "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept_sha256 string, kept binary")
