@@ -240,9 +240,3 @@ def daily_series(detail: DataFrame, measure: str) -> DataFrame:
     agg = rows.groupBy("full_date").agg(F.sum(measure).cast("double").alias("value"))
     return agg.select("full_date", F.date_format("full_date", "dd MMM yyyy").alias("date_label"), "value") \
         .orderBy("full_date")
-
-
-def subject_row_count_labelled(sliced: DataFrame) -> DataFrame:
-    """Rows per subject area with the subject's display label."""
-    from strata.functions.labels import SUBJECT_LABELS, label
-    return subject_row_count(sliced).withColumn("subject_label", label(F.col("subject_area"), SUBJECT_LABELS))

@@ -74,12 +74,9 @@ def test_ratio_policies(spark):
 
 
 def test_labels_fall_back_to_the_code(spark):
-    from strata.functions.labels import REGION_LABELS, SUBJECT_LABELS, label
-    df = spark.createDataFrame([("production",), ("other",), (None,)], "s string")
-    assert [r[0] for r in df.select(label(F.col("s"), SUBJECT_LABELS)).collect()] == [
-        "Produksi (Production)", "other", None]
-    r = spark.createDataFrame([("East",), ("Island Sector",)], "r string")
-    assert [x[0] for x in r.select(label(F.col("r"), REGION_LABELS)).collect()] == ["East / Timur", "Island Sector"]
+    from strata.functions.labels import label
+    df = spark.createDataFrame([("a",), ("other",), (None,)], "s string")
+    assert [r[0] for r in df.select(label(F.col("s"), {"a": "First", "b": "Second"})).collect()] == ["First", "other", None]
 
 
 def test_name_and_column_forms_agree(spark):

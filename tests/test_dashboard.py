@@ -94,9 +94,3 @@ def test_financial_condition_and_overview(spark):
         r = insights.financial_condition(totals(spark, 0, 0, b, a, v)).first()
         assert (r["status"], r["position"]) == want
     assert insights.overview_finance_status(totals(spark, 0, 0, 0, 5, 5)).first()["status"] == "warning"
-
-
-def test_subject_counts_carry_display_labels(spark):
-    c = cube(spark, [prod(2024, 1, "East", 5), prod(2024, 2, "East", 1)])
-    row = kpi.subject_row_count_labelled(c).first()
-    assert (row["subject_area"], row["total_rows"], row["subject_label"]) == ("production", 2, "Produksi (Production)")
