@@ -519,7 +519,7 @@ def site_monthly_share(spark, tables_dir):
 
 
 def approx_distinct_units(spark, tables_dir):
-    """Estimated distinct active units and employees per region and month."""
+    """Distinct active units and employees per region and month."""
     return analytics.approx_distinct_units(_warehouse(spark, tables_dir))
 
 
@@ -535,8 +535,9 @@ def site_identity_resolution(spark, tables_dir):
 
 
 def downtime_forecast(spark, tables_dir):
-    """Next month's downtime hours per region and equipment type."""
-    return analytics.downtime_forecast(marts.mart_equipment(_warehouse(spark, tables_dir)))
+    """Downtime hours per region and equipment type in the month after the last delivery."""
+    last = read_table(spark, tables_dir, "equipment_usage_log").agg({"batch_id": "max"}).first()[0]
+    return analytics.downtime_forecast(marts.mart_equipment(_warehouse(spark, tables_dir)), last)
 
 
 def equipment_failure_risk(spark, tables_dir):

@@ -224,20 +224,9 @@ def site_monthly_share(w: dict[str, DataFrame]) -> DataFrame:
 
 # Approximate sizing -----------------------------------------------------------------------
 
-def _hybrid_distinct(rows: DataFrame, group: Sequence[str], item: str, name: str, exact_below: int = 200,
-                     rsd: float = 0.02) -> DataFrame:
-    """Distinct items per group: a HyperLogLog estimate, made exact for small groups.
-
-    Groups whose estimate is under ``exact_below`` are recounted exactly over their own
-    rows, which are few by construction; large groups keep the estimate.
-    """
-    est = rows.groupBy(*group).agg(F.approx_count_distinct(item, rsd).alias("_est"))
-    small = est.filter(F.col("_est") < exact_below).select(*group).toDF(*[f"s_{g}" for g in group])
-    exact = (rows.join(small, [rows[g].eqNullSafe(small[f"s_{g}"]) for g in group], "left_semi")
-             .groupBy(*group).agg(F.count_distinct(item).alias("_exact"))
-             .toDF(*[f"x_{g}" for g in group], "_exact"))
-    joined = est.join(exact, [est[g].eqNullSafe(exact[f"x_{g}"]) for g in group], "left")
-    return joined.select(*group, F.coalesce(F.col("_exact"), F.col("_est")).cast("bigint").alias(name))
+def _distinct_per_group(rows: DataFrame, group: Sequence[str], item: str, name: str) -> DataFrame:
+    """Distinct items per group, counted exactly from the distinct (group, item) rows."""
+    return rows.select(*group, item).distinct().groupBy(*group).agg(F.count(item).cast("bigint").alias(name))
 
 
 def approx_distinct_units(w: dict[str, DataFrame]) -> DataFrame:
@@ -250,8 +239,8 @@ def approx_distinct_units(w: dict[str, DataFrame]) -> DataFrame:
     people = (w["fact_production"].join(date, "date_key", "left").join(site, "site_sk", "left")
               .join(emp, "employee_sk", "left").select("region", "year", "month", "employee_id"))
     keys = ["region", "year", "month"]
-    u = _hybrid_distinct(units, keys, "equipment_nk", "active_units").toDF(*[f"u_{g}" for g in keys], "active_units")
-    p = _hybrid_distinct(people, keys, "employee_id", "active_employees").toDF(
+    u = _distinct_per_group(units, keys, "equipment_nk", "active_units").toDF(*[f"u_{g}" for g in keys], "active_units")
+    p = _distinct_per_group(people, keys, "employee_id", "active_employees").toDF(
         *[f"p_{g}" for g in keys], "active_employees")
     joined = u.join(p, [u[f"u_{g}"].eqNullSafe(p[f"p_{g}"]) for g in keys], "full")
     return joined.select(*[F.coalesce(F.col(f"u_{g}"), F.col(f"p_{g}")).alias(g) for g in keys],
@@ -283,35 +272,26 @@ def site_links(staged: dict[str, DataFrame]) -> tuple[DataFrame, DataFrame]:
     return links.distinct(), nodes
 
 
-def site_identity_resolution(staged: dict[str, DataFrame], max_rounds: int = 100,
-                             checkpoint_every: int = 4) -> DataFrame:
+def site_identity_resolution(staged: dict[str, DataFrame]) -> DataFrame:
     """Connected components of site keys linked by shared name or coordinate keys.
 
     Each round gives every link key the smallest label among its sites, then every site
-    the smallest label among its keys, until no label changes. Labels start as the site
-    keys themselves, so a cluster ends labelled by its smallest key.
+    the smallest label among its keys, and lets the site follow that label to the label's
+    own one, which halves long chains. Rounds go on until no label changes. Labels start
+    as the site keys themselves, so a cluster ends labelled by its smallest key.
     """
     links, nodes = site_links(staged)
-    links = links.persist()
-    labels = nodes.select("site_nk", F.col("site_nk").alias("label"))
-    previous = None
-    for i in range(max_rounds):
+    links = links.checkpoint()
+    labels = nodes.select("site_nk", F.col("site_nk").alias("label")).checkpoint()
+    moved = True
+    while moved:
         key_label = links.join(labels, "site_nk").groupBy("link").agg(F.min("label").alias("kl"))
         site_best = links.join(key_label, "link").groupBy("site_nk").agg(F.min("kl").alias("best"))
-        updated = labels.join(site_best, "site_nk", "left").select(
-            "site_nk", F.least(F.col("label"), F.coalesce(F.col("best"), F.col("label"))).alias("label"),
-            (F.col("best") < F.col("label")).alias("_moved"))
-        if (i + 1) % checkpoint_every == 0:
-            updated = updated.checkpoint()
-        else:
-            updated = updated.persist()
-        moved = updated.filter(F.col("_moved")).limit(1).count()
-        if previous is not None:
-            previous.unpersist()
-        previous = updated
+        follow = labels.select(F.col("site_nk").alias("best"), F.col("label").alias("next"))
+        updated = labels.join(site_best, "site_nk", "left").join(follow, "best", "left").select(
+            "site_nk", F.least("label", "best", "next").alias("label"), F.col("label").alias("_was")).checkpoint()
+        moved = updated.filter("label <> _was").limit(1).count() > 0
         labels = updated.select("site_nk", "label")
-        if moved == 0:
-            break
     size = Window.partitionBy("label")
     return labels.select("site_nk", F.col("label").alias("cluster_id"),
                          F.count(F.lit(1)).over(size).cast("bigint").alias("cluster_size"))
@@ -324,27 +304,28 @@ def monthly_downtime(mart_equipment: DataFrame) -> DataFrame:
         F.coalesce(F.sum("downtime_hours"), F.lit(0)).cast("double").alias("downtime_hours"))
 
 
-def downtime_forecast(mart_equipment: DataFrame, lookback: int = 6) -> DataFrame:
-    """Next month's downtime per region and type: recent mean plus a least-squares trend.
+def downtime_forecast(mart_equipment: DataFrame, last_delivery: int) -> DataFrame:
+    """Downtime per region and type in the month after the last delivery: mean level plus trend.
 
-    Over the last ``lookback`` months of each series, the forecast is the mean level
-    extrapolated one month ahead along the fitted slope, floored at zero.
+    Delivery 1 closes January 2024. A series runs from its first month to the month of the
+    last delivery; months without rows count as zero, and stray rows of later, unfinished
+    months are left out. The forecast extends the least-squares line over the whole series
+    by one month, floored at zero.
     """
-    m = monthly_downtime(mart_equipment).withColumn("t", F.col("year") * 12 + F.col("month") - 1)
-    series = Window.partitionBy("region", "equipment_type")
-    recent = m.withColumn("_last_t", F.max("t").over(series)).filter(F.col("t") > F.col("_last_t") - lookback)
-    agg = recent.groupBy("region", "equipment_type").agg(
-        F.max("t").alias("last_t"), F.count(F.lit(1)).cast("int").alias("history_months"),
-        F.avg("downtime_hours").alias("mean_hours"), F.avg("t").alias("mean_t"),
-        F.covar_pop("t", "downtime_hours").alias("cov"), F.var_pop("t").alias("var_t"),
-        F.max_by("downtime_hours", "t").alias("last_value"))
-    slope = F.when(F.col("var_t") > 0, F.col("cov") / F.col("var_t")).otherwise(F.lit(0.0))
-    nxt = F.col("last_t") + 1
-    forecast = F.greatest(F.lit(0.0), F.col("mean_hours") + slope * (nxt - F.col("mean_t")))
-    return agg.select("region", "equipment_type",
-                      (nxt / 12).cast("int").alias("forecast_year"), (nxt % 12 + 1).cast("int").alias("forecast_month"),
-                      "history_months", "last_value", F.col("mean_hours").alias("recent_mean"),
-                      slope.alias("trend_per_month"), forecast.alias("forecast_downtime_hours"))
+    last = 2024 * 12 + last_delivery - 1
+    m = monthly_downtime(mart_equipment).withColumn("t", F.col("year") * 12 + F.col("month") - 1).filter(F.col("t") <= last)
+    agg = m.groupBy("region", "equipment_type").agg(
+        (F.lit(last + 1) - F.min("t")).cast("int").alias("n"), F.sum("downtime_hours").alias("total"),
+        F.sum(F.col("downtime_hours") * (F.col("t") - last)).alias("moment"),
+        F.coalesce(F.sum(F.when(F.col("t") == last, F.col("downtime_hours"))), F.lit(0.0)).alias("last_value"))
+    # With months numbered -(n-1) ... 0, their mean and variance follow from n alone.
+    mean, mean_t = F.col("total") / F.col("n"), -(F.col("n") - 1) / 2
+    slope = F.when(F.col("n") > 1, (F.col("moment") / F.col("n") - mean_t * mean) / (
+        (F.greatest("n", F.lit(2)) * F.greatest("n", F.lit(2)) - 1) / 12)).otherwise(F.lit(0.0))
+    return agg.select("region", "equipment_type", F.lit((last + 1) // 12).alias("forecast_year"),
+                      F.lit((last + 1) % 12 + 1).alias("forecast_month"), F.col("n").alias("history_months"),
+                      "last_value", mean.alias("mean_downtime_hours"), slope.alias("trend_per_month"),
+                      F.greatest(F.lit(0.0), mean + slope * (1 - mean_t)).alias("forecast_downtime_hours"))
 
 
 def equipment_failure_risk(w: dict[str, DataFrame], heavy_ratio: float = 0.30) -> DataFrame:

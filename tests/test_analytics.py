@@ -97,11 +97,10 @@ def test_small_quantiles_are_exact_nearest_rank(spark):
     assert got["A"]["n"] == 7 and got[None]["n"] == 1
 
 
-def test_hybrid_distinct_is_exact_for_small_groups(spark):
-    rows = [("g1", i % 37) for i in range(500)] + [("g2", i) for i in range(3)] + [(None, 1), (None, 1)]
-    df = spark.createDataFrame(rows, "g string, item int")
-    got = {r["g"]: r["n"] for r in analytics._hybrid_distinct(df, ["g"], "item", "n").collect()}
-    assert got == {"g1": 37, "g2": 3, None: 1}
+def test_distinct_items_are_counted_exactly(spark):
+    df = spark.range(3000).selectExpr("if(id < 2990, 'large', NULL) AS g", "if(id % 10 = 0, NULL, id % 700) AS item")
+    got = {r["g"]: r["n"] for r in analytics._distinct_per_group(df, ["g"], "item", "n").collect()}
+    assert got == {"large": 630, None: 9}
 
 
 def test_site_clusters_match_union_find(spark):
@@ -145,16 +144,15 @@ def test_downtime_forecast_matches_least_squares(spark):
     rows = [("R", "Dozer", y, m, Decimal(str(v))) for y, m, v in months]
     mart = spark.createDataFrame(rows, "region string, equipment_type string, year int, month int, "
                                        "downtime_hours decimal(18,6)")
-    got = analytics.downtime_forecast(mart, lookback=6).first()
-    t = np.array([y * 12 + m - 1 for y, m, _ in months], dtype=float)
-    v = np.array([x for _, _, x in months])
-    keep = t > t.max() - 6
-    slope, intercept = np.polyfit(t[keep], v[keep], 1)
-    nxt = t.max() + 1
-    assert (got["forecast_year"], got["forecast_month"]) == (2024, 9)
-    assert got["history_months"] == int(keep.sum())
+    late = spark.createDataFrame([("R", "Dozer", 2024, 9, Decimal("99"))], mart.schema)  # a stray row of an open month
+    got = analytics.downtime_forecast(mart.union(late), last_delivery=8).first()
+    v = np.zeros(8)
+    for _, m, hours in months:
+        v[m - 1] = hours
+    slope, intercept = np.polyfit(np.arange(8), v, 1)
+    assert (got["forecast_year"], got["forecast_month"], got["history_months"], got["last_value"]) == (2024, 9, 8, 11.0)
     assert math.isclose(got["trend_per_month"], slope, rel_tol=1e-9)
-    assert math.isclose(got["forecast_downtime_hours"], max(0.0, slope * nxt + intercept), rel_tol=1e-9)
+    assert math.isclose(got["forecast_downtime_hours"], max(0.0, slope * 8 + intercept), rel_tol=1e-9)
 
 
 def test_failure_risk_is_smoothed_share_of_heavy_months(spark):
