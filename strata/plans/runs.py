@@ -62,10 +62,10 @@ def deliveries(extracts: dict[str, DataFrame]) -> list[int]:
 def replay(store: WarehouseStore, extracts: dict[str, DataFrame], stop_after: int | None = None) -> Manifest:
     """Load every delivery not yet committed, in order; ``stop_after`` ends early (for restarts)."""
     manifest = seed(store, extracts.get("equipment_versions"))
-    done = manifest.batch_id or 0
+    done = store.committed_batches()
     loaded = 0
     for b in deliveries(extracts):
-        if b <= done:
+        if b in done:
             continue
         if stop_after is not None and loaded >= stop_after:
             break
@@ -78,7 +78,7 @@ def replay(store: WarehouseStore, extracts: dict[str, DataFrame], stop_after: in
 
 def replay_counts(store: WarehouseStore) -> DataFrame:
     """Per committed delivery: fact counts and current equipment versions after its run."""
-    h = store.history().filter(F.col("batch_id") >= 1)
+    h = store.history().filter(F.col("batch_id") >= 1).groupBy("batch_id").agg(F.min_by("record", "seq").alias("record"))
 
     def count(name: str):
         return F.coalesce(F.get_json_object("record", f"$.counts.{name}").cast("bigint"), F.lit(0)).alias(

@@ -69,6 +69,12 @@ class WarehouseStore:
         return m.select(F.get_json_object("record", "$.seq").cast("bigint").alias("seq"),
                         F.get_json_object("record", "$.batch_id").cast("int").alias("batch_id"), "record")
 
+    def committed_batches(self) -> set[int]:
+        """The delivery numbers committed so far (a short list)."""
+        if self.manifests() is None:
+            return set()
+        return {r["batch_id"] for r in self.history().select("batch_id").distinct().collect()} - {None, 0}
+
     def read(self, manifest: Manifest | None) -> dict[str, DataFrame]:
         if manifest is None:
             return {}
@@ -127,6 +133,8 @@ class WarehouseStore:
                 if path not in self._written:
                     self._write(run.new_facts[name], path)
                 tables[name] = tables[name] + [path]
+        if batch_id is None and previous is not None:
+            batch_id = previous.batch_id  # a full load does not undo the record of the deliveries
         manifest = Manifest(seq, run_id, batch_id, tables, staging, dict(run.high_water))
         # Only what this run wrote can raise a high-water mark or a fact count, so the
         # bookkeeping reads the rebuilt dimensions and the new fact parts, never the

@@ -88,3 +88,44 @@ def test_stopped_replay_resumes_to_the_same_state(spark, replay):
         assert sorted(map(tuple, final_a[table].select(*cols).collect()), key=str) == \
             sorted(map(tuple, final_b[table].select(*cols).collect()), key=str), table
         assert final_a[table].select(ids).distinct().count() == final_a[table].count()
+
+
+def test_bound_versions_do_not_depend_on_partitions(spark, data_root):
+    ex = read_extracts(spark, f"{data_root}/sf0.01")
+    staged = stage_all({"equipment_usage_log": ex["equipment_usage_log"]})[0]["equipment"].persist()
+    found = [sorted(map(tuple, deliveries.equipment_asof_binding(staged, ex["equipment_versions"], n).collect()), key=str)
+             for n in (1, 8)]
+    assert found[0] == found[1]
+    # Every loaded fact points to the version that is current after its delivery.
+    _, current = deliveries.replayed_history(staged, ex["equipment_versions"], 10 ** 13, 8)
+    units = staged.select("batch_id").distinct().crossJoin(current.select("equipment_nk").distinct()).count()
+    spans = current.join(staged.select("batch_id").distinct(), (F.col("batch_id") >= F.col("since"))
+                         & (F.col("until").isNull() | (F.col("batch_id") < F.col("until"))))
+    assert spans.groupBy("equipment_nk", "batch_id").count().filter("count > 1").count() == 0
+    assert 0 < spans.count() <= units
+
+
+def test_kpi_table_is_completed_after_a_stop_between_load_and_kpi(spark, replay):
+    from strata.streaming import deliveries as stream
+    _, _, store, _ = replay  # its runs are committed, but no KPI table was written
+    assert sorted(map(tuple, stream.latest_kpi(store).collect()), key=str) == \
+        sorted(map(tuple, kpi.kpi_monthly(store.read(store.latest())).collect()), key=str)
+
+
+def test_streamed_kpi_equals_the_full_cube_after_each_delivery(spark, replay):
+    from strata.streaming import deliveries as stream
+    ex, _, _, _ = replay
+    landing = scratch_path(spark, "kpi-landing")
+    tables = ("production_log", "equipment_usage_log", "cost_ledger")
+    for t in tables:
+        ex[t].filter(F.col("batch_id") <= 2).write.partitionBy("batch_id").parquet(f"{landing}/{t}")
+    store = WarehouseStore(spark, scratch_path(spark, "kpi-store"))
+    runs.seed(store, ex["equipment_versions"])
+    load = stream.load_notice_batch(spark, store, landing, tables, keep_kpi=True)
+    for b in (2, 1, 2):  # also announced out of order and twice
+        load(spark.createDataFrame([(b,)], "batch_id int"), b)
+    assert store.committed_batches() == {1, 2} and store.latest().seq == 2
+
+    def rounded(df):  # averages may differ in the last digit
+        return sorted(tuple(round(v, 6) if isinstance(v, float) else v for v in r) for r in df.fillna("", ["region"]).collect())
+    assert str(rounded(stream.latest_kpi(store))) == str(rounded(kpi.kpi_monthly(store.read(store.latest()))))
