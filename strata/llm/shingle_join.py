@@ -9,8 +9,8 @@ bounds the difference of a candidate pair from below and discards most wrong one
 is left is verified on the whole sets.
 
 Sets that are equal are joined first and count as one. Within an equal cell, members are
-first compared with two of them only, then, where components still differ, with two others;
-only members that even then lie in different components are compared with each other. A group of
+first compared with two of them only; after the links so found are contracted, only
+members that still lie in different components are compared with each other. A group of
 thousands of copies so costs a few comparisons per copy.
 """
 
@@ -166,16 +166,10 @@ def similar_documents(docs: DataFrame) -> DataFrame:
 
     bits = sketches.select("node", "s.band", F.struct("s.band", "s.size", "s.bits").alias("s"))
     cells = sketches.select("node", F.explode("s.cells").alias("cell"))
-    members = store(cells.join(_hubs(cells, 0), "cell"))
+    members = store(cells.join(_hubs(cells), "cell"))
     links = store(_verified(_with_hubs(members, bits), docs, speakers))
     found = store(components(links))
 
-    # Members that missed both hubs of their cells meet others, which change from cell to cell.
-    split = _split(members, found)
-    again = split.drop("n", "low", "high").join(_hubs(split, 7), "cell")
-    links = store(links.union(_verified(_with_hubs(again, bits, found), docs, speakers)))
-    found = store(components(links))
-
     more = store(_verified(_apart(_split(members, found), bits), docs, speakers))
     if more.limit(1).count():
         found = store(components(links.union(more)))
@@ -187,29 +181,15 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     return linked.union(described.where("n_shingles = 0").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id")))
 
 
-def _hubs(cells: DataFrame, turns: int) -> DataFrame:
-    """Size and two members of every cell that has several: the first and last in order of their codes.
-
-    ``turns`` (bits) lets the order differ between cells.
-    """
-    turn = F.expr(f"shiftleft(shiftright(cell, 5) & {turns}L, 60)")
-    turned = F.col("node").bitwiseXOR(turn)
-    return cells.groupBy("cell").agg(F.count("*").alias("n"), F.min(turned).alias("low"), F.max(turned).alias("high")).where(
-        "n > 1").withColumns({c: F.col(c).bitwiseXOR(turn) for c in ("low", "high")})
-
-
-def _placed(rows: DataFrame, found: DataFrame, node: str, component: str) -> DataFrame:
-    """Add the component found so far; a node without links is its own."""
-    found = found.select(F.col("node").alias(node), F.col("component").alias(component))
-    return rows.join(found, node, "left").withColumn(component, F.coalesce(component, node))
+def _hubs(cells: DataFrame) -> DataFrame:
+    """Size and two members, the first and last in order of their codes, of every cell that has several."""
+    return cells.groupBy("cell").agg(F.count("*").alias("n"), F.min("node").alias("low"), F.max("node").alias("high")).where("n > 1")
 
 
-def _with_hubs(members: DataFrame, bits: DataFrame, found: DataFrame | None = None) -> DataFrame:
-    """Candidate pairs of the members with the hubs of their cells, unless one component holds both."""
+def _with_hubs(members: DataFrame, bits: DataFrame) -> DataFrame:
+    """Candidate pairs of the members with the two hubs of their cells."""
     stars = members.select(F.expr(_BAND_OF_CELL).alias("band"), "node", F.explode(F.array("low", "high")).alias("hub")).where(
         "node <> hub").distinct()
-    if found is not None:
-        stars = _placed(_placed(stars, found, "node", "x"), found, "hub", "y").where("x <> y").drop("x", "y")
     return (stars.join(bits.withColumnRenamed("s", "sa"), ["node", "band"])
             .join(bits.select(F.col("node").alias("hub"), "band", F.col("s").alias("sb")), ["hub", "band"])
             .where(_may_be_similar("sa", "sb"))
@@ -218,7 +198,7 @@ def _with_hubs(members: DataFrame, bits: DataFrame, found: DataFrame | None = No
 
 def _split(members: DataFrame, found: DataFrame) -> DataFrame:
     """The members of cells that several components share, with their component."""
-    placed = _placed(members, found, "node", "component")
+    placed = members.join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
     split = placed.groupBy("cell").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y")
     return store(placed.join(split.select("cell"), "cell", "left_semi"))
 
