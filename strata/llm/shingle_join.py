@@ -159,10 +159,10 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     docs = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
     described = store(docs.mapInArrow(_describe, _SCHEMA))
     # Equal sets are one node, for which its first document speaks.
-    nodes = store(described.where("n_shingles > 0").groupBy("node").agg(F.min("doc_id").alias("first_doc")))
+    nodes = store(described.where("n_shingles > 0").groupBy("node").agg(
+        F.min("doc_id").alias("first_doc"), F.min_by("sketches", "doc_id").alias("sketches")))
     speakers = nodes.select(F.col("first_doc").alias("doc_id"), "node")
-    sketches = store(described.join(speakers, ["doc_id", "node"], "left_semi").dropDuplicates(["node"])
-                     .select("node", F.explode("sketches").alias("s")))
+    sketches = nodes.select("node", F.explode("sketches").alias("s"))
 
     bits = sketches.select("node", "s.band", F.struct("s.band", "s.size", "s.bits").alias("s"))
     cells = sketches.select("node", F.explode("s.cells").alias("cell"))
@@ -172,9 +172,9 @@ def similar_documents(docs: DataFrame) -> DataFrame:
 
     more = store(_verified(_apart(_split(members, found), bits), docs, speakers))
     if more.limit(1).count():
-        found = store(components(links.union(more)))
+        found = store(components(found.select(F.col("node").alias("a"), F.col("component").alias("b")).union(more)))
 
-    grouped = (nodes.join(found, "node", "left").withColumn("component", F.coalesce("component", "node")))
+    grouped = (nodes.drop("sketches").join(found, "node", "left").withColumn("component", F.coalesce("component", "node")))
     smallest = grouped.groupBy("component").agg(F.min("first_doc").alias("component_id"))
     named = grouped.join(smallest, "component").select("node", "component_id")
     linked = described.where("n_shingles > 0").join(named, "node").select("doc_id", "n_shingles", "component_id")
