@@ -18,7 +18,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 from strata.llm.common import broadcast_if_small, mix, store, text_groups, word_hashes
 from strata.llm.components import components
@@ -29,6 +29,7 @@ CELLS = 48       # cells kept of a larger set
 BITS = 512       # parity bits of the second sketch
 CROWD = 64       # members from which a cell counts as crowded
 SHARED = 5       # cells that two similar larger sets share at least (all but some 1e-5 of pairs at the threshold)
+FRONT = 3        # cells of two sets that are compared before their whole lists are
 BAND = 31        # the last bits of a cell's code say which band it belongs to
 
 _STEP = np.random.default_rng(7).integers(0, 2**63, 8, np.uint64) | np.uint64(1)
@@ -127,14 +128,24 @@ def _may_be_similar(a: str, b: str) -> str:
 
     Similar sets differ in at most a seventh of their summed sizes. In the upper bands the
     bits cover a sample of the shingles, whose share of the difference gets six standard
-    deviations of room.
+    deviations of room. Two sets that both belong to the band above are left to that band.
     """
-    differ = " + ".join(f"bit_count({a}.bits[{i}] ^ {b}.bits[{i}])" for i in range(BITS // 64))
+    differ = " + ".join(f"bit_count({a}.b{i} ^ {b}.b{i})" for i in range(BITS // 64))
     most = f"(({a}.size + {b}.size) / 7.0 / shiftleft(1, greatest({a}.band - 3, 0)))"
-    return (f"4 * {a}.size >= 3 * {b}.size AND 4 * {b}.size >= 3 * {a}.size AND "
+    return (f"least({a}.size, {b}.size) < shiftleft({SMALL}, {a}.band) AND 4 * {a}.size >= 3 * {b}.size AND 4 * {b}.size >= 3 * {a}.size AND "
             f"({differ}) <= {most} + if({a}.band > 3, 6 * sqrt({most}) + 6, 0)")
 
 
+def _first_shared(cell: str, a: str, b: str) -> str:
+    """SQL: the cell is the smallest one in both sorted arrays.
+
+    The smallest cells of both (``front``) are compared first, which settles most pairs at little cost.
+    """
+    fronts = ", ".join(f"front_{b}.c{i}" for i in range(FRONT))
+    earlier = " OR ".join(f"front_{a}.c{i} < {cell} AND front_{a}.c{i} IN ({fronts})" for i in range(FRONT))
+    return f"NOT ({earlier}) AND {cell} = array_min(array_intersect(cells_{a}, cells_{b}))"
+
+
 def _verified(pairs: DataFrame, docs: DataFrame, speakers: DataFrame) -> DataFrame:
     """The pairs (a, b) whose whole shingle sets have a similarity of 0.75 or more."""
     pairs = store(pairs.distinct())
@@ -164,9 +175,10 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     speakers = nodes.select(F.col("first_doc").alias("doc_id"), "node")
     sketches = nodes.select("node", F.explode("sketches").alias("s"))
 
-    bits = sketches.select("node", "s.band", F.struct("s.band", "s.size", "s.bits").alias("s"))
-    cells = sketches.select("node", F.explode("s.cells").alias("cell"))
-    members = store(cells.join(_hubs(cells), "cell"))
+    bits = sketches.select("node", "s.band", F.struct(
+        "s.band", "s.size", *(F.expr(f"coalesce(get(s.bits, {i}), 0L)").alias(f"b{i}") for i in range(BITS // 64))).alias("s"))
+    cells = sketches.select("node", F.size("s.cells").alias("of"), F.explode("s.cells").alias("cell"))
+    members = store(_rarest(cells.join(_hubs(cells), "cell")))
     links = store(_verified(_with_hubs(members, bits), docs, speakers))
     found = store(components(links))
 
@@ -186,9 +198,21 @@ def _hubs(cells: DataFrame) -> DataFrame:
     return cells.groupBy("cell").agg(F.count("*").alias("n"), F.min("node").alias("low"), F.max("node").alias("high")).where("n > 1")
 
 
+def _rarest(members: DataFrame) -> DataFrame:
+    """The members without the cells in which no similar set needs to be met first.
+
+    Similar sets that share at least k cells share one that is not among the k - 1 most
+    common of either. Sets of the lowest band share three quarters of their cells. Larger
+    ones share ``SHARED`` at least, which is relied on in crowded cells only.
+    """
+    order = Window.partitionBy("node", "band").orderBy(F.desc("n"), F.desc("cell"))
+    ranked = members.withColumn("band", F.expr(_BAND_OF_CELL)).withColumn("common", F.row_number().over(order))
+    return ranked.where(F.expr(f"if(band = 0, 4 * common >= 3 * of, n <= {CROWD} OR common >= {SHARED})")).drop("of", "common")
+
+
 def _with_hubs(members: DataFrame, bits: DataFrame) -> DataFrame:
     """Candidate pairs of the members with the two hubs of their cells."""
-    stars = members.select(F.expr(_BAND_OF_CELL).alias("band"), "node", F.explode(F.array("low", "high")).alias("hub")).where(
+    stars = members.select("band", "node", F.explode(F.array("low", "high")).alias("hub")).where(
         "node <> hub").distinct()
     return (stars.join(bits.withColumnRenamed("s", "sa"), ["node", "band"])
             .join(bits.select(F.col("node").alias("hub"), "band", F.col("s").alias("sb")), ["hub", "band"])
@@ -197,29 +221,26 @@ def _with_hubs(members: DataFrame, bits: DataFrame) -> DataFrame:
 
 
 def _split(members: DataFrame, found: DataFrame) -> DataFrame:
-    """The members of cells that several components share, with their component."""
+    """The members of cells that several components share, with their component and the cell's most frequent one."""
     placed = members.join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    split = placed.groupBy("cell").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y")
-    return store(placed.join(split.select("cell"), "cell", "left_semi"))
+    counted = placed.groupBy("cell", "component").agg(F.count("*").alias("k"))
+    split = counted.groupBy("cell").agg(F.max_by("component", F.struct("k", "component")).alias("main"), F.count("*").alias("parts"))
+    return store(placed.join(split.where("parts > 1").select("cell", "main"), "cell"))
 
 
 def _apart(split: DataFrame, bits: DataFrame) -> DataFrame:
     """Candidate pairs that share a cell but lie in different components so far.
 
-    Two similar sets that share crowded cells only must share many of them, so a member
-    with few crowded cells is left out of those; its partners meet it in the other cells.
+    Members of a cell's most frequent component only meet those of the others. A pair that
+    shares several cells is made in the first of them only.
     """
-    split = split.withColumn("band", F.expr(_BAND_OF_CELL))
-    crowded = split.where(F.col("n") > CROWD).groupBy("node", "band").agg(F.count("*").alias("k"))
-    needed = F.when(F.col("band") == 0, 0.75 * F.col("s.size")).otherwise(F.lit(SHARED))
-    left = store(split.join(crowded, ["node", "band"], "left").join(bits, ["node", "band"]).where(
-        (F.col("n") <= CROWD) | (F.col("k") >= needed)).select("cell", "node", "component", "low", "high", "s"))
-    # A pair that shares several cells is made in the first of them only.
-    own = left.groupBy("node", "s.band").agg(F.collect_set("cell").alias("cells"))
-    left = left.withColumn("band", F.col("s.band")).join(own, ["node", "band"])
-    one = left.select("cell", *(F.col(c).alias(f"{c}_a") for c in ("node", "component", "s", "cells")), "low", "high")
-    two = left.select("cell", *(F.col(c).alias(f"{c}_b") for c in ("node", "component", "s", "cells")))
-    return one.join(two, "cell").where(
-        "node_a < node_b AND component_a <> component_b AND node_a <> low AND node_b <> high AND "
-        + _may_be_similar("s_a", "s_b") + " AND cell = array_min(array_intersect(cells_a, cells_b))").select(
-        F.col("node_a").alias("a"), F.col("node_b").alias("b"))
+    own = split.groupBy("node", "band").agg(F.sort_array(F.collect_set("cell")).alias("cells"))
+    last = 2**63 - 1
+    own = own.withColumn("front", F.struct(*(F.expr(f"coalesce(get(cells, {i}), {last}L)").alias(f"c{i}") for i in range(FRONT))))
+    sides = split.join(own, ["node", "band"]).join(bits, ["node", "band"])
+    one, two = (sides.select("cell", *(F.col(c).alias(f"{c}_{side}") for c in ("node", "component", "s", "front", "cells")), *more)
+                for side, more in (("a", ("low", "high", "main")), ("b", ())))
+    return one.where("component_a <> main AND node_a NOT IN (low, high)").join(two, "cell").where(
+        "component_a <> component_b AND (component_b = main OR node_a < node_b) AND node_b NOT IN (low, high) AND "
+        + _may_be_similar("s_a", "s_b") + " AND " + _first_shared("cell", "a", "b")).select(
+        F.least("node_a", "node_b").alias("a"), F.greatest("node_a", "node_b").alias("b"))
