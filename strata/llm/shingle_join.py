@@ -9,7 +9,7 @@ bounds the difference of a candidate pair from below and discards most wrong one
 is left is verified on the whole sets.
 
 Sets that are equal are joined first and count as one. Within an equal cell, members are
-first compared with two of them only; after the links so found are contracted, only
+first compared with one of them only; after the links so found are contracted, only
 members that still lie in different components are compared with each other. A group of
 thousands of copies so costs a few comparisons per copy.
 """
@@ -194,8 +194,14 @@ def similar_documents(docs: DataFrame) -> DataFrame:
 
 
 def _hubs(cells: DataFrame) -> DataFrame:
-    """Size and two members, the first and last in order of their codes, of every cell that has several."""
-    return cells.groupBy("cell").agg(F.count("*").alias("n"), F.min("node").alias("low"), F.max("node").alias("high")).where("n > 1")
+    """Size and one member, the hub, of every cell that has several.
+
+    The hub is the first member in an order that differs from cell to cell, so that a group
+    that shares many cells is compared with many of its members.
+    """
+    least = F.min(F.col("node").bitwiseXOR(F.col("cell"))).alias("least")
+    return cells.groupBy("cell").agg(F.count("*").alias("n"), least).where("n > 1").select(
+        "cell", "n", F.col("least").bitwiseXOR(F.col("cell")).alias("hub"))
 
 
 def _rarest(members: DataFrame) -> DataFrame:
@@ -211,9 +217,8 @@ def _rarest(members: DataFrame) -> DataFrame:
 
 
 def _with_hubs(members: DataFrame, bits: DataFrame) -> DataFrame:
-    """Candidate pairs of the members with the two hubs of their cells."""
-    stars = members.select("band", "node", F.explode(F.array("low", "high")).alias("hub")).where(
-        "node <> hub").distinct()
+    """Candidate pairs of the members with the hubs of their cells."""
+    stars = members.select("band", "node", "hub").where("node <> hub").distinct()
     return (stars.join(bits.withColumnRenamed("s", "sa"), ["node", "band"])
             .join(bits.select(F.col("node").alias("hub"), "band", F.col("s").alias("sb")), ["hub", "band"])
             .where(_may_be_similar("sa", "sb"))
@@ -239,8 +244,8 @@ def _apart(split: DataFrame, bits: DataFrame) -> DataFrame:
     own = own.withColumn("front", F.struct(*(F.expr(f"coalesce(get(cells, {i}), {last}L)").alias(f"c{i}") for i in range(FRONT))))
     sides = split.join(own, ["node", "band"]).join(bits, ["node", "band"])
     one, two = (sides.select("cell", *(F.col(c).alias(f"{c}_{side}") for c in ("node", "component", "s", "front", "cells")), *more)
-                for side, more in (("a", ("low", "high", "main")), ("b", ())))
-    return one.where("component_a <> main AND node_a NOT IN (low, high)").join(two, "cell").where(
-        "component_a <> component_b AND (component_b = main OR node_a < node_b) AND node_b NOT IN (low, high) AND "
+                for side, more in (("a", ("hub", "main")), ("b", ())))
+    return one.where("component_a <> main AND node_a <> hub").join(two, "cell").where(
+        "component_a <> component_b AND (component_b = main OR node_a < node_b) AND node_b <> hub AND "
         + _may_be_similar("s_a", "s_b") + " AND " + _first_shared("cell", "a", "b")).select(
         F.least("node_a", "node_b").alias("a"), F.greatest("node_a", "node_b").alias("b"))
