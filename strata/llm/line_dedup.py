@@ -35,7 +35,7 @@ def line_keys(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
 
     The key ignores white space at both ends and the case of A-Z.
     """
-    key = F.expr(r"""translate(btrim(line, ' \t\n\u000b\f\r'), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')""")
+    key = F.expr(r"""translate(btrim(line, ' \t\n\u000b\u000c\r'), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')""")
     return (_keyed(docs).select("id", "version", F.expr(f"posexplode({_LINES})").alias("at", "line")).select("id", "version", "at", key.alias("key"))
             .where(F.char_length("key") >= min_chars)
             .select("id", "version", "at", F.xxhash64("key").alias("k1"), F.xxhash64(F.lit(1), "key").alias("k2")))

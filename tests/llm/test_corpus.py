@@ -79,6 +79,14 @@ def test_common_lines_go(docs, rows, empty):
     assert line_dedup.drop_common_lines(empty).count() == 0
 
 
+def test_only_white_space_at_line_ends_is_ignored(spark):
+    edge, fed, near = f"f{'a' * 38}f", "b" * 40, "c" * 40
+    lines = [edge] * 5 + [fed, f"\f{fed}", f"{fed}\f", fed, fed] + [near, near, near, f"{near}f", f"f{near}"]
+    docs = spark.createDataFrame(list(enumerate(lines)), "doc_id bigint, text string")
+    got = {r["doc_id"]: r["text"] for r in line_dedup.drop_common_lines(docs).collect()}
+    assert got == {i: "" if i < 10 and i % 5 < 4 else line for i, line in enumerate(lines)}
+
+
 @pytest.mark.parametrize("crowd", [20_000, 1])
 def test_repeated_text_goes(docs, rows, empty, crowd, monkeypatch):
     monkeypatch.setattr(repeated_text, "CROWD", crowd)
