@@ -55,6 +55,9 @@ _DOT = r"(?:\s*[\[({<]\s*(?:dot|\.)\s*[\])}>]\s*|\s+dot\s+)"
 _ADDRESS = re.compile(rf"(?P<at>{_AT})[A-Za-z0-9-]+(?:(?:{_DOT}|\.)[A-Za-z0-9-]+)+"
                       rf"|(?P<word>\s+at\s+|@)[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*{_DOT}[A-Za-z0-9-]+(?:(?:{_DOT}|\.)[A-Za-z0-9-]+)*", re.I)
 _DOTS = re.compile(_DOT, re.I)
+_DOTTED_NAME = re.compile(rf"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++(?:{_DOT}[A-Za-z0-9._%+-]++)++", re.I)
+_HOST = re.compile(r"(@|\s+at\s+)[A-Za-z0-9-]+\.[A-Za-z0-9-]", re.I)
+_NUMBER_DOT = re.compile(rf"(?<=[0-9)])(?:{_DOT})(?=[0-9(])", re.I)
 _HINT = re.compile(r"[\[({<]\s*(?:at|@|dot|\.)\s*[\])}>]|\sdot\s", re.I)
 
 Span = tuple[str, int, int]
@@ -139,11 +142,27 @@ def _spelled_addresses(text: str) -> list[tuple[int, int, str]]:
     return edits
 
 
+def _spelled_names(text: str) -> list[tuple[int, int, str]]:
+    """Dots in what stands before the at sign of an address whose other part is plain by now."""
+    edits = []
+    for name in _DOTTED_NAME.finditer(text):
+        if host := _HOST.match(text, name.end()):
+            edits += [(*d.span(), ".") for d in _DOTS.finditer(text, *name.span())] + [(*host.span(1), "@")]
+    return edits
+
+
+def _number_dots(text: str) -> list[tuple[int, int, str]]:
+    return [(*d.span(), ".") for d in _NUMBER_DOT.finditer(text)]
+
+
 def disguised_spans(text: str) -> list[Span]:
     """Identifiers that only show once the disguises are rewritten, as spans of the source."""
     rewritten, changed = Rewritten(text), False
-    for edits in (lambda t: [(*m.span(), _FOLD[m[0]]) for m in _FOLDABLE.finditer(t)],
-                  lambda t: _spelled_addresses(t) if _HINT.search(t) else [], _spelled_digits):
+    if found := [(*m.span(), _FOLD[m[0]]) for m in _FOLDABLE.finditer(text)]:
+        rewritten.replace(found)
+        changed = True
+    hinted = (_spelled_addresses, _spelled_names, _number_dots) if _HINT.search(rewritten.text) else ()
+    for edits in (*hinted, _spelled_digits):
         if found := edits(rewritten.text):
             rewritten.replace(found)
             changed = True
@@ -152,15 +171,27 @@ def disguised_spans(text: str) -> list[Span]:
     return [(kind, rewritten.starts[a], rewritten.ends[b - 1]) for kind, a, b in plain_spans(rewritten.text)]
 
 
+def _goes_on(text: str, part: Span, whole: Span) -> bool:
+    """Whether ``whole`` is ``part``, continued beyond disguised dots at one or both ends."""
+    (_, a, b), (_, start, end) = part, whole
+    return ((start == a or any(d.end() == a for d in _DOTS.finditer(text, start, a)))
+            and (end == b or end > b and _DOTS.match(text, b) is not None))
+
+
 def find_spans(text: str) -> tuple[list[Span], list[Span]]:
-    """Plain spans, and all spans with the disguised ones that overlap no plain span of their kind."""
+    """Plain spans, and all spans: the plain ones with the disguised ones that overlap none of their kind.
+
+    Where disguised dots continue a plain span, the whole stands in its place.
+    """
     order = lambda s: (s[1], KINDS.index(s[0]), s[2])
     plain = sorted(plain_spans(text), key=order)
-    extra = []
-    for kind, start, end in disguised_spans(text):
-        if not any(k == kind and a < end and start < b for k, a, b in plain):
-            extra.append((kind, start, end))
-    return plain, sorted(plain + extra, key=order)
+    extra, parts = [], set()
+    for span in disguised_spans(text):
+        met = [p for p in plain if p[0] == span[0] and p[1] < span[2] and span[1] < p[2]]
+        if all(_goes_on(text, p, span) for p in met):
+            extra.append(span)
+            parts.update(met)
+    return plain, sorted([p for p in plain if p not in parts] + extra, key=order)
 
 
 def _written(spans: list[Span]) -> str:
@@ -171,8 +202,9 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     """Counts per kind, a hash of the plain spans and all spans (kind:start:end) of every row.
 
     Positions are code points, ends exclusive. ``n_*`` count the plain spans; ``spans`` also
-    holds the disguised ones. A missing text counts as
-    empty; repeated rows are searched each; an empty table gives no rows.
+    holds the disguised ones, and a plain one that disguised dots continue in its whole
+    length. A missing text counts as empty; repeated rows are searched each; an empty table
+    gives no rows.
     """
     def search(batches):
         for batch in batches:

@@ -195,6 +195,18 @@ def test_personal_data_plain_and_disguised():
     assert find("look at example.com, two or three of four") == [] == find("")
 
 
+@pytest.mark.parametrize("kind, hidden", [
+    # Addresses and numbers are made up for the test.
+    ("ip", "192[.]168[.]0[.]1"), ("ip", "192 dot 168 dot 0 dot 1"), ("ip", "192.168 (dot) 0.1"),
+    ("phone", "+1 [dot] 212 [dot] 555 [dot] 0100"),
+    ("email", "ann [dot] lee [at] mail [dot] example"), ("email", "ann dot b dot lee at mail dot example"),
+    ("email", "ann [dot] lee@mail.example"), ("email", "ann[.]lee at mail.example"), ("email", "lee@mail.example [dot] org"),
+])
+def test_disguised_dots(kind, hidden):
+    text = f"so: {hidden}, 3 dot 5"
+    assert [(k, text[a:b]) for k, a, b in personal_data.find_spans(text)[1]] == [(kind, hidden)]
+
+
 def test_url_rules(spark):
     urls = ["http://A.net/x", "https://www.example.net/en/1?q#f", "http://example.net", "http://b.org/fr/9", "http://borg/fr/",
             None, "", "no url", "http://x.example.com/de/", "ftp://", "http://net"]
