@@ -183,6 +183,21 @@ def test_benchmark_text_is_found_despite_replaced_words(spark, empty):
     assert decontamination.benchmark_overlaps(docs, items.limit(0)).count() == 0
 
 
+def test_short_and_edited_benchmark_items_are_found(spark):
+    rng = random.Random(9)
+    items, texts, want = {}, [], set()
+    for n in (1, 4, 9, 10, 12, 14, 16, 18):
+        items[n] = words = [f"w{n}x{i}" for i in range(n)]
+        edits = [()] + [(i,) for i in range(n) if n >= 10] + [(1, n - 2), (n // 3, n // 2)] * (n >= 16)
+        for edit in edits:
+            want.add((len(texts), n))
+            texts.append(f"{prose(rng, 9)} {' '.join('changed' if i in edit else w for i, w in enumerate(words))} {prose(rng, 9)}")
+    texts += [" ".join(items[9][:8]), " ".join(items[18][:12])]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    benchmark = spark.createDataFrame([(n, " ".join(w)) for n, w in items.items()], "item_id bigint, text string")
+    assert {(r["doc_id"], r["item_id"]) for r in decontamination.benchmark_overlaps(docs, benchmark).collect()} == want
+
+
 def test_personal_data_plain_and_disguised():
     # Addresses and numbers are made up for the test.
     find = lambda text: [(k, text[a:b]) for k, a, b in personal_data.find_spans(text)[1]]
