@@ -13,6 +13,17 @@ from strata.llm import decontamination, line_dedup, shingle_join, source_mixing,
 from strata.llm.common import store
 
 
+def _by_row(docs: DataFrame) -> DataFrame:
+    """The documents with a doc_id that also tells rows apart that share one or have none."""
+    return docs.withColumn("doc_id", F.xxhash64("doc_id", "text"))
+
+
+def _without_rows(docs: DataFrame, rows: DataFrame) -> DataFrame:
+    """The documents whose doc_id after ``_by_row`` is not among ``rows``."""
+    gone = rows.select(F.col("doc_id").alias("_gone_id")).distinct()
+    return docs.join(gone, F.xxhash64("doc_id", "text") == F.col("_gone_id"), "left_anti")
+
+
 def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """The documents whose doc_id is not among ``ids``, with their own columns only."""
     gone = ids.select(F.col("doc_id").alias("_gone_id")).distinct()
@@ -25,8 +36,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     Documents with a missing or empty text are kept.
     """
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
-    scores = toxicity.score_toxicity(docs, toxicity.train(docs, labels))
-    return _without(docs, store(scores.where("predicted = 1").select("doc_id")))
+    scores = toxicity.score_toxicity(_by_row(docs), toxicity.train(docs, labels))
+    return _without_rows(docs, store(scores.where("predicted = 1").select("doc_id")))
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -47,9 +58,9 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold passages of the benchmark."""
+    """Drop documents that hold passages of the benchmark, or a short item word for word."""
     benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
-    return _without(docs, store(decontamination.benchmark_overlaps(docs, benchmark).select("doc_id")))
+    return _without_rows(docs, store(decontamination.benchmark_overlaps(_by_row(docs), benchmark).select("doc_id")))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
