@@ -1,8 +1,8 @@
 """Ready-to-run corpus jobs: each takes a session and a folder of Parquet tables.
 
 The folder holds ``documents`` (doc_id, text, lang, source), ``labels`` (doc_id, toxic),
-``benchmark`` (item_id, text) and ``pages`` (page_id, url) as ``<name>.parquet``. Every job
-covers its whole table and returns one row per document, page or finding.
+``benchmark`` (item_id, text), ``pages`` (page_id, url) and ``conversations`` (conv_id, turn,
+role, text) as ``<name>.parquet``. Every job covers its whole table and returns one row per document, page or finding.
 """
 
 from __future__ import annotations
@@ -11,8 +11,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from strata.llm import (decontamination, host_quality, line_dedup, personal_data, repeated_text, shingle_join, source_mixing,
-                        token_counts, toxicity, url_rules)
+from strata.llm import (chat_format, decontamination, host_quality, line_dedup, personal_data, ranked_search, repeated_text,
+                        shingle_join, source_mixing, token_counts, tokenizer_alignment, toxicity, url_rules)
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -72,3 +72,21 @@ def judge_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
 def remove_repeated_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How much of every document repeats 200 bytes of any text, and a hash of what stays."""
     return repeated_text.remove_repeats(_table(spark, tables_dir, "documents")).drop("kept")
+
+
+def search_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that fit each benchmark item best."""
+    return ranked_search.ranked_search(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
+
+
+def align_tokenizers(spark: SparkSession, tables_dir: str, tokenizers: str | None = None) -> DataFrame:
+    """How the tokens of a byte-level and a sentencepiece tokenizer line up in every document."""
+    folder = tokenizers or os.environ["TOKENIZER_DIR"]
+    return tokenizer_alignment.token_alignment(_table(spark, tables_dir, "documents"), os.path.join(folder, "byte_bpe_50k.json"),
+                                               os.path.join(folder, "piece_bpe_32k.model"))
+
+
+def format_chats(conversations: DataFrame) -> DataFrame:
+    """Every conversation of a table with one row per turn, as a training text, read back for its digest."""
+    gathered = chat_format.gather_turns(conversations, "conv_id", "turn", "role", "text")
+    return chat_format.chat_digest(chat_format.format_turns(chat_format.read_turns(gathered)), "conv_id")

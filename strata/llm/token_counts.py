@@ -29,6 +29,48 @@ def _byte_of_letter() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(rest)}
 
 
+@cache
+def library(path: str, plain: bool = False):
+    """The tokenizers library's own encoder; ``plain`` reads special strings inside texts as ordinary text."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    from tokenizers import Tokenizer
+    slow = Tokenizer.from_file(path)
+    slow.no_truncation()
+    slow.no_padding()
+    slow.encode_special_tokens = plain
+    return slow
+
+
+@cache
+def byte_level(path: str, plain: bool = False) -> tuple[Callable[[list[str]], list[list[int]]], dict[int, bytes]] | None:
+    """For a byte-level BPE file: a fast function from texts to token ids, and each token's bytes.
+
+    None for other kinds of tokenizers. The same merges run in tiktoken, several times
+    faster than in the tokenizers library, which takes over where tiktoken gives up on a
+    very long run of white space.
+    """
+    with open(path, encoding="utf-8") as f:
+        spec = json.load(f)
+    before = spec.get("pre_tokenizer") or {}
+    added = {x["content"]: x["id"] for x in spec.get("added_tokens", [])}
+    if not (before.get("type") == "ByteLevel" and before.get("use_regex", True) and not before.get("add_prefix_space")
+            and not spec.get("normalizer") and not any(re.search(r"\s", x) for x in added)
+            and not any(x[k] for x in spec.get("added_tokens", []) for k in ("lstrip", "rstrip", "single_word"))):
+        return None
+    import tiktoken
+    letter = _byte_of_letter()
+    ranks = {bytes(letter[c] for c in token): i for token, i in spec["model"]["vocab"].items() if token not in added}
+    fast = tiktoken.Encoding("own", pat_str=_PRETOKENS, mergeable_ranks=ranks, special_tokens=added)
+
+    def encode(texts: list[str]) -> list[list[int]]:
+        try:
+            return fast.encode_batch(texts, num_threads=1, allowed_special=set() if plain else "all", disallowed_special=())
+        except ValueError:
+            return [x.ids for x in library(path, plain).encode_batch(texts, add_special_tokens=False)]
+
+    return encode, {i: token for token, i in ranks.items()}
+
+
 @cache
 def encoder(path: str) -> tuple[Callable[[list[str]], list[int]], bool]:
     """A function from texts to token counts, and whether long texts may be cut for it."""
@@ -36,24 +78,9 @@ def encoder(path: str) -> tuple[Callable[[list[str]], list[int]], bool]:
         import sentencepiece
         model = sentencepiece.SentencePieceProcessor(model_file=path)
         return lambda texts: [len(x) for x in model.encode(texts, num_threads=1)], False
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    with open(path, encoding="utf-8") as f:
-        spec = json.load(f)
-    before = spec.get("pre_tokenizer") or {}
-    added = {x["content"]: x["id"] for x in spec.get("added_tokens", [])}
-    bytelevel = before.get("type") == "ByteLevel" and before.get("use_regex", True) and not before.get(
-        "add_prefix_space") and not spec.get("normalizer") and not any(re.search(r"\s", x) for x in added)
-    if bytelevel and not any(x[k] for x in spec.get("added_tokens", []) for k in ("lstrip", "rstrip", "single_word")):
-        import tiktoken  # the same merges, several times faster
-        letter = _byte_of_letter()
-        ranks = {bytes(letter[c] for c in token): i for token, i in spec["model"]["vocab"].items() if token not in added}
-        fast = tiktoken.Encoding("own", pat_str=_PRETOKENS, mergeable_ranks=ranks, special_tokens=added)
-        return lambda texts: [len(x) for x in fast.encode_batch(texts, num_threads=1, allowed_special="all")], True
-    from tokenizers import Tokenizer
-    slow = Tokenizer.from_file(path)
-    slow.no_truncation()
-    slow.no_padding()
-    return lambda texts: [len(x) for x in slow.encode_batch(texts, add_special_tokens=False)], False
+    if fast := byte_level(path):
+        return lambda texts: [len(x) for x in fast[0](texts)], True
+    return lambda texts: [len(x) for x in library(path).encode_batch(texts, add_special_tokens=False)], False
 
 
 def pieces(text: str, size: int) -> list[str]:
