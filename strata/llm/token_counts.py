@@ -64,7 +64,7 @@ def byte_level(path: str, plain: bool = False) -> tuple[Callable[[list[str]], li
 
     def encode(texts: list[str]) -> list[list[int]]:
         try:
-            return fast.encode_batch(texts, num_threads=1, allowed_special=set() if plain else "all", disallowed_special=())
+            return [fast.encode(t, allowed_special=set() if plain else "all", disallowed_special=()) for t in texts]
         except ValueError:
             return [x.ids for x in library(path, plain).encode_batch(texts, add_special_tokens=False)]
 

@@ -1,16 +1,18 @@
 """How the tokens of two tokenizers line up, over a whole corpus.
 
-Both tokenizers encode the whole text. Where a token of each ends at the same byte and the
-next token of each begins with a space, the text is split into windows. A window's
-alignment depends on its token ids alone, so it is worked out once and remembered under
-them; texts mostly consist of windows seen before. Each document keeps its aligned id pairs
-with their counts; the counts over all documents then tell how usual each pair is.
+Both tokenizers encode the whole text. Where a token of each begins with a space at the same
+byte, the tokens before it end together, so there the text is split into windows of token
+ids, each verified to spell the same bytes on both sides. A window's alignment depends on
+its ids alone, so it is worked out once and remembered under them; texts mostly consist of
+windows seen before. Each document keeps its aligned id pairs with their counts; the counts
+over all documents then tell how usual each pair is.
 """
 
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Sequence
+from array import array
+from collections.abc import Callable, Sequence
 from functools import cache
 
 import numpy as np
@@ -21,21 +23,22 @@ from strata.llm.common import BROADCAST_ROWS, settle, store
 from strata.llm.token_counts import byte_level
 
 GROUP_BYTES = 1 << 20
-# Ids that a task's memory of windows may hold before it starts anew.
-_REMEMBERED = 4_000_000
-_EMPTY = hashlib.sha256(b"").hexdigest()
+# Links that a task's memory of windows may hold before it starts anew.
+_REMEMBERED = 1_500_000
 
 
 class _Vocabulary:
     """A tokenizer's ids as bytes: each token's text, its length, and whether it begins with a space."""
 
-    def __init__(self, encode, tokens: dict[int, bytes]):
-        size = max(tokens) + 1
-        self.encode, self.size = encode, size
-        self.tokens = [tokens.get(i, b"") for i in range(size)]
-        self.lengths = np.array([len(t) for t in self.tokens], np.int64)
+    def __init__(self, encode: Callable[[list[str]], list[list[int]]], tokens: dict[int, bytes]):
+        self.encode, self.size = encode, max(tokens) + 1
+        self.tokens = [tokens.get(i, b"") for i in range(self.size)]
+        self.lengths = np.array([len(t) for t in self.tokens])
         self.spaced = np.array([t[:1] == b" " for t in self.tokens])
 
+    def spell(self, ids: np.ndarray) -> bytes:
+        return b"".join(map(self.tokens.__getitem__, ids.tolist()))
+
 
 @cache
 def byte_vocabulary(path: str) -> _Vocabulary:
@@ -57,89 +60,101 @@ def piece_vocabulary(path: str) -> _Vocabulary:
     return _Vocabulary(lambda texts: model.encode(texts, num_threads=1), tokens)
 
 
-def align(a: Sequence[int], b: Sequence[int], a_len: Sequence[int], b_len: Sequence[int]) -> tuple[list, list]:
-    """Groups of tokens between shared ends, as (a ids, b ids), and the id pairs whose bytes overlap.
+class _Windows(dict):
+    """(a ids, b ids) of a window, as bytes, to its number in the lists below.
 
-    Both sides must cover the same number of bytes.
+    ``texts`` holds its groups of ids, ``sizes`` its tokens on both sides, its groups, and
+    whether both sides spell the same; its id pairs lie between two ``ends`` in ``links``.
     """
-    groups, links = [], []
-    i = j = first_a = first_b = 0
-    end_a, end_b = a_len[0], b_len[0]
-    while True:
-        links.append((a[i], b[j]))
-        step_a, step_b = end_a <= end_b, end_b <= end_a
-        i, j = i + step_a, j + step_b
-        if step_a and step_b:
-            groups.append((a[first_a:i], b[first_b:j]))
-            first_a, first_b = i, j
-            if i == len(a):
-                return groups, links
-        if step_a:
-            end_a += a_len[i]
-        if step_b:
-            end_b += b_len[j]
-
-
-class _Windows(dict):
-    """(a ids, b ids) of a window to its number in the lists below; -1 if its two sides differ in bytes."""
 
     def __init__(self, a: _Vocabulary, b: _Vocabulary):
+        super().__init__()
         self.a, self.b = a, b
-        self.clear()
+        # Every id in decimal with what may follow it: more of its side, the other side, the next group.
+        self.written = [f"{i}{mark}".encode() for i in range(max(a.size, b.size)) for mark in ",|;"]
+        self.written_lengths = np.array([len(w) for w in self.written])
+        self.forget()
 
-    def clear(self) -> None:
-        super().clear()
-        self.texts: list[str] = []
-        self.groups: list[int] = []
-        self.links: list[np.ndarray] = []
-        self.ids = 0
-
-    def __missing__(self, key: tuple[bytes, bytes]) -> int:
-        a, b = (np.frombuffer(k, np.int32).tolist() for k in key)
-        if b"".join(map(self.a.tokens.__getitem__, a)) != b"".join(map(self.b.tokens.__getitem__, b)):
-            return -1
-        groups, links = align(a, b, self.a.lengths[a].tolist(), self.b.lengths[b].tolist())
-        self.texts.append(";".join(f"{','.join(map(str, x))}|{','.join(map(str, y))}" for x, y in groups))
-        self.groups.append(len(groups))
-        self.links.append(np.array([x * self.b.size + y for x, y in links], np.int64))
-        self.ids += len(a) + len(b)
-        self[key] = len(self.texts) - 1
-        return self[key]
-
-
-def _windows_of(a_ids: list[int], b_ids: list[int], n_bytes: int, seen: _Windows) -> list[int] | None:
-    """The numbers of a text's windows in order, or None if its tokens don't spell the text."""
-    a, b = np.array(a_ids, np.int32), np.array(b_ids, np.int32)
-    a_end, b_end = np.cumsum(seen.a.lengths[a]), np.cumsum(seen.b.lengths[b])
-    if not len(a) or not len(b) or a_end[-1] != n_bytes or b_end[-1] != n_bytes:
-        return None
-    a_first, b_first = np.flatnonzero(seen.a.spaced[a[1:]]) + 1, np.flatnonzero(seen.b.spaced[b[1:]]) + 1
-    _, at_a, at_b = np.intersect1d(a_end[a_first - 1], b_end[b_first - 1], assume_unique=True, return_indices=True)
-    a_cut, b_cut = (4 * a_first[at_a]).tolist(), (4 * b_first[at_b]).tolist()
-    a, b = a.tobytes(), b.tobytes()
-    found = [seen[a[i:j], b[k:m]] for i, j, k, m in zip([0, *a_cut], [*a_cut, len(a)], [0, *b_cut], [*b_cut, len(b)])]
-    return None if -1 in found else found
+    def forget(self) -> None:
+        self.clear()
+        self.texts, self.sizes, self.links, self.ends = [], array("q"), array("q"), array("q", [0])
+
+    def learn(self, keys: list[tuple[bytes, bytes]]) -> None:
+        """Align new windows, all at once: they stand end to end like one text."""
+        a, b = (np.frombuffer(b"".join(side), np.int32).astype(np.int64) for side in zip(*keys))
+        n_a, n_b = (np.array([len(k[side]) // 4 for k in keys]) for side in (0, 1))
+        a_end, b_end = np.cumsum(self.a.lengths[a]), np.cumsum(self.b.lengths[b])
+        closes = a_end[np.cumsum(n_a) - 1]
+        every = np.sort(np.concatenate([a_end, b_end]), kind="stable")  # merges the two
+        twice = every[1:] == every[:-1]
+        every, shared = every[np.append(True, ~twice)], every[1:][twice]
+        # Two tokens overlap in the bytes up to each end of either.
+        links = a[np.searchsorted(a_end, every)] * self.b.size + b[np.searchsorted(b_end, every)]
+        # Within a group, a's ids are written before b's.
+        a_group, b_group = np.searchsorted(shared, a_end), np.searchsorted(shared, b_end)
+        codes = np.zeros(len(a) + len(b), np.int64)
+        codes[np.arange(len(a)) + np.searchsorted(b_group, a_group)] = 3 * a + (shared[a_group] == a_end)
+        codes[np.arange(len(b)) + np.searchsorted(a_group, b_group, "right")] = 3 * b + 2 * (shared[b_group] == b_end)
+        text = b"".join(map(self.written.__getitem__, codes.tolist()))
+        cuts = np.cumsum(self.written_lengths[codes])[np.cumsum(n_a + n_b) - 1].tolist()
+        left, right, bounds = self.a.spell(a), self.b.spell(b), [0, *closes.tolist()]
+        same = np.ones(len(keys), np.int64) if left == right else np.array(
+            [left[i:j] == right[i:j] for i, j in zip(bounds, bounds[1:])], np.int64)
+        n_groups = np.diff(np.searchsorted(shared, closes, "right"), prepend=0)
+        self.update(zip(keys, range(len(self.texts), len(self.texts) + len(keys))))
+        self.texts.extend(text[i:j] for i, j in zip([0, *cuts], cuts))
+        self.sizes.frombytes(np.stack([n_a, n_b, n_groups, same], 1).astype(np.int64).tobytes())
+        self.ends.frombytes((len(self.links) + np.searchsorted(every, closes, "right")).astype(np.int64).tobytes())
+        self.links.frombytes(links.tobytes())
+
+
+def _window_keys(a: np.ndarray, b: np.ndarray, seen: _Windows) -> tuple[list[tuple[bytes, bytes]], np.ndarray]:
+    """The windows of texts that stand end to end, and the byte at which each begins."""
+    a_at, b_at = np.flatnonzero(seen.a.spaced[a]), np.flatnonzero(seen.b.spaced[b])
+    a_begin, b_begin = ((np.cumsum(v.lengths[x]) - v.lengths[x])[at] for v, x, at in ((seen.a, a, a_at), (seen.b, b, b_at)))
+    j = np.searchsorted(b_begin, a_begin)
+    both = np.append(b_begin, -1)[j] == a_begin
+    begin, i, j = a_begin[both], (4 * a_at[both]).tolist(), (4 * b_at[j[both]]).tolist()
+    a, b = a.astype(np.int32).tobytes(), b.astype(np.int32).tobytes()
+    return [(a[p:q], b[r:s]) for p, q, r, s in zip(i, [*i[1:], len(a)], j, [*j[1:], len(b)])], begin
 
 
 def _aligned(doc_ids: pa.Array, texts: list[str], seen: _Windows) -> pa.RecordBatch:
-    if seen.ids > _REMEMBERED:
-        seen.clear()
-    rows, keys, times, offsets = [], [], [], [0]
-    for text, a, b in zip(texts, seen.a.encode(texts), seen.b.encode(texts)):
-        found = _windows_of(a, b, len(text.encode()) + 1, seen) if text else None
-        if found:
-            links, counts = np.unique(np.concatenate([seen.links[w] for w in found]), return_counts=True)
-            rows.append((len(a), len(b), sum(map(seen.groups.__getitem__, found)), int(counts.sum()),
-                         hashlib.sha256(";".join(map(seen.texts.__getitem__, found)).encode()).hexdigest()))
-            keys.append(links)
-            times.append(counts)
-        else:
-            rows.append((0, 0, 0, 0, ""))
-        offsets.append(offsets[-1] + (len(keys[-1]) if found else 0))
-    listed = [pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(
-        np.concatenate(x) if x else np.zeros(0, np.int64), kind)) for x, kind in ((keys, pa.int64()), (times, pa.int64()))]
-    columns = [pa.array(c, kind) for c, kind in zip(zip(*rows), [*[pa.int64()] * 4, pa.string()])]
-    return pa.RecordBatch.from_arrays([doc_ids, *columns, *listed], names=[
+    """One row per text; all texts' windows are looked up together."""
+    if len(seen.links) > _REMEMBERED:
+        seen.forget()
+    sides = []
+    for v in (seen.a, seen.b):
+        ids = v.encode(texts)
+        n = np.array([len(x) for x in ids])
+        ids = np.concatenate([np.array(x, np.int64) for x in ids])
+        owner = np.repeat(np.arange(len(texts)), n)
+        sides.append((ids, owner, np.bincount(owner, v.lengths[ids], len(texts))))
+    sizes = np.array([len(t.encode()) + 1 if t else 0 for t in texts])
+    whole = (sizes > 0) & (sides[0][2] == sizes) & (sides[1][2] == sizes)
+    keys, begin = _window_keys(*(ids[whole[owner]] for ids, owner, _ in sides), seen)
+    if new := [k for k in dict.fromkeys(keys) if k not in seen]:
+        seen.learn(new)
+    window = np.fromiter(map(seen.__getitem__, keys), np.int64, len(keys))
+    doc = np.searchsorted(np.cumsum(sizes * whole), begin, "right")
+    counts = np.array(seen.sizes).reshape(-1, 4)[window]
+    # Texts with a window that doesn't spell the same on both sides have no tokens.
+    whole[doc[counts[:, 3] == 0]] = False
+    kept = whole[doc]
+    window, doc, counts = window[kept], doc[kept], counts[kept]
+    first = np.searchsorted(doc, np.arange(len(texts) + 1)).tolist()
+    written = list(map(seen.texts.__getitem__, window.tolist()))
+    hashes = [hashlib.sha256(b"".join(written[i:j])[:-1]).hexdigest() if j > i else "" for i, j in zip(first, first[1:])]
+    ends = np.array(seen.ends)
+    n = ends[window + 1] - ends[window]
+    at = np.arange(n.sum()) + np.repeat(ends[window] - np.cumsum(n) + n, n)
+    # A link's document stands above its pair, so that one sort counts each document's pairs.
+    width = seen.a.size * seen.b.size
+    found, times = np.unique(np.array(seen.links)[at] + width * np.repeat(doc, n), return_counts=True)
+    sums = [np.bincount(doc, x, len(texts)).astype(np.int64) for x in (*counts.T[:3], n)]
+    offsets = pa.array(np.searchsorted(found, width * np.arange(len(texts) + 1)), pa.int32())
+    lists = [pa.ListArray.from_arrays(offsets, pa.array(x, pa.int64())) for x in (found % width, times)]
+    return pa.RecordBatch.from_arrays([doc_ids, *map(pa.array, sums), pa.array(hashes, pa.string()), *lists], names=[
         "doc_id", "n_a", "n_b", "n_groups", "n_links", "groups_sha256", "pairs", "times"])
 
 
