@@ -60,11 +60,16 @@ def production_candidates(production: DataFrame) -> DataFrame:
              "produced_volume", "unit_cost", "quantity", "batch_id")
 
 
+PRODUCTION_TIE = ["full_date", "site_id", "material_id", "employee_id", "shift_id", "produced_volume", "unit_cost", "quantity"]
+
+
 def load_fact_production(prior, production, dims: dict[str, DataFrame], base: int, partitions: int) -> DataFrame:
-    cand = production_candidates(production)
-    tie = ["full_date", "site_id", "material_id", "employee_id", "shift_id", "produced_volume", "unit_cost", "quantity"]
-    picked = new_ids_numbered(prior, first_delivery_rows(cand, "production_id", tie, partitions),
-                              "production_id", "production_sk", base)
+    first = first_delivery_rows(production_candidates(production), "production_id", PRODUCTION_TIE, partitions)
+    return production_facts(new_ids_numbered(prior, first, "production_id", "production_sk", base), dims)
+
+
+def production_facts(picked: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
+    """Fact rows of loadable production rows that have their surrogate."""
     site = checked_broadcast(dims["dim_site"].select("site_nk", "site_sk"))
     material = F.broadcast(dims["dim_material"].select("material_id", "material_sk"))
     employee = dims["dim_employee"].select("employee_id", "employee_sk")
@@ -88,11 +93,16 @@ def transaction_candidates(cost: DataFrame) -> DataFrame:
              F.col("variance").alias("variance_status"), "budgeted_cost", "actual_cost", "cost", "batch_id")
 
 
+TRANSACTION_TIE = ["full_date", "site_id", "project_id", "account_id", "variance_status", "budgeted_cost", "actual_cost", "cost"]
+
+
 def load_fact_transaction(prior, cost, dims, base: int, partitions: int) -> DataFrame:
-    cand = transaction_candidates(cost)
-    tie = ["full_date", "site_id", "project_id", "account_id", "variance_status", "budgeted_cost", "actual_cost", "cost"]
-    picked = new_ids_numbered(prior, first_delivery_rows(cand, "transaction_id", tie, partitions),
-                              "transaction_id", "transaction_sk", base)
+    first = first_delivery_rows(transaction_candidates(cost), "transaction_id", TRANSACTION_TIE, partitions)
+    return transaction_facts(new_ids_numbered(prior, first, "transaction_id", "transaction_sk", base), dims)
+
+
+def transaction_facts(picked: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
+    """Fact rows of loadable cost rows that have their surrogate."""
     site = checked_broadcast(dims["dim_site"].select("site_nk", "site_sk"))
     project = dims["dim_project"].select("project_id", "project_sk")
     account = F.broadcast(dims["dim_account"].select("account_id", "account_sk"))
@@ -118,15 +128,20 @@ def usage_candidates(equipment: DataFrame) -> DataFrame:
         "operating_hours", "downtime_hours", "fuel_consumption", "maintenance_cost", "batch_id")
 
 
+USAGE_TIE = ["full_date", "site_nk", "equipment_nk", "operating_hours", "downtime_hours", "fuel_consumption", "maintenance_cost"]
+
+
 def load_fact_equipment_usage(prior, equipment, dims, base: int, partitions: int) -> DataFrame:
-    cand = usage_candidates(equipment)
-    tie = ["full_date", "site_nk", "equipment_nk", "operating_hours", "downtime_hours", "fuel_consumption",
-           "maintenance_cost"]
-    picked = new_ids_numbered(prior, first_delivery_rows(cand, "equipment_usage_id", tie, partitions),
-                              "equipment_usage_id", "equipment_usage_sk", base)
-    site = checked_broadcast(dims["dim_site"].select("site_nk", "site_sk"))
+    first = first_delivery_rows(usage_candidates(equipment), "equipment_usage_id", USAGE_TIE, partitions)
+    picked = new_ids_numbered(prior, first, "equipment_usage_id", "equipment_usage_sk", base)
     current = dims["dim_equipment"].filter(F.col("is_current")).select("equipment_nk", "equipment_sk")
-    rows = (picked.join(site, "site_nk").join(current, "equipment_nk")
+    return usage_facts(picked.join(current, "equipment_nk"), dims)
+
+
+def usage_facts(bound: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
+    """Fact rows of loadable usage rows that have their surrogate and their equipment version."""
+    site = checked_broadcast(dims["dim_site"].select("site_nk", "site_sk"))
+    rows = (bound.join(site, "site_nk")
             .select(
                 "equipment_usage_sk", "equipment_usage_id", date_key(F.col("full_date")).alias("date_key"), "site_sk", "equipment_sk",
                 "operating_hours", "downtime_hours", "fuel_consumption", "maintenance_cost",

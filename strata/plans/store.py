@@ -33,6 +33,7 @@ class Manifest:
     staging: dict[str, str]
     high_water: dict[str, int]
     counts: dict[str, int] = field(default_factory=dict)
+    withdrawn: list[int] = field(default_factory=list)
 
     def to_json(self) -> str:
         return json.dumps(self.__dict__, sort_keys=True)
@@ -75,6 +76,37 @@ class WarehouseStore:
             return set()
         return {r["batch_id"] for r in self.history().select("batch_id").distinct().collect()} - {None, 0}
 
+    def fork(self, root: str, before: int | None = None) -> WarehouseStore:
+        """A new store that starts from this one's committed runs, or from those ahead of delivery ``before``.
+
+        Only the manifests are written; both stores read the same table parts, which no run
+        ever changes.
+        """
+        records = self.history()
+        if before is not None:
+            records = records.filter(F.col("seq") < records.filter(F.col("batch_id") == before).agg(F.min("seq")).first()[0])
+        records.select("record").coalesce(1).write.mode("errorifexists").text(f"{root.rstrip('/')}/_manifests/forked")
+        return WarehouseStore(self.spark, root)
+
+    def _staged_parts(self, without: list[int]) -> dict[str, dict[int, str]]:
+        """The staging tables that delivery runs wrote: source label, run number, path."""
+        out: dict[str, dict[int, str]] = {}
+        for row in self.history().filter(F.col("batch_id") > 0).select("record").collect():
+            run = json.loads(row["record"])
+            for label, path in run["staging"].items():
+                if run["run_id"] in path and run["batch_id"] not in without:
+                    out.setdefault(label, {})[run["seq"]] = path
+        return out
+
+    def delivered(self) -> dict[str, DataFrame]:
+        """The staged rows of every committed delivery that was not withdrawn, by source label."""
+        return {label: self.spark.read.parquet(*parts.values())
+                for label, parts in self._staged_parts(self.latest().withdrawn).items()}
+
+    def last_staging(self, without: list[int]) -> dict[str, str]:
+        """The latest staging table of each source that came with another delivery than those in ``without``."""
+        return {label: parts[max(parts)] for label, parts in self._staged_parts(without).items()}
+
     def read(self, manifest: Manifest | None) -> dict[str, DataFrame]:
         if manifest is None:
             return {}
@@ -105,6 +137,28 @@ class WarehouseStore:
     def new_run_id(self, seq: int) -> str:
         return f"{seq:08d}-{uuid.uuid4().hex[:8]}"
 
+    def replace_rows(self, name: str, parts: list[str], ids: DataFrame, fresh: DataFrame, path: str) -> list[str]:
+        """The parts of a fact without the rows of ``ids`` and with ``fresh`` rows in their place.
+
+        Parts that hold none of the ids stay as they are; what is left of the others becomes
+        one new part under ``path``.
+        """
+        schema, key = layouts.schema(layouts.WAREHOUSE_TABLES[name]), SURROGATES[name][1]
+        folder = F.regexp_extract("_metadata.file_path", r"/runs/(.*)/[^/]*\z", 1)
+        hit = {r[0] for r in (self.spark.read.schema(schema).parquet(*parts).select(key, folder.alias("_folder"))
+                              .join(ids, key, "left_semi").select("_folder").distinct().collect())} if parts else set()
+        touched = [p for p in parts if p.split("/runs/")[1] in hit]
+        out = [p for p in parts if p not in touched]
+        if touched:
+            left = self.spark.read.schema(schema).parquet(*touched).join(ids, key, "left_anti")
+            out.append(self._write(left.select(*schema.names), f"{path}/left"))
+        return [*out, self._write(fresh.select(*schema.names), f"{path}/fresh")]
+
+    def publish(self, manifest: Manifest) -> None:
+        """Make a run visible: from now on readers take its tables."""
+        record = self.spark.createDataFrame([(manifest.to_json(),)], "record string")
+        record.coalesce(1).write.mode("errorifexists").text(f"{self.root}/_manifests/{manifest.seq:010d}")
+
     def commit(self, run: LoadRun, run_id: str, previous: Manifest | None, batch_id: int | None = None) -> Manifest:
         """Write what the run has not written yet, then publish its manifest."""
         seq = 0 if previous is None else previous.seq + 1
@@ -135,7 +189,8 @@ class WarehouseStore:
                 tables[name] = tables[name] + [path]
         if batch_id is None and previous is not None:
             batch_id = previous.batch_id  # a full load does not undo the record of the deliveries
-        manifest = Manifest(seq, run_id, batch_id, tables, staging, dict(run.high_water))
+        manifest = Manifest(seq, run_id, batch_id, tables, staging, dict(run.high_water),
+                            withdrawn=[] if previous is None else previous.withdrawn)
         # Only what this run wrote can raise a high-water mark or a fact count, so the
         # bookkeeping reads the rebuilt dimensions and the new fact parts, never the
         # whole history.
@@ -148,8 +203,7 @@ class WarehouseStore:
                 touched[name] = written(name, tables[name][-1])
         manifest.high_water, manifest.counts = self._bookkeeping(
             touched, manifest.high_water, {} if previous is None else previous.counts)
-        record = self.spark.createDataFrame([(manifest.to_json(),)], "record string")
-        record.coalesce(1).write.mode("errorifexists").text(f"{self.root}/_manifests/{seq:010d}")
+        self.publish(manifest)
         return manifest
 
     def _bookkeeping(self, touched: dict[str, DataFrame], known: dict[str, int],
