@@ -15,11 +15,13 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from strata.operators import analytics, audit, deliveries, insights, keyreport, kpi, marts, quality
-from strata.plans import runs, views
+from strata.operators import analytics, audit, deliveries, insights, keyreport, kpi, marts, quality, site_costs
+from strata.plans import corrections, runs, views
+from strata.plans.staging import StagingArea
 from strata.plans.store import WarehouseStore
-from strata.session import checkpoint_root, scratch_path, shuffle_partitions
-from strata.sources.extracts import COST, EQUIPMENT, PRODUCTION, SOURCES, read_extracts, read_table, stage, stage_all
+from strata.plans.withdrawal import withdraw
+from strata.session import checkpoint_root, path_exists, scratch_path, shuffle_partitions
+from strata.sources.extracts import COST, EQUIPMENT, PRODUCTION, SOURCES, Source, read_extracts, read_table, stage, stage_all
 
 
 def sql_text(name: str) -> str:
@@ -73,6 +75,22 @@ def loaded_warehouse(spark: SparkSession, tables_dir: str) -> Loaded:
     return _LOADED[key]
 
 
+_REPLAYED: dict[tuple, WarehouseStore] = {}
+
+
+def replayed_warehouse(spark: SparkSession, tables_dir: str) -> WarehouseStore:
+    """The store that a replay of all deliveries leaves, loaded once per session.
+
+    Jobs that change it work on a fork, which shares its stored tables.
+    """
+    key = (spark.sparkContext.applicationId, os.path.abspath(tables_dir), _fingerprint(tables_dir))
+    if key not in _REPLAYED:
+        store = WarehouseStore(spark, scratch_path(spark, "replay"))
+        runs.replay(store, read_extracts(spark, tables_dir))
+        _REPLAYED[key] = store
+    return _REPLAYED[key]
+
+
 def _warehouse(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
     return loaded_warehouse(spark, tables_dir).tables
 
@@ -340,19 +358,41 @@ def source_profile(spark, tables_dir, show_samples: bool = True):
     return audit.source_profile(extracts)
 
 
-def staging_production(spark, tables_dir):
-    """production_log staged: tokens to NULL, declared types, coordinate values."""
-    return stage(read_table(spark, tables_dir, PRODUCTION.name), PRODUCTION)[0]
+def _load_staging(spark, tables_dir: str, table: str, source: Source, root: str | None) -> StagingArea:
+    area = StagingArea(spark, root or scratch_path(spark, "staging"))
+    arrived = path_exists(spark, f"{tables_dir.rstrip('/')}/{table}.parquet")
+    area.load(source, read_table(spark, tables_dir, table) if arrived else None)
+    return area
 
 
-def staging_equipment(spark, tables_dir):
-    """equipment_usage_log staged: tokens to NULL, declared types, coordinate values."""
-    return stage(read_table(spark, tables_dir, EQUIPMENT.name), EQUIPMENT)[0]
+def _staging_table(spark, tables_dir: str, source: Source, root: str | None) -> DataFrame:
+    rows = _load_staging(spark, tables_dir, source.name, source, root).rows(source)
+    if rows is None:
+        raise FileNotFoundError(f"{source.name} has not arrived and was never staged")
+    return rows
 
 
-def staging_cost(spark, tables_dir):
-    """cost_ledger staged: tokens to NULL, declared types, coordinate values."""
-    return stage(read_table(spark, tables_dir, COST.name), COST)[0]
+def staging_production(spark, tables_dir, staging_root: str | None = None):
+    """production_log staged in place of the previous staging table, which stays if the extract is absent."""
+    return _staging_table(spark, tables_dir, PRODUCTION, staging_root)
+
+
+def staging_equipment(spark, tables_dir, staging_root: str | None = None):
+    """equipment_usage_log staged in place of the previous staging table, which stays if the extract is absent."""
+    return _staging_table(spark, tables_dir, EQUIPMENT, staging_root)
+
+
+def staging_cost(spark, tables_dir, staging_root: str | None = None):
+    """cost_ledger staged in place of the previous staging table, which stays if the extract is absent."""
+    return _staging_table(spark, tables_dir, COST, staging_root)
+
+
+def quarantine_report(spark, tables_dir, staging_root: str | None = None):
+    """The extracts as they arrive in text form, staged: rejected rows per source, column and reason."""
+    texts = {"production_text": PRODUCTION, "equipment_text": EQUIPMENT, "cost_text": COST}
+    root = staging_root or scratch_path(spark, "staging")
+    return quality.quarantine_report({source.label: _load_staging(spark, tables_dir, table, source, root).rejected(source)
+                                      for table, source in texts.items()})
 
 
 def load_reject_report(spark, tables_dir):
@@ -383,7 +423,7 @@ def data_quality_scorecard(spark, tables_dir):
 
 def site_key_variants(spark, tables_dir):
     """Equipment sites split into several hashed keys by region or coordinate text."""
-    return audit.site_key_variants(staging_equipment(spark, tables_dir))
+    return audit.site_key_variants(stage(read_table(spark, tables_dir, EQUIPMENT.name), EQUIPMENT)[0])
 
 
 def table_counts(spark, tables_dir):
@@ -440,11 +480,40 @@ def warehouse_load_run(spark, tables_dir, warehouse_root: str | None = None):
 
 def batch_replay_load(spark, tables_dir, warehouse_root: str | None = None):
     """Replay every delivery as its own committed run and report counts after each."""
-    store = WarehouseStore(spark, warehouse_root or scratch_path(spark, "replay"))
+    if warehouse_root is None:
+        return runs.replay_counts(replayed_warehouse(spark, tables_dir))
+    store = WarehouseStore(spark, warehouse_root)
     runs.replay(store, read_extracts(spark, tables_dir))
     return runs.replay_counts(store)
 
 
+def delivery_rollback(spark, tables_dir, batch_id: int = 12):
+    """Withdraw one delivery from a warehouse loaded delivery by delivery: rows removed per table."""
+    store = replayed_warehouse(spark, tables_dir).fork(scratch_path(spark, "withdrawn"))
+    before = store.latest()
+    return quality.count_changes(store.read(before), store.read(withdraw(store, batch_id)), removed=True)
+
+
+def nightly_delivery_run(spark, tables_dir, absent=("cost_ledger",), warehouse_root: str | None = None):
+    """Load the newest delivery into a stored warehouse, without the ``absent`` extracts: rows added per table.
+
+    Without a ``warehouse_root``, the warehouse is what all earlier deliveries leave.
+    """
+    if warehouse_root is None:
+        history = replayed_warehouse(spark, tables_dir)
+        warehouse_root = scratch_path(spark, "nightly")
+        history.fork(warehouse_root, before=max(history.committed_batches()))
+    store = WarehouseStore(spark, warehouse_root)
+    before, after = runs.load_newest(store, read_extracts(spark, tables_dir), absent)
+    views.publish_views(spark, store.read(after))
+    return quality.count_changes(store.read(before), store.read(after))
+
+
+def transaction_correction_load(spark, tables_dir):
+    """Bring cost facts up to date with corrected re-sends: what each re-sent transaction cost before and after."""
+    return corrections.correct_transactions(replayed_warehouse(spark, tables_dir).fork(scratch_path(spark, "corrected")))
+
+
 def publish_semantic_views(spark, tables_dir):
     """Publish the five dashboard views and report their row counts."""
     names = views.publish_views(spark, _warehouse(spark, tables_dir))
@@ -534,6 +603,21 @@ def site_identity_resolution(spark, tables_dir):
     return analytics.site_identity_resolution(stage_all(read_extracts(spark, tables_dir))[0])
 
 
+def _site_clusters(spark, tables_dir) -> DataFrame:
+    checkpoint_root(spark)
+    return analytics.site_identity_resolution(loaded_warehouse(spark, tables_dir).staged)
+
+
+def site_performance_monthly(spark, tables_dir):
+    """Production, equipment and spending side by side per physical site and month."""
+    return site_costs.site_performance_monthly(_warehouse(spark, tables_dir), _site_clusters(spark, tables_dir))
+
+
+def material_spend_allocation(spark, tables_dir):
+    """Each site's monthly spending charged to the materials it produced, by their production cost."""
+    return site_costs.material_spend_allocation(_warehouse(spark, tables_dir), _site_clusters(spark, tables_dir))
+
+
 def downtime_forecast(spark, tables_dir):
     """Downtime hours per region and equipment type in the month after the last delivery."""
     last = read_table(spark, tables_dir, "equipment_usage_log").agg({"batch_id": "max"}).first()[0]

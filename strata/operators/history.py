@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from strata.functions.dates import parse_flex_date
 from strata.functions.keys import equipment_nk
-from strata.operators.keyed import assign_surrogates
+from strata.operators.keyed import number_rows
 from strata.sources import layouts
 
 TRACKED = ("equipment_type", "manufacture", "capacity", "purchase_date")
@@ -83,7 +83,8 @@ def extend_history(prior: DataFrame, equipment: DataFrame, run_ts: dt.datetime,
     new_versions = kept.select(
         "equipment_nk", "_version", "equipment_name", *TRACKED,
         "model", (F.col("_version") == F.col("_last")).alias("is_current"))
-    new_versions = assign_surrogates(new_versions, ["equipment_nk", "_version"], "equipment_sk", base, partitions)
+    # A unit's versions stand in one partition, so their surrogates rise in the order they were opened.
+    new_versions = number_rows(new_versions.repartition(partitions, "equipment_nk"), ["equipment_nk", "_version"], "equipment_sk", base)
     new_versions = new_versions.select(
         "equipment_sk", "equipment_nk", "equipment_name", "equipment_type", "manufacture", "model",
         "capacity", "purchase_date", t.alias("effective_from"),

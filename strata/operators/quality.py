@@ -38,6 +38,22 @@ def warehouse_counts(tables: dict[str, DataFrame]) -> DataFrame:
     return _union(frames)
 
 
+def count_changes(before: dict[str, DataFrame], after: dict[str, DataFrame], removed: bool = False) -> DataFrame:
+    """Per table: rows before a run, rows it added (or removed), and rows after it."""
+    b = warehouse_counts(before).select("table_name", F.col("row_count").alias("rows_before"))
+    a = warehouse_counts(after).select("table_name", F.col("row_count").alias("rows_after"))
+    gained = F.col("rows_after") - F.col("rows_before")
+    change = (-gained).alias("rows_removed") if removed else gained.alias("rows_added")
+    return b.join(a, "table_name").select("table_name", "rows_before", change, "rows_after")
+
+
+def quarantine_report(rejected: dict[str, DataFrame]) -> DataFrame:
+    """Quarantined rows per source, first failing column and reason."""
+    keys = ["source", "column_name", "reason"]
+    return _union([df.select(F.lit(label).alias("source"), F.col("failed_column").alias("column_name"), "reason")
+                   for label, df in rejected.items()]).groupBy(*keys).agg(F.count(F.lit(1)).cast("bigint").alias("row_count"))
+
+
 def table_counts(staged: dict[str, DataFrame], tables: dict[str, DataFrame]) -> DataFrame:
     frames = [_count(STAGING_NAMES[label], df) for label, df in staged.items()]
     return _union(frames).unionByName(warehouse_counts(tables))

@@ -10,6 +10,7 @@ trace because nothing is visible before the manifest.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, functions as F
 
@@ -34,29 +35,37 @@ def seed(store: WarehouseStore, equipment_versions: DataFrame | None) -> Manifes
 
 
 def run_and_commit(store: WarehouseStore, extracts: dict[str, DataFrame], run_ts: dt.datetime = DEFAULT_RUN_TS,
-                   batch_id: int | None = None, previous: Manifest | None = None) -> Manifest | None:
+                   batch_id: int | None = None, previous: Manifest | None = None,
+                   absent: Sequence[str] = ()) -> Manifest | None:
     """One load run on top of the store's latest state, committed as a whole.
 
-    ``previous`` may pass the latest manifest when the caller already holds it.
+    ``previous`` may pass the latest manifest when the caller already holds it. ``absent``
+    names extracts that should have come: their previous staging tables take part again.
     """
     previous = previous or store.latest()
     seq = 0 if previous is None else previous.seq + 1
     run_id = store.new_run_id(seq)
     run = load_run(extracts, store.read(previous), run_ts,
                    high_water=previous.high_water if previous else {},
-                   materialize=store.materializer(run_id))
+                   materialize=store.materializer(run_id),
+                   standing={s.label: df for s in SOURCES if s.name in absent
+                             for label, df in store.read_staging(previous).items() if label == s.label})
     if run.skipped:
         return previous
     return store.commit(run, run_id, previous, batch_id)
 
 
-def deliveries(extracts: dict[str, DataFrame]) -> list[int]:
-    """The distinct delivery numbers of the extracts, ascending (a short list)."""
+def _batches(extracts: dict[str, DataFrame]) -> DataFrame:
     frames = [extracts[s.name].select("batch_id") for s in SOURCES if s.name in extracts]
     union = frames[0]
     for f in frames[1:]:
         union = union.unionByName(f)
-    return [r["batch_id"] for r in union.distinct().orderBy("batch_id").collect()]
+    return union
+
+
+def deliveries(extracts: dict[str, DataFrame]) -> list[int]:
+    """The distinct delivery numbers of the extracts, ascending (a short list)."""
+    return [r["batch_id"] for r in _batches(extracts).distinct().orderBy("batch_id").collect()]
 
 
 def replay(store: WarehouseStore, extracts: dict[str, DataFrame], stop_after: int | None = None) -> Manifest:
@@ -76,6 +85,20 @@ def replay(store: WarehouseStore, extracts: dict[str, DataFrame], stop_after: in
     return manifest
 
 
+def load_newest(store: WarehouseStore, extracts: dict[str, DataFrame], absent: Sequence[str] = ()) -> tuple[Manifest, Manifest]:
+    """Load the newest delivery of the extracts into a stored warehouse: its state before and after.
+
+    Only the newest delivery's rows and the stored tables are read. Extracts that are
+    ``absent`` or missing from ``extracts`` are skipped, not taken as empty.
+    """
+    before = store.latest()
+    missing = [s.name for s in SOURCES if s.name in absent or s.name not in extracts]
+    arrived = {s.name: extracts[s.name] for s in SOURCES if s.name not in missing}
+    newest = max(r[0] for r in _batches(arrived).agg(F.max("batch_id")).collect())
+    part = {name: df.filter(F.col("batch_id") == newest) for name, df in arrived.items()}
+    return before, run_and_commit(store, part, delivery_run_time(newest), newest, before, missing)
+
+
 def replay_counts(store: WarehouseStore) -> DataFrame:
     """Per committed delivery: fact counts and current equipment versions after its run."""
     h = store.history().filter(F.col("batch_id") >= 1).groupBy("batch_id").agg(F.min_by("record", "seq").alias("record"))

@@ -56,7 +56,8 @@ class LoadRun:
 def load_run(extracts: dict[str, DataFrame], prior: dict[str, DataFrame] | None = None,
              run_ts: dt.datetime = DEFAULT_RUN_TS, high_water: dict[str, int] | None = None,
              partitions: int | None = None, staged: dict[str, DataFrame] | None = None,
-             materialize: Callable[[str, DataFrame], DataFrame] | None = None) -> LoadRun:
+             materialize: Callable[[str, DataFrame], DataFrame] | None = None,
+             standing: dict[str, DataFrame] | None = None) -> LoadRun:
     """Build every dimension and fact of one run over the given extracts.
 
     ``prior`` holds the warehouse tables before the run (``dim_equipment`` may hold the
@@ -65,6 +66,8 @@ def load_run(extracts: dict[str, DataFrame], prior: dict[str, DataFrame] | None
     ``materialize(name, df)`` may write a table and return it read back: staging and
     dimensions then feed the later steps from storage instead of being recomputed.
     Independent tables are written concurrently, as separate Spark jobs.
+    ``standing`` holds earlier staging tables of extracts that have not arrived: they take
+    part in the run again, as they are.
     """
     def keep_all(frames: dict[str, DataFrame]) -> dict[str, DataFrame]:
         if materialize is None or not frames:
@@ -82,11 +85,13 @@ def load_run(extracts: dict[str, DataFrame], prior: dict[str, DataFrame] | None
     if not staged:
         return LoadRun(prior, {}, staged, quarantine, high_water, skipped=True)
     need_max = {t: sk for t, (sk, _) in SURROGATES.items() if t not in high_water and prior.get(t) is not None}
-    nonempty, maxima = _probe(staged, prior, need_max)
+    standing = {label: df for label, df in (standing or {}).items() if label not in staged}
+    nonempty, maxima = _probe(staged | standing, prior, need_max)
     if not nonempty:
         return LoadRun(prior, {}, staged, quarantine, high_water, skipped=True)
     written = keep_all({STAGING_TABLES[label]: df for label, df in staged.items()})
-    staged = {label: written[STAGING_TABLES[label]] for label in staged}
+    arrived = {label: written[STAGING_TABLES[label]] for label in staged}
+    staged = arrived | standing
     n = partitions or shuffle_partitions(spark)
     base = {t: high_water[t] if t in high_water else maxima.get(t, 0) for t in SURROGATES}
 
@@ -129,7 +134,7 @@ def load_run(extracts: dict[str, DataFrame], prior: dict[str, DataFrame] | None
             out[t] = new[t] if old is None else old.unionByName(new[t])
         else:
             out[t] = old if old is not None else empty_table(spark, t)
-    return LoadRun(out, new, staged, quarantine, {**high_water, **base}, rebuilt=rebuilt)
+    return LoadRun(out, new, arrived, quarantine, {**high_water, **base}, rebuilt=rebuilt)
 
 
 def _probe(staged: dict[str, DataFrame], prior: dict[str, DataFrame], need_max: dict[str, str]):

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.types import StringType
 
 from strata.functions.tokens import null_tokens_sql
+from strata.session import path_exists
 from strata.sources import layouts
 
 
@@ -54,16 +55,33 @@ def read_csv_extract(spark: SparkSession, path: str, multiline: bool = True) ->
 
 
 def read_extracts(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
-    """The three extracts and the prior equipment history, keyed by table name."""
+    """The extracts that have arrived and the prior equipment history, keyed by table name."""
     names = [s.name for s in SOURCES] + ["equipment_versions"]
-    return {n: read_table(spark, tables_dir, n) for n in names}
+    return {n: read_table(spark, tables_dir, n) for n in names if path_exists(spark, f"{tables_dir.rstrip('/')}/{n}.parquet")}
+
+
+# How numbers are written: whole ones, and decimals with one point and an exponent at most.
+_WHOLE = "^[+-]?[0-9]+\\\\z"
+_DECIMAL = "^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?\\\\z"
+
+
+def _number_sql(name: str, target: str) -> tuple[str, str]:
+    """SQL of a text column's number, and of what is wrong with it (NULL if nothing is)."""
+    text = null_tokens_sql(name)
+    digits = f"btrim({text}, ' \\t\\n\\r')"
+    reads = f"{digits} RLIKE '{_DECIMAL if target.startswith('decimal') else _WHOLE}'"
+    number = f"CASE WHEN {reads} THEN TRY_CAST({digits} AS {target}) END"
+    return number, f"CASE WHEN NOT {reads} THEN 'not_a_number' WHEN {reads} AND ({number}) IS NULL THEN 'out_of_range' END"
 
 
 def stage(raw: DataFrame, source: Source) -> tuple[DataFrame, DataFrame]:
-    """Stage one extract: returns (staged rows, quarantined rows with a reason).
+    """Stage one extract: returns (staged rows, quarantined rows).
 
-    Works the same on a text-only CSV frame and on an already typed table. Each column
-    is one SQL expression, so the plan stays small however wide the extract is.
+    Works the same on a text-only frame and on an already typed table. Quarantined rows
+    keep every value as received and name the first column, in table order, whose value
+    does not take its type (``failed_column``), and the ``reason``: 'not_a_number', or
+    'out_of_range' for a number that does not fit. White space around a number is ignored.
+    Each column is one SQL expression, so the plan stays small however wide the extract is.
     """
     trimmed = raw.toDF(*[c.strip() for c in raw.columns])
     declared = layouts.schema(source.layout)
@@ -75,31 +93,29 @@ def stage(raw: DataFrame, source: Source) -> tuple[DataFrame, DataFrame]:
 
     values, failures = [], []
     for f in declared.fields:
-        target = f.dataType.simpleString()
-        name = f.name
+        target, name, wrong = f.dataType.simpleString(), f.name, None
         if name not in present:
-            values.append(f"CAST(NULL AS {target}) AS `{name}`")
+            value = f"CAST(NULL AS {target})"
+        elif target == "string" and isinstance(present[name], StringType):
+            value = null_tokens_sql(name)
         elif isinstance(present[name], StringType):
-            text = null_tokens_sql(name)
-            if target == "string":
-                values.append(f"{text} AS `{name}`")
-            else:
-                values.append(f"TRY_CAST({text} AS {target}) AS `{name}`")
-                failures.append(f"CASE WHEN ({text}) IS NOT NULL AND TRY_CAST({text} AS {target}) IS NULL "
-                                f"THEN '{name} is not {target}' END")
+            value, wrong = _number_sql(name, target)
+        elif present[name] == f.dataType:
+            value = f"`{name}`"
         else:
-            values.append(f"CAST(`{name}` AS {target}) AS `{name}`")
-    reason = f"concat_ws('; ', {', '.join(failures)})" if failures else "''"
+            value = f"TRY_CAST(`{name}` AS {target})"
+            wrong = f"CASE WHEN `{name}` IS NOT NULL AND {value} IS NULL THEN 'out_of_range' END"
+        values.append(f"{value} AS `{name}`")
+        if wrong:
+            failures.append(f"'{name}:' || {wrong}")
+    failure = f"coalesce({', '.join(failures)})" if len(failures) > 1 else failures[0] if failures else "CAST(NULL AS string)"
     coords = ["TRY_CAST(latitude AS decimal(18,6)) AS latitude_num",
               "TRY_CAST(longitude AS decimal(18,6)) AS longitude_num"]
-    if failures:
-        staged = trimmed.filter(F.expr(f"{reason} = ''")).selectExpr(*values).selectExpr("*", *coords)
-        quarantine = trimmed.selectExpr(*[f"CAST(`{c}` AS string) AS `{c}`" for c in trimmed.columns],
-                                        f"{reason} AS reason").filter("reason != ''")
-    else:
-        staged = trimmed.selectExpr(*values).selectExpr("*", *coords)
-        quarantine = trimmed.selectExpr(*[f"CAST(`{c}` AS string) AS `{c}`" for c in trimmed.columns],
-                                        "'' AS reason").limit(0)
+    good = trimmed.filter(F.expr(failure).isNull()) if failures else trimmed
+    staged = good.selectExpr(*values).selectExpr("*", *coords)
+    received = [f"CAST(`{c}` AS string) AS `{c}`" for c in trimmed.columns]
+    quarantine = trimmed.selectExpr(*received, f"{failure} AS _failure").filter(F.col("_failure").isNotNull()).selectExpr(
+        *[f"`{c}`" for c in trimmed.columns], "split_part(_failure, ':', 1) AS failed_column", "split_part(_failure, ':', 2) AS reason")
     return staged, quarantine
 
 
