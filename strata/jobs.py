@@ -15,8 +15,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from strata.operators import analytics, audit, deliveries, insights, keyreport, kpi, marts, quality, site_costs
-from strata.plans import corrections, runs, views
+from strata.operators import analytics, audit, deliveries, insights, keyreport, kpi, ledger, marts, quality, site_costs
+from strata.plans import compaction, corrections, runs, views
 from strata.plans.staging import StagingArea
 from strata.plans.store import WarehouseStore
 from strata.plans.withdrawal import withdraw
@@ -514,6 +514,17 @@ def transaction_correction_load(spark, tables_dir):
     return corrections.correct_transactions(replayed_warehouse(spark, tables_dir).fork(scratch_path(spark, "corrected")))
 
 
+def compact_fact_months(spark, tables_dir):
+    """Rewrite the facts of a warehouse loaded delivery by delivery by month: stored parts per month before and after."""
+    return compaction.compact_months(replayed_warehouse(spark, tables_dir).fork(scratch_path(spark, "compacted")))
+
+
+def closed_month_ledger(spark, tables_dir, ledger_path: str | None = None):
+    """Spending booked by delivery: late transactions and corrections never change a closed month."""
+    cost = stage(read_table(spark, tables_dir, COST.name), COST)[0]
+    return ledger.book(ledger.ledger_entries(cost), ledger_path or scratch_path(spark, "ledger"))
+
+
 def publish_semantic_views(spark, tables_dir):
     """Publish the five dashboard views and report their row counts."""
     names = views.publish_views(spark, _warehouse(spark, tables_dir))
@@ -567,6 +578,11 @@ def downtime_outlier_days(spark, tables_dir):
     return analytics.downtime_outlier_days(analytics.unit_days(_warehouse(spark, tables_dir)))
 
 
+def repair_intervals(spark, tables_dir):
+    """Hours each equipment unit ran between large repairs, and since the last one."""
+    return analytics.repair_intervals(_warehouse(spark, tables_dir))
+
+
 def project_overrun_top(spark, tables_dir):
     """The projects with the largest cost overrun against budget, ranked."""
     return analytics.project_overrun_top(_warehouse(spark, tables_dir))

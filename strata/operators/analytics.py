@@ -257,6 +257,31 @@ def approx_fuel_quantiles(mart_equipment: DataFrame, accuracy: int = 10000) -> D
                       F.col("q")[2].alias("p99"))
 
 
+# Repairs ----------------------------------------------------------------------------------
+
+def repair_intervals(w: dict[str, DataFrame], large: float = 10_000) -> DataFrame:
+    """A unit's hours between large repairs: days on which its maintenance costs ``large`` or more.
+
+    Each large repair ends an interval, which holds its day. What follows the last one, or
+    all usage of a unit without one, is an open interval without a repair date. All versions
+    of a unit count together; sums without values are 0.
+    """
+    eq = w["dim_equipment"].select("equipment_sk", "equipment_nk")
+    money = {c: F.coalesce(F.sum(c), F.lit(0)).cast("decimal(38,6)").alias(c) for c in ("maintenance_cost", "operating_hours", "downtime_hours")}
+    days = (w["fact_equipment_usage"].groupBy("equipment_sk", "date_key").agg(*money.values()).join(eq, "equipment_sk")
+            .groupBy("equipment_nk", F.to_date(F.col("date_key").cast("string"), "yyyyMMdd").alias("day")).agg(*money.values()))
+    unit = Window.partitionBy("equipment_nk").orderBy("day")
+    repaired = F.col("maintenance_cost") >= large
+    numbered = days.withColumn("_interval", F.coalesce(F.sum(repaired.cast("int")).over(
+        unit.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+    rows = numbered.groupBy("equipment_nk", "_interval").agg(
+        F.max(F.when(repaired, F.col("day"))).alias("repair_date"), F.max(F.when(repaired, F.col("maintenance_cost"))).alias("repair_cost"),
+        F.count(F.lit(1)).alias("usage_days"), money["operating_hours"], money["downtime_hours"])
+    before = F.lag("repair_date").over(Window.partitionBy("equipment_nk").orderBy("_interval"))
+    return rows.select("equipment_nk", "repair_date", before.alias("previous_repair"), "repair_cost", "usage_days", "operating_hours",
+                       "downtime_hours")
+
+
 # Site identity ----------------------------------------------------------------------------
 
 def site_links(staged: dict[str, DataFrame]) -> tuple[DataFrame, DataFrame]:

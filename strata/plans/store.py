@@ -12,9 +12,10 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Collection
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from pyspark.sql.utils import AnalysisException
 
 from strata.plans.warehouse import DIMENSIONS, FACTS, SURROGATES, LoadRun
@@ -107,12 +108,23 @@ class WarehouseStore:
         """The latest staging table of each source that came with another delivery than those in ``without``."""
         return {label: parts[max(parts)] for label, parts in self._staged_parts(without).items()}
 
-    def read(self, manifest: Manifest | None) -> dict[str, DataFrame]:
+    @staticmethod
+    def part_of_row() -> Column:
+        """The stored part that a fact row was read from, as its path below the runs."""
+        return F.regexp_extract("_metadata.file_path", r"/runs/(.*)/[^/]*\z", 1)
+
+    def read(self, manifest: Manifest | None, months: Collection[int] | None = None) -> dict[str, DataFrame]:
+        """The tables of a run; with ``months`` (yyyymm), without stored parts of other months.
+
+        Parts that may hold any month are always read, so callers still filter by date.
+        """
         if manifest is None:
             return {}
         out = {}
         for name, paths in manifest.tables.items():
             schema = layouts.schema(layouts.WAREHOUSE_TABLES[name])
+            if months is not None:
+                paths = [p for p in paths if "/_month=" not in p or int(p.rsplit("=", 1)[1]) in months]
             out[name] = (self.spark.read.schema(schema).parquet(*paths) if paths
                          else self.spark.createDataFrame([], schema))
         return out
@@ -144,8 +156,7 @@ class WarehouseStore:
         one new part under ``path``.
         """
         schema, key = layouts.schema(layouts.WAREHOUSE_TABLES[name]), SURROGATES[name][1]
-        folder = F.regexp_extract("_metadata.file_path", r"/runs/(.*)/[^/]*\z", 1)
-        hit = {r[0] for r in (self.spark.read.schema(schema).parquet(*parts).select(key, folder.alias("_folder"))
+        hit = {r[0] for r in (self.spark.read.schema(schema).parquet(*parts).select(key, self.part_of_row().alias("_folder"))
                               .join(ids, key, "left_semi").select("_folder").distinct().collect())} if parts else set()
         touched = [p for p in parts if p.split("/runs/")[1] in hit]
         out = [p for p in parts if p not in touched]

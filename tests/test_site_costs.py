@@ -49,3 +49,27 @@ def test_site_performance_and_allocation(spark, data_root):
         assert set(shares) - {None} == set(made[key]) and (None in shares) == (total == 0 and spent[key] != 0)
         for m, c in made[key].items():
             assert abs(shares[m] - (spent[key] * c / total if c > 0 else 0)) < Decimal("0.01")
+
+
+def test_repair_intervals_walked_day_by_day(spark, data_root):
+    folder = f"{data_root}/sf0.001"
+    tables = jobs.loaded_warehouse(spark, folder).tables
+    unit = {r["equipment_sk"]: r["equipment_nk"] for r in tables["dim_equipment"].collect()}
+    days = defaultdict(lambda: defaultdict(lambda: [0, 0, 0]))
+    for r in tables["fact_equipment_usage"].collect():
+        day = days[unit[r["equipment_sk"]]][r["date_key"]]
+        for i, c in enumerate(("maintenance_cost", "operating_hours", "downtime_hours")):
+            day[i] += r[c] or 0
+    want = set()
+    for nk, by_day in days.items():
+        previous, n, ran, down = None, 0, 0, 0
+        for day, (money, op, dn) in sorted(by_day.items()):
+            n, ran, down = n + 1, ran + op, down + dn
+            if money >= 10_000:
+                want.add((nk, day, previous, money, n, ran, down))
+                previous, n, ran, down = day, 0, 0, 0
+        if n:
+            want.add((nk, None, previous, None, n, ran, down))
+    key = lambda d: d and int(d.strftime("%Y%m%d"))
+    got = {(r[0], key(r[1]), key(r[2]), *r[3:]) for r in map(tuple, jobs.repair_intervals(spark, folder).collect())}
+    assert got == want and any(w[1] for w in want)

@@ -6,12 +6,14 @@ import pytest
 from builders import make_rows, usage_row
 from test_load_run import production
 
-from strata.operators import kpi
+from strata.operators import kpi, ledger
 from strata.plans import runs, views
+from strata.plans.compaction import compact_months
 from strata.plans.corrections import correct_transactions
 from strata.plans.store import WarehouseStore
 from strata.session import scratch_path
 from strata.sources import layouts
+from strata.sources.extracts import COST, stage
 from strata.streaming.deliveries import latest_kpi
 
 
@@ -89,3 +91,38 @@ def test_status_of_served_views(spark, replayed):
     assert {t.name for t in spark.catalog.listTables()} == before
     for name in ("VW_Tableau_Old", "vw_other", "VW_EQUIPMENT_DAILY"):
         spark.catalog.dropTempView(name)
+
+
+def test_compaction_by_month(spark, extracts, replayed):
+    store = replayed.fork(scratch_path(spark, "compact-test"))
+    facts = {t: rows(store, t) for t in ("fact_production", "fact_transaction", "fact_equipment_usage")}
+    report = {tuple(r)[:3]: tuple(r)[3:] for r in compact_months(store).collect()}
+    # Transactions 1 to 3 came first, transactions 4 and 5 with later deliveries.
+    assert report["fact_transaction", 2024, 1] == (5, 3, 1) and report["fact_production", 2024, 1] == (3, 3, 1)
+    assert {t: rows(store, t) for t in facts} == facts
+    latest = store.latest()
+    assert store.read(latest, months=[202402])["fact_transaction"].count() == 0
+    assert store.read(latest, months=[202401])["fact_transaction"].count() == 5
+    assert all(r["parts_before"] == r["parts_after"] == 1 for r in compact_months(store).collect())
+    assert store.latest().seq == latest.seq
+    late = {**extracts, "cost_ledger": make_rows(spark, layouts.COST_LEDGER, [cost(1, 4, "0"), cost(9, 4, "1", date="20240401")])}
+    for s in (store, plain := replayed.fork(scratch_path(spark, "plain-test"))):
+        runs.load_newest(s, {"cost_ledger": late["cost_ledger"]})
+    ids = lambda s: {tuple(v for k, v in r.asDict().items() if k != "transaction_sk")
+                     for r in s.read(s.latest())["fact_transaction"].collect()}
+    assert ids(store) == ids(plain) and len(ids(store)) == 6
+    correct_transactions(store)
+    assert len(rows(store, "fact_transaction")) == 6
+
+
+def test_ledger_of_closed_months(spark, extracts):
+    d = Decimal
+    want = [(1, 1, 2024, 1, 2024, 1, "current", d(10)), (1, 2, 2024, 2, 2024, 1, "correction", d(89)), (1, 3, 2024, 3, 2024, 1, "correction", d(-87)),
+            (2, 1, 2024, 1, 2024, 1, "current", d(20)), (2, 2, 2024, 2, 2024, 2, "correction", d(-20)), (3, 1, 2024, 1, 2024, 1, "current", d(30)),
+            (4, 2, 2024, 2, 2024, 1, "late", d(5)), (5, 3, 2024, 3, 2024, 1, "late", d(1))]
+    staged = stage(extracts["cost_ledger"], COST)[0]
+    path = scratch_path(spark, "ledger-test")
+    first = ledger.book(ledger.ledger_entries(staged.filter("batch_id < 3")), path).collect()
+    both = ledger.book(ledger.ledger_entries(staged), path).collect()
+    assert sorted(tuple(r) for r in both) == want and {tuple(r) for r in first} == {w for w in want if w[1] < 3}
+    assert ledger.book(ledger.ledger_entries(staged), path).count() == len(want)
