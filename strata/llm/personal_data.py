@@ -49,14 +49,15 @@ _FOLDABLE = re.compile("[" + re.escape("".join(_FOLD)) + "]")
 _NUMBER_WORD = "(?:" + "|".join(DIGITS) + ")"
 _SPELLED = re.compile(rf"(?<![A-Za-z]){_NUMBER_WORD}(?:[ -]+(?:{_NUMBER_WORD}|[0-9]+))*[ -]+{_NUMBER_WORD}(?![A-Za-z])", re.I)
 _PART = re.compile(rf"{_NUMBER_WORD}|[0-9]+", re.I)
-_AT = r"(?:\s*[\[({<]\s*(?:at|@)\s*[\])}>]\s*)"
-_DOT = r"(?:\s*[\[({<]\s*(?:dot|\.)\s*[\])}>]\s*|\s+dot\s+)"
+# White space before a mark is only taken from its start, so that long runs cost no more than their length.
+_AT = r"(?:(?<!\s)\s*+[\[({<]\s*(?:at|@)\s*[\])}>]\s*)"
+_DOT = r"(?:(?<!\s)\s*+[\[({<]\s*(?:dot|\.)\s*[\])}>]\s*|(?<!\s)\s++dot\s+)"
 # Either the at sign is in brackets, or "at" and "dot" are both spelled out.
 _ADDRESS = re.compile(rf"(?P<at>{_AT})[A-Za-z0-9-]+(?:(?:{_DOT}|\.)[A-Za-z0-9-]+)+"
-                      rf"|(?P<word>\s+at\s+|@)[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*{_DOT}[A-Za-z0-9-]+(?:(?:{_DOT}|\.)[A-Za-z0-9-]+)*", re.I)
+                      rf"|(?P<word>(?<!\s)\s++at\s+|@)[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*{_DOT}[A-Za-z0-9-]+(?:(?:{_DOT}|\.)[A-Za-z0-9-]+)*", re.I)
 _DOTS = re.compile(_DOT, re.I)
 _DOTTED_NAME = re.compile(rf"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++(?:{_DOT}[A-Za-z0-9._%+-]++)++", re.I)
-_HOST = re.compile(r"(@|\s+at\s+)[A-Za-z0-9-]+\.[A-Za-z0-9-]", re.I)
+_HOST = re.compile(r"(@|(?<!\s)\s++at\s+)[A-Za-z0-9-]+\.[A-Za-z0-9-]", re.I)
 _NUMBER_DOT = re.compile(rf"(?<=[0-9)])(?:{_DOT})(?=[0-9(])", re.I)
 _HINT = re.compile(r"[\[({<]\s*(?:at|@|dot|\.)\s*[\])}>]|\sdot\s", re.I)
 
@@ -181,17 +182,16 @@ def _goes_on(text: str, part: Span, whole: Span) -> bool:
 def find_spans(text: str) -> tuple[list[Span], list[Span]]:
     """Plain spans, and all spans: the plain ones with the disguised ones that overlap none of their kind.
 
-    Where disguised dots continue a plain span, the whole stands in its place.
+    Where disguised dots continue a plain span, the whole stands beside it.
     """
     order = lambda s: (s[1], KINDS.index(s[0]), s[2])
     plain = sorted(plain_spans(text), key=order)
-    extra, parts = [], set()
+    extra = []
     for span in disguised_spans(text):
         met = [p for p in plain if p[0] == span[0] and p[1] < span[2] and span[1] < p[2]]
-        if all(_goes_on(text, p, span) for p in met):
+        if span not in plain and all(_goes_on(text, p, span) for p in met):
             extra.append(span)
-            parts.update(met)
-    return plain, sorted([p for p in plain if p not in parts] + extra, key=order)
+    return plain, sorted(plain + extra, key=order)
 
 
 def _written(spans: list[Span]) -> str:
@@ -202,8 +202,8 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     """Counts per kind, a hash of the plain spans and all spans (kind:start:end) of every row.
 
     Positions are code points, ends exclusive. ``n_*`` count the plain spans; ``spans`` also
-    holds the disguised ones, and a plain one that disguised dots continue in its whole
-    length. A missing text counts as empty; repeated rows are searched each; an empty table
+    holds the disguised ones, among them the whole of a plain one that disguised dots
+    continue. A missing text counts as empty; repeated rows are searched each; an empty table
     gives no rows.
     """
     def search(batches):

@@ -43,7 +43,7 @@ def share_targets(sizes: dict, weights: dict, share: float, most: float) -> dict
 
 def mix_sources(docs: DataFrame, weigh: Callable[[Sequence[str | None]], dict] = cycle_weights, share: float = 1.5,
                 most: float = 2.0, seed: int = 11) -> DataFrame:
-    """How often each document is taken: doc_id, source, size, source_size, target, copies, taken.
+    """How often each document is taken: doc_id, size, source_size, target, taken, source, copies.
 
     ``size`` counts words; a missing text has none. ``weigh`` gives each source's weight
     (sources are as few as the weights a caller can name). The offset comes from ``seed``
@@ -71,7 +71,7 @@ def mix_sources(docs: DataFrame, weigh: Callable[[Sequence[str | None]], dict] =
     return (ordered.join(broadcast_if_small(parts), F.col("part").eqNullSafe(F.col("p")) & F.col("source").eqNullSafe(F.col("s")))
             .join(plan, F.col("source").eqNullSafe(F.col("plan_source")))
             .withColumn("copies", crossed.cast("bigint"))
-            .select("doc_id", "source", "size", "source_size", "target", "copies", (F.col("copies") * F.col("size")).alias("taken")))
+            .select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"), "source", "copies"))
 
 
 def take_mixture(docs: DataFrame, mixed: DataFrame) -> DataFrame:

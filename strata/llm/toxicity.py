@@ -6,8 +6,7 @@ together) and takes log-odds with a Dirichlet prior proportional to the form's o
 frequency. Forms that are surely toxic score their log-odds, every other word a small
 penalty. One pass over a text then finds all its maximal-scoring segments. The best
 segment of harmless text grows with the logarithm of its length (extreme-value theory), so
-segments count by what they exceed that by, and a logistic curve turns the sum into a
-probability.
+a logistic curve over the best segment's score and that logarithm gives the probability.
 """
 
 from __future__ import annotations
@@ -15,7 +14,7 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -35,26 +34,27 @@ def forms(word: str) -> set[str]:
 
 
 def segments(hits: Sequence[tuple[int, float]], gap: float) -> list[tuple[int, int, float]]:
-    """All maximal-scoring segments (first word, last word, score), in one pass.
+    """All maximal-scoring segments (first word, last word, score), in linear time.
 
     ``hits`` are the positions and scores of scoring words; every word between costs ``gap``.
+    Each segment remembers the nearest one before it that starts from a lower sum, so no
+    search looks at a segment twice.
     """
-    found: list[tuple[int, int, float, float]] = []  # first, last, sum before, sum after
+    found: list[tuple[int, int, float, float, int]] = []  # first, last, sum before, sum after, nearest lower
     total, last = 0.0, -1
     for at, score in hits:
         before = total - gap * (at - last - 1)
         total, last = before + score, at
-        first, low = at, before
-        while found:
-            j = len(found) - 1
-            while j >= 0 and found[j][2] >= low:
-                j -= 1
-            if j < 0 or found[j][3] >= total:
+        first, low, lower = at, before, len(found) - 1
+        while True:
+            while lower >= 0 and found[lower][2] >= low:
+                lower = found[lower][4]
+            if lower < 0 or found[lower][3] >= total:
                 break
-            first, low = found[j][0], found[j][2]
-            del found[j:]
-        found.append((first, at, low, total))
-    return [(a, b, after - before) for a, b, before, after in found]
+            joined, (first, _, low, _, lower) = lower, found[lower]
+            del found[joined:]
+        found.append((first, at, low, total, lower))
+    return [(a, b, after - before) for a, b, before, after, _ in found]
 
 
 class _Scores(dict):
@@ -74,9 +74,9 @@ class _Scores(dict):
 class ToxicityModel:
     lexicon: dict[str, float] = field(default_factory=dict)
     gap: float = 0.1
-    decay: float = 1.0        # how fast high segment scores thin out in harmless text
     intercept: float = -3.0
-    slope: float = 1.0
+    slope: float = 1.0        # what a point of the best segment's score adds
+    length: float = 0.0       # what a longer text adds, by the logarithm of its words
 
     def passages(self, text: str | None, scores: _Scores | None = None) -> tuple[list[tuple[int, int, float]], int]:
         """Maximal-scoring segments of a text, and its number of words."""
@@ -85,13 +85,10 @@ class ToxicityModel:
         values = list(map(scores.__getitem__, words))
         return segments([(i, v) for i, v in enumerate(values) if v], self.gap) if any(values) else [], len(words)
 
-    def excess(self, found: Iterable[tuple[int, int, float]], n_words: int) -> float:
-        """What the segments exceed the best of as much harmless text by, summed up."""
-        chance = math.log(n_words + 1)
-        return sum(max(0.0, self.decay * score - chance) for _, _, score in found)
-
-    def probability(self, excess: float) -> float:
-        return 1 / (1 + math.exp(-max(-50.0, min(50.0, self.intercept + self.slope * excess))))
+    def probability(self, best: float, n_words: int = 0) -> float:
+        """Of a text with so many words, whose best segment scores ``best`` (0: it has none)."""
+        odds = self.intercept + self.slope * best + self.length * math.log(n_words + 1)
+        return 1 / (1 + math.exp(-max(-50.0, min(50.0, odds))))
 
 
 def _form_counts(batches):
@@ -104,34 +101,25 @@ def _form_counts(batches):
                                               pa.array(list(seen.values()), pa.int64())], names=["form", "toxic", "n"])
 
 
-def _decay(share: float, score: float, gap: float) -> float:
-    """The positive root x of share * e^(x score) + (1 - share) * e^(-x gap) = 1."""
-    low, high = 0.0, 50.0 / score
-    for _ in range(60):
-        x = (low + high) / 2
-        low, high = (x, high) if share * math.exp(x * score) + (1 - share) * math.exp(-x * gap) < 1 else (low, x)
-    return low
-
-
-def _logistic(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
-    """Intercept and slope by Newton's method, with a weak pull towards small values."""
-    design, w = np.stack([np.ones_like(x), x], 1), np.zeros(2)
+def _logistic(x: np.ndarray, y: np.ndarray) -> list[float]:
+    """Intercept and slopes by Newton's method, with a weak pull towards small values."""
+    design, w = np.column_stack([np.ones(len(x)), x]), np.zeros(1 + x.shape[1])
     for _ in range(50):
         p = 1 / (1 + np.exp(-np.clip(design @ w, -30, 30)))
-        step = np.linalg.solve((design * (p * (1 - p))[:, None]).T @ design + 0.1 * np.eye(2), design.T @ (y - p) - 0.1 * w)
+        step = np.linalg.solve((design * (p * (1 - p))[:, None]).T @ design + 0.1 * np.eye(len(w)), design.T @ (y - p) - 0.1 * w)
         w = w + step
         if np.abs(step).max() < 1e-6:
             break
-    return float(w[0]), float(w[1])
+    return w.tolist()
 
 
 def train(docs: DataFrame, labels: DataFrame, gap: float = 0.1, prior: float = 100.0, sureness: float = 4.0,
-          max_forms: int = 50_000, calibration_rows: int = 20_000) -> ToxicityModel:
+          least: float = 1.0, calibration_rows: int = 20_000) -> ToxicityModel:
     """Fit a model to documents (doc_id, text) with labels (doc_id, toxic).
 
     Word forms are counted over all labelled documents. The lexicon holds the forms whose
-    log-odds lie ``sureness`` standard deviations over 0, at most ``max_forms`` of the surest.
-    The curve from excess to probability is fitted to at most ``calibration_rows`` labelled
+    log-odds are at least ``least`` and lie ``sureness`` standard deviations over 0.
+    The curve from scores to probability is fitted to at most ``calibration_rows`` labelled
     documents. Labels that are missing, or contradict each other for a document, are left
     out; without both kinds of labels the model finds nothing.
     """
@@ -151,18 +139,16 @@ def train(docs: DataFrame, labels: DataFrame, gap: float = 0.1, prior: float = 1
     odds = lambda y, n: F.log((F.col(y) + pseudo) / F.greatest(F.lit(n + prior) - F.col(y) - pseudo, F.lit(0.5)))
     rated = counted.withColumns({"score": odds("y1", n1) - odds("y0", n0),
                                  "sd": F.sqrt(1 / (F.col("y1") + pseudo) + 1 / (F.col("y0") + pseudo))})
-    best = rated.where(F.col("score") > sureness * F.col("sd")).orderBy(F.desc(F.col("score") / F.col("sd")), "form").limit(
-        max_forms).collect()
-    if not best:
+    sure = rated.where((F.col("score") > sureness * F.col("sd")) & (F.col("score") >= least)).select("form", "score").collect()
+    if not sure:
         return ToxicityModel(gap=gap)
-    lexicon = {r["form"]: r["score"] for r in best}
-    share = min(0.01, (sum(r["y0"] for r in best) + 1) / (n0 * 100))
-    model = ToxicityModel(lexicon, gap, _decay(share, float(np.median(list(lexicon.values()))), gap))
+    model = ToxicityModel({r["form"]: r["score"] for r in sure}, gap)
     sample = labelled.orderBy(F.xxhash64("_id")).select("_id", "toxic").limit(calibration_rows)
     measured = _measured(labelled.select(F.col("_id").alias("doc_id"), "text").join(
         F.broadcast(sample.select(F.col("_id").alias("doc_id"))), "doc_id", "left_semi"), model)
-    rows = measured.select("doc_id", "excess").join(known.withColumnRenamed("_id", "doc_id"), "doc_id").collect()
-    model.intercept, model.slope = _logistic(np.array([r["excess"] for r in rows]), np.array([float(r["toxic"]) for r in rows]))
+    rows = measured.select("doc_id", "best", "n_words").join(known.withColumnRenamed("_id", "doc_id"), "doc_id").collect()
+    model.intercept, model.slope, model.length = _logistic(np.array([(r["best"], math.log(r["n_words"] + 1)) for r in rows]),
+                                                           np.array([float(r["toxic"]) for r in rows]))
     return model
 
 
@@ -171,15 +157,17 @@ def _measured(docs: DataFrame, model: ToxicityModel) -> DataFrame:
         scores = _Scores(model.lexicon)
         for batch in batches:
             found = [model.passages(t, scores) for t in batch.column("text").to_pylist()]
-            excess = [model.excess(*f) for f in found]
+            best = [max((s for _, _, s in f), default=0.0) for f, _ in found]
+            n_words = [n for _, n in found]
             spans = [[{"first_word": a, "last_word": b, "score": s} for a, b, s in f] for f, _ in found]
             yield pa.RecordBatch.from_arrays([
-                batch.column("doc_id"), pa.array(excess, pa.float64()), pa.array(map(model.probability, excess), pa.float64()),
+                batch.column("doc_id"), pa.array(best, pa.float64()), pa.array(n_words, pa.int64()),
+                pa.array(map(model.probability, best, n_words), pa.float64()),
                 pa.array(spans, pa.list_(pa.struct([("first_word", pa.int32()), ("last_word", pa.int32()), ("score", pa.float64())])))],
-                names=["doc_id", "excess", "score", "passages"])
+                names=["doc_id", "best", "n_words", "score", "passages"])
 
     return docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string")).mapInArrow(
-        measure, "doc_id bigint, excess double, score double, "
+        measure, "doc_id bigint, best double, n_words bigint, score double, "
                  "passages array<struct<first_word:int,last_word:int,score:double>>")
 
 

@@ -219,7 +219,9 @@ def test_personal_data_plain_and_disguised():
 ])
 def test_disguised_dots(kind, hidden):
     text = f"so: {hidden}, 3 dot 5"
-    assert [(k, text[a:b]) for k, a, b in personal_data.find_spans(text)[1]] == [(kind, hidden)]
+    plain, found = personal_data.find_spans(text)
+    assert set(plain) <= set(found)
+    assert [(k, text[a:b]) for k, a, b in found if (k, a, b) not in plain] == [(kind, hidden)]
 
 
 def test_url_rules(spark):
@@ -232,3 +234,20 @@ def test_url_rules(spark):
                    **{i: ("", "", None, "allow") for i in (5, 6, 7, 9)}, 8: ("x.example.com", "/de/", "example.com/de/", "block"),
                    10: ("net", "", None, "allow")}
     assert url_rules.judge_urls(pages.limit(0)).count() == 0
+
+
+def test_scattered_toxic_words_take_linear_time():
+    # Ever lower starts leave every segment on its own, each with all earlier ones above it.
+    hits = [(3 * i, 1.0) for i in range(200_000)]
+    assert len(toxicity.segments(hits, 1.0)) == len(hits)
+
+
+def test_plain_address_stays_beside_its_longer_form():
+    text = "write to lee@mail.example [dot] org"
+    plain, found = personal_data.find_spans(text)
+    assert plain == [("email", 9, 25)] and found == [("email", 9, 25), ("email", 9, 35)]
+
+
+def test_long_white_space_beside_a_disguise():
+    text = "jo [at] mail [dot] example" + " " * 1_000_000 + "end"
+    assert personal_data.find_spans(text) == ([], [("email", 0, 26)])
