@@ -25,7 +25,9 @@ from strata.llm.common import broadcast_if_small, settle
 
 _WORD = re.compile(r"[^\W\d_]+")
 _STEMS = (4, 5, 6)
-_CACHE = 200_000
+# Words whose scores, and word forms whose counts, a task holds at once.
+_CACHE = 100_000
+_COUNTED = 100_000
 
 
 def forms(word: str) -> set[str]:
@@ -92,13 +94,22 @@ class ToxicityModel:
 
 
 def _form_counts(batches):
+    """(form, toxic, documents) rows, handed on before they take much memory."""
     for batch in batches:
         counts = {0: Counter(), 1: Counter()}
-        for text, toxic in zip(batch.column("text").to_pylist(), batch.column("toxic").to_pylist()):
-            counts[toxic].update(set().union(*map(forms, set(_WORD.findall((text or "").lower())))))
-        for toxic, seen in counts.items():
-            yield pa.RecordBatch.from_arrays([pa.array(list(seen), pa.string()), pa.array([toxic] * len(seen), pa.int32()),
-                                              pa.array(list(seen.values()), pa.int64())], names=["form", "toxic", "n"])
+        for i, (text, toxic) in enumerate(zip(batch.column("text"), batch.column("toxic").to_pylist()), 1):
+            counts[toxic].update(set().union(*map(forms, set(_WORD.findall((text.as_py() or "").lower())))))
+            if i < len(batch) and len(counts[toxic]) < _COUNTED:
+                continue
+            yield from _as_rows(counts)
+            counts = {0: Counter(), 1: Counter()}
+
+
+def _as_rows(counts: dict[int, Counter]):
+    for toxic, seen in counts.items():
+        if seen:
+            yield pa.RecordBatch.from_arrays([pa.array(seen, pa.string()), pa.array([toxic] * len(seen), pa.int32()),
+                                              pa.array(seen.values(), pa.int64())], names=["form", "toxic", "n"])
 
 
 def _logistic(x: np.ndarray, y: np.ndarray) -> list[float]:
@@ -156,7 +167,7 @@ def _measured(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     def measure(batches):
         scores = _Scores(model.lexicon)
         for batch in batches:
-            found = [model.passages(t, scores) for t in batch.column("text").to_pylist()]
+            found = [model.passages(t.as_py(), scores) for t in batch.column("text")]
             best = [max((s for _, _, s in f), default=0.0) for f, _ in found]
             n_words = [n for _, n in found]
             spans = [[{"first_word": a, "last_word": b, "score": s} for a, b, s in f] for f, _ in found]
