@@ -5,7 +5,8 @@ The folder holds ``production_log``, ``equipment_usage_log``, ``cost_ledger`` an
 tables once per session as one committed run on top of the existing equipment history
 (``loaded_warehouse``) and query the written tables; jobs about the raw deliveries read
 the extracts directly. Every job returns a lazy DataFrame.
-Dashboard jobs use the default selection: every subject, year and region on offer.
+Dashboard jobs take a ``selection`` of subjects, years and regions (``kpi.Slice``); without
+one they cover every subject, year and region on offer.
 """
 
 from __future__ import annotations
@@ -15,7 +16,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from strata.operators import analytics, audit, deliveries, insights, keyreport, kpi, ledger, marts, quality, site_costs
+from strata.operators import (analytics, audit, dated_history, deliveries, insights, keyreport, kpi, ledger, marts, quality,
+                              site_costs)
 from strata.plans import compaction, corrections, runs, views
 from strata.plans.staging import StagingArea
 from strata.plans.store import WarehouseStore
@@ -99,8 +101,11 @@ def _cube(spark: SparkSession, tables_dir: str) -> DataFrame:
     return kpi.kpi_monthly(_warehouse(spark, tables_dir))
 
 
-def _sliced(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return kpi.slice_kpis(_cube(spark, tables_dir))
+EVERYTHING = kpi.Slice()
+
+
+def _sliced(spark: SparkSession, tables_dir: str, selection: kpi.Slice) -> DataFrame:
+    return kpi.slice_kpis(_cube(spark, tables_dir), selection)
 
 
 # Warehouse tables -------------------------------------------------------------------------
@@ -189,9 +194,9 @@ def kpi_monthly(spark, tables_dir):
 
 # Dashboard slice ----------------------------------------------------------------------------
 
-def slice_kpis(spark, tables_dir):
-    """The cube rows of the default selection: every subject, year and region offered."""
-    return _sliced(spark, tables_dir)
+def slice_kpis(spark, tables_dir, selection: kpi.Slice = EVERYTHING):
+    """The cube rows of the selected subjects, years and regions."""
+    return _sliced(spark, tables_dir, selection)
 
 
 def facet_values(spark, tables_dir):
@@ -199,80 +204,80 @@ def facet_values(spark, tables_dir):
     return kpi.facet_values(_cube(spark, tables_dir))
 
 
-def facet_summary(spark, tables_dir):
+def facet_summary(spark, tables_dir, selection: kpi.Slice = EVERYTHING):
     """Selected versus available values per dashboard filter."""
-    return kpi.facet_summary(_cube(spark, tables_dir))
+    return kpi.facet_summary(_cube(spark, tables_dir), selection)
 
 
-def kpi_totals(spark, tables_dir):
+def kpi_totals(spark, tables_dir, selection: kpi.Slice = EVERYTHING):
     """Headline totals of the selected slice; empty sums are 0."""
-    return kpi.kpi_totals(_sliced(spark, tables_dir))
+    return kpi.kpi_totals(_sliced(spark, tables_dir, selection))
 
 
-def kpi_ratios(spark, tables_dir):
+def kpi_ratios(spark, tables_dir, selection: kpi.Slice = EVERYTHING):
     """Headline ratios of the slice's totals; a zero denominator gives 0."""
-    return kpi.kpi_ratios(kpi.kpi_totals(_sliced(spark, tables_dir)))
+    return kpi.kpi_ratios(kpi.kpi_totals(_sliced(spark, tables_dir, selection)))
 
 
-def subject_row_count(spark, tables_dir):
+def subject_row_count(spark, tables_dir, selection: kpi.Slice = EVERYTHING):
     """Number of sliced cube rows per subject area."""
-    return kpi.subject_row_count(_sliced(spark, tables_dir))
+    return kpi.subject_row_count(_sliced(spark, tables_dir, selection))
 
 
-def production_by_month(spark, tables_dir):
+def production_by_month(spark, tables_dir, selection: kpi.Slice = EVERYTHING):
     """Production volume and cost per month of the slice, with period labels."""
-    return kpi.production_by_month(_sliced(spark, tables_dir))
+    return kpi.production_by_month(_sliced(spark, tables_dir, selection))
 
 
-def equipment_by_month(spark, tables_dir):
+def equipment_by_month(spark, tables_dir, selection: kpi.Slice = EVERYTHING):
     """Equipment hours, fuel, maintenance and downtime ratio per month of the slice."""
-    return kpi.equipment_by_month(_sliced(spark, tables_dir))
+    return kpi.equipment_by_month(_sliced(spark, tables_dir, selection))
 
 
-def financial_by_month(spark, tables_dir):
+def financial_by_month(spark, tables_dir, selection: kpi.Slice = EVERYTHING):
     """Budget, actual cost and variance per month of the slice."""
-    return kpi.financial_by_month(_sliced(spark, tables_dir))
+    return kpi.financial_by_month(_sliced(spark, tables_dir, selection))
 
 
-def production_by_region(spark, tables_dir):
+def production_by_region(spark, tables_dir, selection: kpi.Slice = EVERYTHING):
     """Production volume and cost per region of the slice."""
-    return kpi.production_by_region(_sliced(spark, tables_dir))
+    return kpi.production_by_region(_sliced(spark, tables_dir, selection))
 
 
-def equipment_by_region(spark, tables_dir):
+def equipment_by_region(spark, tables_dir, selection: kpi.Slice = EVERYTHING):
     """Equipment hours, maintenance and downtime ratio per region of the slice."""
-    return kpi.equipment_by_region(_sliced(spark, tables_dir))
+    return kpi.equipment_by_region(_sliced(spark, tables_dir, selection))
 
 
-def financial_by_region(spark, tables_dir):
+def financial_by_region(spark, tables_dir, selection: kpi.Slice = EVERYTHING):
     """Actual cost per region of the slice."""
-    return kpi.financial_by_region(_sliced(spark, tables_dir))
+    return kpi.financial_by_region(_sliced(spark, tables_dir, selection))
 
 
-def budget_vs_actual_long(spark, tables_dir):
+def budget_vs_actual_long(spark, tables_dir, selection: kpi.Slice = EVERYTHING):
     """Monthly budget and actual cost in long form, one row per month and kind."""
-    return kpi.budget_vs_actual_long(kpi.financial_by_month(_sliced(spark, tables_dir)))
+    return kpi.budget_vs_actual_long(kpi.financial_by_month(_sliced(spark, tables_dir, selection)))
 
 
 # Findings and data tabs -------------------------------------------------------------------
 
-def trend_insight(spark, tables_dir, measure: str = "total_produced_volume"):
+def trend_insight(spark, tables_dir, measure: str = "total_produced_volume", selection: kpi.Slice = EVERYTHING):
     """One trend finding for a monthly measure of the slice (peak, trough, change, direction)."""
-    sliced = _sliced(spark, tables_dir)
+    sliced = _sliced(spark, tables_dir, selection)
     by_month = {m: f for f, ms in ((kpi.production_by_month, kpi.PRODUCTION_MEASURES),
                                    (kpi.equipment_by_month, kpi.EQUIPMENT_MEASURES + ["downtime_ratio"]),
                                    (kpi.financial_by_month, kpi.FINANCIAL_MEASURES)) for m in ms}
     return insights.trend_insight(by_month[measure](sliced), measure)
 
 
-def trend_insight_suite(spark, tables_dir):
+def trend_insight_suite(spark, tables_dir, selection: kpi.Slice = EVERYTHING):
     """All seven dashboard trend findings of the slice from one aggregate."""
-    return insights.trend_insight_suite([insights.suite_points(_sliced(spark, tables_dir))])
+    return insights.trend_insight_suite([insights.suite_points(_sliced(spark, tables_dir, selection))])
 
 
-def region_concentration(spark, tables_dir):
+def region_concentration(spark, tables_dir, selection: kpi.Slice = EVERYTHING):
     """Top region per series, its share of the total and a flag above one half."""
-    sliced = _sliced(spark, tables_dir)
+    sliced = _sliced(spark, tables_dir, selection)
     return insights.region_concentration([
         ("produced_volume", kpi.production_by_region(sliced), "total_produced_volume"),
         ("actual_cost", kpi.financial_by_region(sliced), "total_actual_cost"),
@@ -280,68 +285,68 @@ def region_concentration(spark, tables_dir):
     ])
 
 
-def equipment_condition(spark, tables_dir):
+def equipment_condition(spark, tables_dir, selection: kpi.Slice = EVERYTHING):
     """Equipment condition of the slice from its downtime share, with per-hour figures."""
-    return insights.equipment_condition(kpi.kpi_totals(_sliced(spark, tables_dir)))
+    return insights.equipment_condition(kpi.kpi_totals(_sliced(spark, tables_dir, selection)))
 
 
-def financial_condition(spark, tables_dir):
+def financial_condition(spark, tables_dir, selection: kpi.Slice = EVERYTHING):
     """Spending against budget for the slice: over, under or on budget."""
-    return insights.financial_condition(kpi.kpi_totals(_sliced(spark, tables_dir)))
+    return insights.financial_condition(kpi.kpi_totals(_sliced(spark, tables_dir, selection)))
 
 
-def overview_finance_status(spark, tables_dir):
+def overview_finance_status(spark, tables_dir, selection: kpi.Slice = EVERYTHING):
     """Status from the sign of the slice's total cost variance alone."""
-    return insights.overview_finance_status(kpi.kpi_totals(_sliced(spark, tables_dir)))
+    return insights.overview_finance_status(kpi.kpi_totals(_sliced(spark, tables_dir, selection)))
 
 
-def top_ratio_region(spark, tables_dir):
+def top_ratio_region(spark, tables_dir, selection: kpi.Slice = EVERYTHING):
     """The region with the highest downtime ratio in the slice."""
-    return insights.top_ratio_region(kpi.equipment_by_region(_sliced(spark, tables_dir)))
+    return insights.top_ratio_region(kpi.equipment_by_region(_sliced(spark, tables_dir, selection)))
 
 
-def formatted_kpi_cards(spark, tables_dir):
+def formatted_kpi_cards(spark, tables_dir, selection: kpi.Slice = EVERYTHING):
     """Display strings for the slice's headline totals and ratios."""
-    totals = kpi.kpi_totals(_sliced(spark, tables_dir))
+    totals = kpi.kpi_totals(_sliced(spark, tables_dir, selection))
     return insights.formatted_kpi_cards(kpi.kpi_ratios(totals, keep_totals=True))
 
 
-def measure_mean_and_distinct(spark, tables_dir, columns=None):
+def measure_mean_and_distinct(spark, tables_dir, columns=None, selection: kpi.Slice = EVERYTHING):
     """Mean and distinct count of listed columns of the slice, tolerant of missing ones."""
     columns = columns or ["year", "month", "region", *kpi.PRODUCTION_MEASURES, *kpi.EQUIPMENT_MEASURES,
                           "avg_utilization_rate", *kpi.FINANCIAL_MEASURES]
-    return insights.measure_mean_and_distinct(_sliced(spark, tables_dir), columns)
+    return insights.measure_mean_and_distinct(_sliced(spark, tables_dir, selection), columns)
 
 
-def view_production_data(spark, tables_dir):
+def view_production_data(spark, tables_dir, selection: kpi.Slice = EVERYTHING):
     """Production data tab: sliced production rows with production columns."""
-    return kpi.view_production_data(_sliced(spark, tables_dir))
+    return kpi.view_production_data(_sliced(spark, tables_dir, selection))
 
 
-def view_equipment_monthly_data(spark, tables_dir):
+def view_equipment_monthly_data(spark, tables_dir, selection: kpi.Slice = EVERYTHING):
     """Equipment data tab: sliced equipment rows with hour, fuel and maintenance totals."""
-    return kpi.view_equipment_monthly_data(_sliced(spark, tables_dir))
+    return kpi.view_equipment_monthly_data(_sliced(spark, tables_dir, selection))
 
 
-def view_financial_data(spark, tables_dir):
+def view_financial_data(spark, tables_dir, selection: kpi.Slice = EVERYTHING):
     """Financial data tab: sliced financial rows with budget, actual and variance."""
-    return kpi.view_financial_data(_sliced(spark, tables_dir))
+    return kpi.view_financial_data(_sliced(spark, tables_dir, selection))
 
 
-def view_monthly_raw(spark, tables_dir):
+def view_monthly_raw(spark, tables_dir, selection: kpi.Slice = EVERYTHING):
     """Monthly raw data tab: all sixteen columns of the slice, ordered."""
-    return kpi.view_monthly_raw(_sliced(spark, tables_dir))
+    return kpi.view_monthly_raw(_sliced(spark, tables_dir, selection))
 
 
-def view_equipment_daily_detail(spark, tables_dir):
+def view_equipment_daily_detail(spark, tables_dir, selection: kpi.Slice = EVERYTHING):
     """Daily equipment rows of the selected years and regions."""
     daily = marts.equipment_daily(marts.mart_equipment(_warehouse(spark, tables_dir)))
-    return kpi.view_equipment_daily_detail(daily)
+    return kpi.view_equipment_daily_detail(daily, selection)
 
 
-def daily_series(spark, tables_dir, measure: str = "total_operating_hours"):
+def daily_series(spark, tables_dir, measure: str = "total_operating_hours", selection: kpi.Slice = EVERYTHING):
     """One equipment measure summed per day of the daily detail, with dated labels."""
-    return kpi.daily_series(view_equipment_daily_detail(spark, tables_dir), measure)
+    return kpi.daily_series(view_equipment_daily_detail(spark, tables_dir, selection), measure)
 
 
 # Audits and checks --------------------------------------------------------------------------
@@ -663,3 +668,10 @@ def equipment_asof_binding(spark, tables_dir):
     staged = stage_all(read_extracts(spark, tables_dir))[0]
     versions = read_table(spark, tables_dir, "equipment_versions")
     return deliveries.equipment_asof_binding(staged["equipment"], versions, shuffle_partitions(spark))
+
+
+def equipment_history_by_date(spark, tables_dir):
+    """The equipment history rebuilt by usage date, with the usage facts of each version."""
+    run = loaded_warehouse(spark, tables_dir)
+    versions = read_table(spark, tables_dir, "equipment_versions")
+    return dated_history.history_by_date(run.staged["equipment"], versions, run.tables)

@@ -11,7 +11,6 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, functions as F
 
-from strata.operators import marts as mart_ops
 from strata.operators.joins import checked_broadcast
 
 STAGING_NAMES = {"production": "stg_production", "equipment": "stg_alat_berat", "transaction": "stg_transaksi"}
@@ -72,16 +71,20 @@ NATURAL_KEYS = [
 
 
 def uniqueness_check(tables: dict[str, DataFrame]) -> DataFrame:
-    """Key values that occur more than once (NULL keys are not counted)."""
+    """Key values that occur more than once (NULL keys are not counted).
+
+    Each table is read once, and all keys are counted by one shuffle. A unit's
+    ``equipment_nk`` may recur in its history, but not among current versions.
+    """
     frames = []
-    checks = [(t, c, tables[t]) for t, c in NATURAL_KEYS]
-    checks.append(("dim_equipment", "equipment_nk", tables["dim_equipment"].filter("is_current")))
-    for table, col, df in checks:
-        dup = (df.filter(F.col(col).isNotNull()).groupBy(F.col(col).cast("string").alias("key_value"))
-               .agg(F.count(F.lit(1)).alias("occurrences")).filter(F.col("occurrences") > 1))
-        frames.append(dup.select(F.lit(table).alias("table_name"), F.lit(col).alias("key_column"), "key_value",
-                                 F.col("occurrences").cast("bigint")))
-    return _union(frames)
+    for table in dict.fromkeys(t for t, _ in NATURAL_KEYS):
+        keys = {c: f"CAST({c} AS string)" for t, c in NATURAL_KEYS if t == table}
+        if table == "dim_equipment":
+            keys["equipment_nk"] = "IF(is_current, equipment_nk, NULL)"
+        pairs = ", ".join(f"'{c}', {value}" for c, value in keys.items())
+        frames.append(tables[table].selectExpr(f"'{table}' AS table_name", f"stack({len(keys)}, {pairs}) AS (key_column, key_value)"))
+    return (_union(frames).where("key_value IS NOT NULL").groupBy("table_name", "key_column", "key_value")
+            .agg(F.count(F.lit(1)).cast("bigint").alias("occurrences")).where("occurrences > 1"))
 
 
 FOREIGN_KEYS = [
@@ -96,16 +99,25 @@ FOREIGN_KEYS = [
 
 
 def referential_check(tables: dict[str, DataFrame]) -> DataFrame:
-    """Orphan and NULL foreign-key values per fact column (all twelve rows always present)."""
-    frames = []
-    for fact, col, dim in FOREIGN_KEYS:
-        keys = tables[dim].select(F.col(col).alias("_k")).distinct().withColumn("_hit", F.lit(True))
-        probe = tables[fact].select(F.col(col).alias("_k")).join(keys, "_k", "left")
-        frames.append(probe.agg(
-            F.count_if(F.col("_k").isNotNull() & F.col("_hit").isNull()).cast("bigint").alias("orphan_rows"),
-            F.count_if(F.col("_k").isNull()).cast("bigint").alias("null_rows"),
-        ).select(F.lit(fact).alias("fact_table"), F.lit(col).alias("fk_column"), "orphan_rows", "null_rows"))
-    return _union(frames)
+    """Orphan and NULL foreign-key values per fact column (all twelve rows always present).
+
+    Each fact is read once and reduced to its distinct keys with their counts before any
+    join, so a key that many facts share is one row.
+    """
+    names = ["fact_table", "fk_column", "dimension"]
+    session = tables["dim_date"].sparkSession
+    used = [session.createDataFrame([(f, c, d, None, 0) for f, c, d in FOREIGN_KEYS],
+                                    "fact_table string, fk_column string, dimension string, k bigint, n bigint")]
+    for fact in dict.fromkeys(f for f, _, _ in FOREIGN_KEYS):
+        columns = [(c, d) for f, c, d in FOREIGN_KEYS if f == fact]
+        triples = ", ".join(f"'{c}', '{d}', CAST({c} AS bigint)" for c, d in columns)
+        used.append(tables[fact].selectExpr(f"'{fact}' AS fact_table", f"stack({len(columns)}, {triples}) AS (fk_column, dimension, k)")
+                    .groupBy(*names, "k").agg(F.count(F.lit(1)).alias("n")))
+    members = _union([tables[d].selectExpr(f"'{d}' AS dimension", f"CAST({c} AS bigint) AS k") for d, c in
+                      dict.fromkeys((d, c) for _, c, d in FOREIGN_KEYS)]).distinct().withColumn("known", F.lit(True))
+    return _union(used).join(members, ["dimension", "k"], "left").groupBy("fact_table", "fk_column").agg(
+        F.sum(F.expr("IF(k IS NOT NULL AND known IS NULL, n, 0)")).alias("orphan_rows"),
+        F.sum(F.expr("IF(k IS NULL, n, 0)")).alias("null_rows"))
 
 
 REQUIRED = {
@@ -159,13 +171,12 @@ def equipment_daily_coverage(daily: DataFrame) -> DataFrame:
 def period_conformance(tables: dict[str, DataFrame], start: dt.date = dt.date(2024, 1, 1),
                        end: dt.date = dt.date(2025, 12, 31)) -> DataFrame:
     """Rows inside, outside and without a date per subject, against a reporting period."""
-    marts = {"production": mart_ops.mart_production(tables), "equipment": mart_ops.mart_equipment(tables),
-             "financial": mart_ops.mart_financial(tables)}
+    calendar = checked_broadcast(tables["dim_date"].select("date_key", "full_date"))
     frames = []
-    for subject, mart in marts.items():
+    for subject, fact in FACT_BY_SUBJECT.items():
         d = F.col("full_date")
         inside = d.between(F.lit(start), F.lit(end))
-        frames.append(mart.agg(
+        frames.append(tables[fact].select("date_key").join(calendar, "date_key", "left").agg(
             F.count_if(inside).cast("bigint").alias("inside_rows"),
             F.count_if(d.isNotNull() & ~inside).cast("bigint").alias("outside_rows"),
             F.count_if(d.isNull()).cast("bigint").alias("null_date_rows"),
