@@ -30,11 +30,14 @@ def store(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROWS, size: str | None = None) -> DataFrame:
     """Mark a settled table of narrow rows for broadcast if it has at most ``max_rows`` rows.
 
-    A larger one is left to a shuffled join, whose skewed keys adaptive execution splits.
+    For rows of varying width, ``size`` says how many numbers one holds; four count as a row.
+    A larger table is left to a shuffled join, whose skewed keys adaptive execution splits.
     """
+    if size and (df.agg(F.sum(F.expr(size))).first()[0] or 0) > 4 * max_rows:
+        return df
     return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
 
 

@@ -20,6 +20,12 @@ RULES = {
     "too_short": "n_words < 50",
     "repetitive": "100 * n_repeat_words > 50 * n_words",
 }
+# Further rules that count against a document's host, not against the document itself.
+HOST_RULES = {
+    "symbol_heavy": "10 * n_symbols > word_chars",
+    "repeated_lines": "20 * n_dup_lines > n_words",
+    "split_letters": "word_chars < 2 * n_words",
+}
 SIGNALS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 _SCHEMA = "doc_id bigint, host string, " + ", ".join(f"{s} bigint" for s in SIGNALS)
 
@@ -98,23 +104,24 @@ def host_rates(judged: DataFrame, rules: dict[str, str]) -> DataFrame:
 
 
 def host_quality(docs: DataFrame, host: str = "source", rules: dict[str, str] | None = None,
-                 max_rate: float = 0.5, sureness: float = 3.0) -> DataFrame:
+                 host_rules: dict[str, str] | None = None, max_rate: float = 0.5, sureness: float = 3.0) -> DataFrame:
     """Signals and verdict of every document.
 
-    ``base_failed``: the document itself fails a rule. ``host_failed``: for some rule, the
-    host's shrunken failure rate lies over ``max_rate`` by ``sureness`` standard
-    deviations. ``kept``: neither. Documents without a host are judged alone. Repeated rows
+    ``base_failed``: the document itself fails one of ``rules``. ``host_failed``: for one of
+    these or of ``host_rules``, the host's shrunken failure rate lies over ``max_rate`` by
+    ``sureness`` standard deviations. ``kept``: neither. Documents without a host are judged alone. Repeated rows
     count as often as they stand there; an empty table gives no rows; other columns of
     ``docs`` are not read.
     """
-    rules = rules or RULES
-    judged = settle(document_signals(docs, host).withColumns({r: F.expr(c) for r, c in rules.items()}))
+    rules = RULES if rules is None else rules
+    all_rules = rules | (HOST_RULES if host_rules is None else host_rules)
+    judged = settle(document_signals(docs, host).withColumns({r: F.expr(c) for r, c in all_rules.items()}))
     failed = F.lit(False)
-    for rule in rules:
+    for rule in all_rules:
         failed = failed | (F.col(f"{rule}_rate") - sureness * F.col(f"{rule}_sd") > max_rate)
-    hosts = settle(host_rates(judged, rules).withColumn("host_failed", failed))
-    base = F.greatest(*(F.col(r) for r in rules), F.lit(False))
+    hosts = settle(host_rates(judged, all_rules).withColumn("host_failed", failed))
+    base = F.greatest(*(F.col(r) for r in rules), F.lit(False), F.lit(False))
     bad = F.coalesce(F.col("host_failed"), F.lit(False))
     return judged.join(broadcast_if_small(hosts), "host", "left").select(
         "doc_id", *SIGNALS, base.alias("base_failed"), (~base & ~bad).alias("kept"), "host",
-        bad.alias("host_failed"), *(f"{r}_rate" for r in rules))
+        bad.alias("host_failed"), *(f"{r}_rate" for r in all_rules))

@@ -49,6 +49,7 @@ _FOLDABLE = re.compile("[" + re.escape("".join(_FOLD)) + "]")
 _NUMBER_WORD = "(?:" + "|".join(DIGITS) + ")"
 _SPELLED = re.compile(rf"(?<![A-Za-z]){_NUMBER_WORD}(?:[ -]+(?:{_NUMBER_WORD}|[0-9]+))*[ -]+{_NUMBER_WORD}(?![A-Za-z])", re.I)
 _PART = re.compile(rf"{_NUMBER_WORD}|[0-9]+", re.I)
+_OCTET = rf"(?:(?:{_NUMBER_WORD}|[0-9]+)(?:[ -]+(?:{_NUMBER_WORD}|[0-9]+)){{0,2}})"
 # White space before a mark is only taken from its start, so that long runs cost no more than their length.
 _AT = r"(?:(?<!\s)\s*+[\[({<]\s*(?:at|@)\s*[\])}>]\s*)"
 _DOT = r"(?:(?<!\s)\s*+[\[({<]\s*(?:dot|\.)\s*[\])}>]\s*|(?<!\s)\s++dot\s+)"
@@ -56,9 +57,11 @@ _DOT = r"(?:(?<!\s)\s*+[\[({<]\s*(?:dot|\.)\s*[\])}>]\s*|(?<!\s)\s++dot\s+)"
 _ADDRESS = re.compile(rf"(?P<at>{_AT})[A-Za-z0-9-]+(?:(?:{_DOT}|\.)[A-Za-z0-9-]+)+"
                       rf"|(?P<word>(?<!\s)\s++at\s+|@)[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*{_DOT}[A-Za-z0-9-]+(?:(?:{_DOT}|\.)[A-Za-z0-9-]+)*", re.I)
 _DOTS = re.compile(_DOT, re.I)
+_ANY_DOTS = re.compile(rf"{_DOT}|\.", re.I)
 _DOTTED_NAME = re.compile(rf"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++(?:{_DOT}[A-Za-z0-9._%+-]++)++", re.I)
 _HOST = re.compile(r"(@|(?<!\s)\s++at\s+)[A-Za-z0-9-]+\.[A-Za-z0-9-]", re.I)
 _NUMBER_DOT = re.compile(rf"(?<=[0-9)])(?:{_DOT})(?=[0-9(])", re.I)
+_SPELLED_IP = re.compile(rf"(?<![A-Za-z0-9]){_OCTET}(?:(?:{_DOT}|\.){_OCTET}){{3}}(?![A-Za-z0-9])", re.I)
 _HINT = re.compile(r"[\[({<]\s*(?:at|@|dot|\.)\s*[\])}>]|\sdot\s", re.I)
 
 Span = tuple[str, int, int]
@@ -156,13 +159,27 @@ def _number_dots(text: str) -> list[tuple[int, int, str]]:
     return [(*d.span(), ".") for d in _NUMBER_DOT.finditer(text)]
 
 
+def _spelled_octets(text: str) -> list[tuple[int, int, str]]:
+    """Digits and dots of four short spelled-out numbers that dots join into an address."""
+    edits = []
+    for address in _SPELLED_IP.finditer(text):
+        start = address.start()
+        for dot in [*_ANY_DOTS.finditer(text, *address.span()), None]:
+            parts = list(_PART.finditer(text, start, dot.start() if dot else address.end()))
+            edits += [(p.start(), q.start() if q else p.end(), DIGITS.get(p[0].lower(), p[0])) for p, q in zip(parts, [*parts[1:], None])]
+            if dot:
+                edits.append((*dot.span(), "."))
+                start = dot.end()
+    return edits
+
+
 def disguised_spans(text: str) -> list[Span]:
     """Identifiers that only show once the disguises are rewritten, as spans of the source."""
     rewritten, changed = Rewritten(text), False
     if found := [(*m.span(), _FOLD[m[0]]) for m in _FOLDABLE.finditer(text)]:
         rewritten.replace(found)
         changed = True
-    hinted = (_spelled_addresses, _spelled_names, _number_dots) if _HINT.search(rewritten.text) else ()
+    hinted = (_spelled_addresses, _spelled_names, _spelled_octets, _number_dots) if _HINT.search(rewritten.text) else ()
     for edits in (*hinted, _spelled_digits):
         if found := edits(rewritten.text):
             rewritten.replace(found)

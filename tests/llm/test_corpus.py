@@ -213,6 +213,7 @@ def test_personal_data_plain_and_disguised():
 @pytest.mark.parametrize("kind, hidden", [
     # Addresses and numbers are made up for the test.
     ("ip", "192[.]168[.]0[.]1"), ("ip", "192 dot 168 dot 0 dot 1"), ("ip", "192.168 (dot) 0.1"),
+    ("ip", "one nine two dot one six eight dot zero dot one"), ("ip", "one zero [dot] 0 [dot] zero [dot] two five"),
     ("phone", "+1 [dot] 212 [dot] 555 [dot] 0100"),
     ("email", "ann [dot] lee [at] mail [dot] example"), ("email", "ann dot b dot lee at mail dot example"),
     ("email", "ann [dot] lee@mail.example"), ("email", "ann[.]lee at mail.example"), ("email", "lee@mail.example [dot] org"),
@@ -251,3 +252,27 @@ def test_plain_address_stays_beside_its_longer_form():
 def test_long_white_space_beside_a_disguise():
     text = "jo [at] mail [dot] example" + " " * 1_000_000 + "end"
     assert personal_data.find_spans(text) == ([], [("email", 0, 26)])
+
+
+def test_a_batch_is_merged_with_the_runs_where_they_lie(spark, docs):
+    lines = line_dedup.line_keys(docs, 10)
+    with line_dedup.LineRuns(spark, fan_in=2) as runs:
+        for batch in range(5):
+            runs.add(lines.where(F.col("id") % 5 == batch))
+        assert [len(level) for level in runs.levels] == [1, 0, 1]
+        stored = [r for run in runs.runs() for r in run.collect()]
+        assert len({(r["k1"], r["k2"]) for r in stored}) == len(stored) == lines.select("k1", "k2").distinct().count()
+        for joined in (line_dedup._unknown(*runs.runs()), line_dedup._totals(runs.runs()[0].unionAll(runs.runs()[1]))):
+            plan = joined._jdf.queryExecution().executedPlan().toString()
+            assert "Exchange" not in plan, plan
+        want = lines.groupBy("k1", "k2").agg(F.countDistinct("id").alias("n"), F.max("id").alias("owner")).where("n >= 3")
+        assert sorted(runs.common(3).collect()) == sorted(want.select("k1", "k2", "owner").collect())
+    assert not [t for t in spark.catalog.listTables() if t.name.startswith("line_run_")]
+
+
+def test_host_rules_count_against_the_host_only(spark):
+    good, symbols = prose(random.Random(1), 80), prose(random.Random(2), 60) + " ####" * 30
+    docs = spark.createDataFrame([(i, symbols if i < 100 or i == 250 else good, "junk" if i < 110 else "fine") for i in range(300)],
+                                 "doc_id bigint, text string, source string")
+    got = {r["doc_id"]: (r["base_failed"], r["kept"]) for r in host_quality.host_quality(docs).collect()}
+    assert got == {i: (False, i >= 110) for i in range(300)}
