@@ -276,3 +276,31 @@ def test_host_rules_count_against_the_host_only(spark):
                                  "doc_id bigint, text string, source string")
     got = {r["doc_id"]: (r["base_failed"], r["kept"]) for r in host_quality.host_quality(docs).collect()}
     assert got == {i: (False, i >= 110) for i in range(300)}
+
+
+def test_personal_data_of_a_table(spark):
+    # Addresses and numbers are made up for the test.
+    texts = [None, "", "é a@b.example, 10.0.0.1 and a@b.example", "jo [at] mail [dot] example", "é a@b.example, 10.0.0.1 and a@b.example"]
+    docs = spark.createDataFrame([(i % 4, t, "x", 1) for i, t in enumerate(texts)], "doc_id bigint, text string, spans string, n_ip int")
+    digest = lambda spans: sha256(spans.encode()).hexdigest()
+    spans = "email:2:13,ip:15:23,email:28:39"
+    got = sorted(map(tuple, personal_data.find_personal_data(docs).collect()))
+    assert got == sorted([(0, 0, 0, 0, 0, digest(""), ""), (1, 0, 0, 0, 0, digest(""), ""), (2, 2, 1, 0, 0, digest(spans), spans),
+                          (3, 0, 0, 0, 0, digest(""), "email:0:26"), (0, 2, 1, 0, 0, digest(spans), spans)])
+    assert personal_data.find_personal_data(docs.limit(0)).count() == 0
+
+
+def test_nested_url_rules_match_brute_force_over_many_partitions(spark):
+    rng = random.Random(6)
+    host = lambda: ".".join(rng.choice(["a", "b", "a-b", "ab"]) for _ in range(rng.randint(1, 4)))
+    path = lambda: "/" + "".join(rng.choice(["x/", "y/", "x"]) for _ in range(rng.randint(0, 3)))
+    rules = {(host(), path()): rng.choice(["allow", "block"]) for _ in range(40)}
+    urls = [(host(), path()) for _ in range(600)]
+    pages = spark.createDataFrame([(i, f"http://{h}{p}", "h") for i, (h, p) in enumerate(urls)], "page_id bigint, url string, host string")
+    want = {}
+    for i, (h, p) in enumerate(urls):
+        fits = [(len(rh + rp), rh + rp, v) for (rh, rp), v in rules.items() if f".{h}".endswith(f".{rh}") and p.startswith(rp)]
+        want[i] = {f[1:] for f in fits if f[0] == max(fits)[0]} or {(None, "allow")}
+    got = url_rules.judge_urls(pages, [(h, p, v) for (h, p), v in rules.items()]).collect()
+    assert len(got) == len(urls)
+    assert all((r["rule"], r["verdict"]) in want[r["page_id"]] for r in got)
