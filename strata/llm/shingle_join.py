@@ -12,10 +12,16 @@ Sets that are equal are joined first and count as one. Within an equal cell, mem
 first compared with one of them only; after the links so found are contracted, only
 members that still lie in different components are compared with each other. A group of
 thousands of copies so costs a few comparisons per copy.
+
+Larger sets keep some of their cells only, and crowded cells count less, which can miss one
+pair in many thousands at the threshold. ``every_shingle`` makes each shingle a cell of its
+own instead: then similar sets always meet, for one row per shingle.
 """
 
 from __future__ import annotations
 
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window, functions as F
@@ -72,10 +78,10 @@ def band_of(size: int) -> int:
     return max(0, (size // SMALL).bit_length())
 
 
-def sketch(shingles: np.ndarray, band: int) -> dict:
+def sketch(shingles: np.ndarray, band: int, every_shingle: bool = False) -> dict:
     """The cells and parity bits by which a set takes part in the join of a band."""
     scrambled = mix(shingles + np.uint64(band + 1))
-    if band == 0:
+    if band == 0 or every_shingle:
         cells, sampled = scrambled, shingles
     else:
         largest = (SMALL << band) * 4 / 3
@@ -94,13 +100,13 @@ def sketch(shingles: np.ndarray, band: int) -> dict:
             "bits": np.packbits(flips.astype(np.uint8)).view(np.int64)}
 
 
-def _sketches(shingles: np.ndarray) -> list[dict]:
+def _sketches(shingles: np.ndarray, every_shingle: bool) -> list[dict]:
     band = band_of(len(shingles))
     lower = band > 0 and 3 * len(shingles) <= 4 * (SMALL << (band - 1))
-    return [sketch(shingles, b) for b in ([band, band - 1] if lower else [band])] if len(shingles) else []
+    return [sketch(shingles, b, every_shingle) for b in ([band, band - 1] if lower else [band])] if len(shingles) else []
 
 
-def _describe(batches):
+def _describe(batches, every_shingle: bool):
     kind = pa.list_(pa.struct([("band", pa.int32()), ("size", pa.int32()),
                                ("cells", pa.list_(pa.int64())), ("bits", pa.list_(pa.int64()))]))
     for batch in batches:
@@ -108,7 +114,7 @@ def _describe(batches):
             sets = shingle_sets(data, offsets)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id")[first:last], pa.array(_nodes(sets)), pa.array(map(len, sets), pa.int64()),
-                 pa.array([_sketches(s) for s in sets], kind)],
+                 pa.array([_sketches(s, every_shingle) for s in sets], kind)],
                 names=["doc_id", "node", "n_shingles", "sketches"])
 
 
@@ -123,7 +129,7 @@ def _sets(batches):
 _BAND_OF_CELL = f"cast(cell & {BAND} AS int)"
 
 
-def _may_be_similar(a: str, b: str) -> str:
+def _may_be_similar(a: str, b: str, every_shingle: bool) -> str:
     """SQL: sizes and parity bits of two sketches allow a similarity of 0.75.
 
     Similar sets differ in at most a seventh of their summed sizes. In the upper bands the
@@ -131,9 +137,12 @@ def _may_be_similar(a: str, b: str) -> str:
     deviations of room. Two sets that both belong to the band above are left to that band.
     """
     differ = " + ".join(f"bit_count({a}.b{i} ^ {b}.b{i})" for i in range(BITS // 64))
-    most = f"(({a}.size + {b}.size) / 7.0 / shiftleft(1, greatest({a}.band - 3, 0)))"
+    most = f"(({a}.size + {b}.size) / 7.0)"
+    if not every_shingle:
+        most = f"({most} / shiftleft(1, greatest({a}.band - 3, 0)))"
+        most = f"({most} + if({a}.band > 3, 6 * sqrt({most}) + 6, 0))"
     return (f"least({a}.size, {b}.size) < shiftleft({SMALL}, {a}.band) AND 4 * {a}.size >= 3 * {b}.size AND 4 * {b}.size >= 3 * {a}.size AND "
-            f"({differ}) <= {most} + if({a}.band > 3, 6 * sqrt({most}) + 6, 0)")
+            f"({differ}) <= {most}")
 
 
 def _first_shared(cell: str, a: str, b: str) -> str:
@@ -159,16 +168,17 @@ def _verified(pairs: DataFrame, docs: DataFrame, speakers: DataFrame) -> DataFra
     return both.where(100 * common >= 75 * (F.size("x") + F.size("y") - common)).select("a", "b")
 
 
-def similar_documents(docs: DataFrame) -> DataFrame:
+def similar_documents(docs: DataFrame, every_shingle: bool = False) -> DataFrame:
     """doc_id, n_shingles and component_id (smallest doc_id reachable by links) of every row.
 
     A-Z are lower-cased; words stand between ASCII white space. Two documents link when
     their shingle sets have a similarity of 0.75 or more. A text of fewer than five words is
     one shingle; one without words, or missing, links with nothing. Repeated rows link with
-    each other. An empty table gives no rows; other columns are not read.
+    each other. An empty table gives no rows; other columns are not read. ``every_shingle``
+    leaves nothing to chance, at the cost of a row per shingle.
     """
     docs = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
-    described = store(docs.mapInArrow(_describe, _SCHEMA))
+    described = store(docs.mapInArrow(partial(_describe, every_shingle=every_shingle), _SCHEMA))
     # Equal sets are one node, for which its first document speaks.
     nodes = store(described.where("n_shingles > 0").groupBy("node").agg(
         F.min("doc_id").alias("first_doc"), F.min_by("sketches", "doc_id").alias("sketches")))
@@ -178,11 +188,11 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     bits = sketches.select("node", "s.band", F.struct(
         "s.band", "s.size", *(F.expr(f"coalesce(get(s.bits, {i}), 0L)").alias(f"b{i}") for i in range(BITS // 64))).alias("s"))
     cells = sketches.select("node", F.size("s.cells").alias("of"), F.explode("s.cells").alias("cell"))
-    members = store(_rarest(cells.join(_hubs(cells), "cell")))
-    links = store(_verified(_with_hubs(members, bits), docs, speakers))
+    members = store(_rarest(cells.join(_hubs(cells), "cell"), every_shingle))
+    links = store(_verified(_with_hubs(members, bits, every_shingle), docs, speakers))
     found = store(components(links))
 
-    more = store(_verified(_apart(_split(members, found), bits), docs, speakers))
+    more = store(_verified(_apart(_split(members, found), bits, every_shingle), docs, speakers))
     if more.limit(1).count():
         found = store(components(found.select(F.col("node").alias("a"), F.col("component").alias("b")).union(more)))
 
@@ -204,24 +214,25 @@ def _hubs(cells: DataFrame) -> DataFrame:
         "cell", "n", F.col("least").bitwiseXOR(F.col("cell")).alias("hub"))
 
 
-def _rarest(members: DataFrame) -> DataFrame:
+def _rarest(members: DataFrame, every_shingle: bool) -> DataFrame:
     """The members without the cells in which no similar set needs to be met first.
 
     Similar sets that share at least k cells share one that is not among the k - 1 most
-    common of either. Sets of the lowest band share three quarters of their cells. Larger
+    common of either. Sets whose shingles are all cells share three quarters of them. Larger
     ones share ``SHARED`` at least, which is relied on in crowded cells only.
     """
     order = Window.partitionBy("node", "band").orderBy(F.desc("n"), F.desc("cell"))
     ranked = members.withColumn("band", F.expr(_BAND_OF_CELL)).withColumn("common", F.row_number().over(order))
-    return ranked.where(F.expr(f"if(band = 0, 4 * common >= 3 * of, n <= {CROWD} OR common >= {SHARED})")).drop("of", "common")
+    whole = "true" if every_shingle else "band = 0"
+    return ranked.where(F.expr(f"if({whole}, 4 * common >= 3 * of, n <= {CROWD} OR common >= {SHARED})")).drop("of", "common")
 
 
-def _with_hubs(members: DataFrame, bits: DataFrame) -> DataFrame:
+def _with_hubs(members: DataFrame, bits: DataFrame, every_shingle: bool) -> DataFrame:
     """Candidate pairs of the members with the hubs of their cells."""
     stars = members.select("band", "node", "hub").where("node <> hub").distinct()
     return (stars.join(bits.withColumnRenamed("s", "sa"), ["node", "band"])
             .join(bits.select(F.col("node").alias("hub"), "band", F.col("s").alias("sb")), ["hub", "band"])
-            .where(_may_be_similar("sa", "sb"))
+            .where(_may_be_similar("sa", "sb", every_shingle))
             .select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b")))
 
 
@@ -233,7 +244,7 @@ def _split(members: DataFrame, found: DataFrame) -> DataFrame:
     return store(placed.join(split.where("parts > 1").select("cell", "main"), "cell"))
 
 
-def _apart(split: DataFrame, bits: DataFrame) -> DataFrame:
+def _apart(split: DataFrame, bits: DataFrame, every_shingle: bool) -> DataFrame:
     """Candidate pairs that share a cell but lie in different components so far.
 
     Members of a cell's most frequent component only meet those of the others. A pair that
@@ -247,5 +258,5 @@ def _apart(split: DataFrame, bits: DataFrame) -> DataFrame:
                 for side, more in (("a", ("hub", "main")), ("b", ())))
     return one.where("component_a <> main AND node_a <> hub").join(two, "cell").where(
         "component_a <> component_b AND (component_b = main OR node_a < node_b) AND node_b <> hub AND "
-        + _may_be_similar("s_a", "s_b") + " AND " + _first_shared("cell", "a", "b")).select(
+        + _may_be_similar("s_a", "s_b", every_shingle) + " AND " + _first_shared("cell", "a", "b")).select(
         F.least("node_a", "node_b").alias("a"), F.greatest("node_a", "node_b").alias("b"))

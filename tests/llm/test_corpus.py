@@ -48,7 +48,8 @@ def empty(spark):
     return spark.createDataFrame([], SCHEMA)
 
 
-def test_similar_documents(docs, rows, empty):
+def groups_by_brute_force(rows):
+    """(number of shingles, smallest doc_id of the group) of every document, from all pairs."""
     sets = {}
     for i, text, *_ in rows:
         w = WORD.findall((text or "").translate(str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")))
@@ -59,9 +60,29 @@ def test_similar_documents(docs, rows, empty):
             if i < j and sets[i] and 100 * len(sets[i] & sets[j]) >= 75 * len(sets[i] | sets[j]):
                 a, b = sorted((group[i], group[j]))
                 group = {k: a if g == b else g for k, g in group.items()}
-    got = {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in shingle_join.similar_documents(docs).collect()}
-    assert got == {i: (len(s), group[i]) for i, s in sets.items()}
-    assert shingle_join.similar_documents(empty).count() == 0
+    return {i: (len(s), group[i]) for i, s in sets.items()}
+
+
+@pytest.mark.parametrize("every_shingle", [False, True])
+def test_similar_documents(docs, rows, empty, every_shingle):
+    got = shingle_join.similar_documents(docs, every_shingle).collect()
+    assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in got} == groups_by_brute_force(rows)
+    assert shingle_join.similar_documents(empty, every_shingle).count() == 0
+
+
+def test_pairs_around_the_threshold_meet_when_every_shingle_is_a_cell(spark):
+    """Pairs of texts of 50 to 1,500 words whose similarity lies around the threshold, and a phrase that all share."""
+    rng, rows = random.Random(11), []
+    phrase = prose(rng, 12)
+    for n in (50, 63, 68, 90, 128, 140, 260, 500, 700, 1500):
+        for cut in (0.05, 0.09, 0.12, 0.13, 0.14, 0.15):
+            words = prose(rng, n).split()
+            other = words[:n - round(n * cut)] + prose(rng, round(n * cut)).split()
+            rows += [(len(rows), f"{' '.join(words)} {phrase}"), (len(rows) + 1, f"{phrase} {' '.join(other)}")]
+    want = groups_by_brute_force(rows)
+    assert 20 < sum(i != group for i, (_, group) in want.items()) < 50
+    got = shingle_join.similar_documents(spark.createDataFrame(rows, "doc_id bigint, text string"), every_shingle=True).collect()
+    assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in got} == want
 
 
 def test_common_lines_go(docs, rows, empty):
