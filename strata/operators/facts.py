@@ -11,7 +11,8 @@ corrections never overwrite a loaded fact.
 
 New rows are hash-partitioned on the business id once; the dedupe window, the
 anti-join against the existing fact and the surrogate numbering all reuse that
-partitioning. Dimensions with a fixed bound (materials, shifts, accounts) are
+partitioning. The ids of a delivery of checked size are sent to the loaded ids, which
+then stay where they are stored. Dimensions with a fixed bound (materials, shifts, accounts) are
 broadcast, and sites after a row count, so a hot site never lands in one join task;
 dimensions that grow with the data (employees, projects, equipment) are left to the
 planner, which broadcasts them only when their measured size is under its threshold.
@@ -26,7 +27,7 @@ from pyspark.sql import DataFrame, functions as F
 from strata.functions import keys
 from strata.functions.dates import date_key, parse_flex_date
 from strata.functions.ratios import utilization
-from strata.operators.joins import checked_broadcast
+from strata.operators.joins import BROADCAST_ROW_LIMIT, checked_broadcast
 from strata.operators.keyed import number_rows, pick_one_per_key, tie_break
 from strata.sources import layouts
 
@@ -38,11 +39,25 @@ def first_delivery_rows(candidates: DataFrame, id_col: str, tie_cols: Sequence[s
     return pick_one_per_key(keyed, [id_col], order)
 
 
-def new_ids_numbered(prior: DataFrame | None, picked: DataFrame, id_col: str, sk_col: str, base: int) -> DataFrame:
-    """Drop ids already in the fact and number the rest, on the id partitioning."""
+def loaded_ids(prior: DataFrame, arrived: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """The ids of the fact that may have arrived again, without a shuffle of the fact if few rows arrived.
+
+    A fact holds each id once, so no more ids than arrived rows come back.
+    """
+    ids = prior.select(*arrived.columns)
+    if arrived.limit(max_rows + 1).count() > max_rows:
+        return ids
+    return F.broadcast(ids.join(F.broadcast(arrived), arrived.columns, "left_semi"))
+
+
+def new_ids_numbered(prior: DataFrame | None, picked: DataFrame, arrived: DataFrame, sk_col: str, base: int) -> DataFrame:
+    """Drop ids already in the fact and number the rest, on the id partitioning.
+
+    ``arrived`` holds the business ids of all staged rows, as its only column.
+    """
     if prior is not None:
-        picked = picked.join(prior.select(id_col), on=id_col, how="left_anti")
-    return number_rows(picked, [id_col], sk_col, base)
+        picked = picked.join(loaded_ids(prior, arrived), arrived.columns, "left_anti")
+    return number_rows(picked, arrived.columns, sk_col, base)
 
 
 def append(prior: DataFrame | None, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -65,7 +80,7 @@ PRODUCTION_TIE = ["full_date", "site_id", "material_id", "employee_id", "shift_i
 
 def load_fact_production(prior, production, dims: dict[str, DataFrame], base: int, partitions: int) -> DataFrame:
     first = first_delivery_rows(production_candidates(production), "production_id", PRODUCTION_TIE, partitions)
-    return production_facts(new_ids_numbered(prior, first, "production_id", "production_sk", base), dims)
+    return production_facts(new_ids_numbered(prior, first, production.select("production_id"), "production_sk", base), dims)
 
 
 def production_facts(picked: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
@@ -98,7 +113,8 @@ TRANSACTION_TIE = ["full_date", "site_id", "project_id", "account_id", "variance
 
 def load_fact_transaction(prior, cost, dims, base: int, partitions: int) -> DataFrame:
     first = first_delivery_rows(transaction_candidates(cost), "transaction_id", TRANSACTION_TIE, partitions)
-    return transaction_facts(new_ids_numbered(prior, first, "transaction_id", "transaction_sk", base), dims)
+    arrived = cost.select(F.col("id").alias("transaction_id"))
+    return transaction_facts(new_ids_numbered(prior, first, arrived, "transaction_sk", base), dims)
 
 
 def transaction_facts(picked: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
@@ -133,7 +149,7 @@ USAGE_TIE = ["full_date", "site_nk", "equipment_nk", "operating_hours", "downtim
 
 def load_fact_equipment_usage(prior, equipment, dims, base: int, partitions: int) -> DataFrame:
     first = first_delivery_rows(usage_candidates(equipment), "equipment_usage_id", USAGE_TIE, partitions)
-    picked = new_ids_numbered(prior, first, "equipment_usage_id", "equipment_usage_sk", base)
+    picked = new_ids_numbered(prior, first, equipment.select("equipment_usage_id"), "equipment_usage_sk", base)
     current = dims["dim_equipment"].filter(F.col("is_current")).select("equipment_nk", "equipment_sk")
     return usage_facts(picked.join(current, "equipment_nk"), dims)
 

@@ -5,7 +5,8 @@ readers may be using. Dimensions are written whole (they are small and upserted)
 are insert-only, so a run writes only the rows it appended and the table is the list of
 its parts. A run becomes visible when its manifest, a one-row JSON record naming every
 table's parts, is written; readers always take the manifest with the highest sequence
-number. A run that stops before its manifest leaves nothing visible.
+number. A run that stops before its manifest leaves nothing visible. The manifest also
+says which business months a fact part holds, so that readers can skip the others.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ from strata.plans.warehouse import DIMENSIONS, FACTS, SURROGATES, LoadRun
 from strata.sources import layouts
 from strata.sources.extracts import SOURCES
 
+MONTH = "cast(date_key DIV 100 AS int)"
 STAGING_BY_LABEL = {s.label: s.staging_table for s in SOURCES}
 
 
@@ -35,6 +37,7 @@ class Manifest:
     high_water: dict[str, int]
     counts: dict[str, int] = field(default_factory=dict)
     withdrawn: list[int] = field(default_factory=list)
+    months: dict[str, list[int]] = field(default_factory=dict)
 
     def to_json(self) -> str:
         return json.dumps(self.__dict__, sort_keys=True)
@@ -116,7 +119,8 @@ class WarehouseStore:
     def read(self, manifest: Manifest | None, months: Collection[int] | None = None) -> dict[str, DataFrame]:
         """The tables of a run; with ``months`` (yyyymm), without stored parts of other months.
 
-        Parts that may hold any month are always read, so callers still filter by date.
+        A part is read whole if it holds one of the months, or if its months are not known,
+        so callers still filter by date.
         """
         if manifest is None:
             return {}
@@ -124,7 +128,7 @@ class WarehouseStore:
         for name, paths in manifest.tables.items():
             schema = layouts.schema(layouts.WAREHOUSE_TABLES[name])
             if months is not None:
-                paths = [p for p in paths if "/_month=" not in p or int(p.rsplit("=", 1)[1]) in months]
+                paths = [p for p in paths if p not in manifest.months or not set(months).isdisjoint(manifest.months[p])]
             out[name] = (self.spark.read.schema(schema).parquet(*paths) if paths
                          else self.spark.createDataFrame([], schema))
         return out
@@ -212,14 +216,16 @@ class WarehouseStore:
         for name in FACTS:
             if name in run.new_facts:
                 touched[name] = written(name, tables[name][-1])
-        manifest.high_water, manifest.counts = self._bookkeeping(
+        manifest.high_water, manifest.counts, held = self._bookkeeping(
             touched, manifest.high_water, {} if previous is None else previous.counts)
+        known = ({} if previous is None else previous.months) | {tables[name][-1]: months for name, months in held.items()}
+        manifest.months = {p: known[p] for name in FACTS for p in tables[name] if p in known}
         self.publish(manifest)
         return manifest
 
     def _bookkeeping(self, touched: dict[str, DataFrame], known: dict[str, int],
-                     before: dict[str, int]) -> tuple[dict[str, int], dict[str, int]]:
-        """High-water marks and counts from what the run wrote, in one small job.
+                     before: dict[str, int]) -> tuple[dict[str, int], dict[str, int], dict[str, list[int]]]:
+        """High-water marks, counts and months of new fact parts from what the run wrote, in one small job.
 
         Surrogates are never handed out twice, so the largest key per table is kept; fact
         counts are the previous counts plus the new parts; current equipment is counted.
@@ -233,15 +239,18 @@ class WarehouseStore:
             if name in touched:
                 frames.append(touched[name].agg(F.count(F.lit(1)).cast("bigint").alias("v"))
                               .select(F.lit(f"rows:{name}").alias("k"), "v"))
+                frames.append(touched[name].select(F.lit(f"month:{name}").alias("k"), F.expr(MONTH).cast("bigint").alias("v")).distinct())
         if "dim_equipment" in touched:
             frames.append(touched["dim_equipment"].filter("is_current").agg(F.count(F.lit(1)).cast("bigint").alias("v"))
                           .select(F.lit("current").alias("k"), "v"))
-        found = {}
+        found, held = {}, {name: [] for name in FACTS if name in touched}
         if frames:
             out = frames[0]
             for f in frames[1:]:
                 out = out.unionByName(f)
-            found = {r["k"]: r["v"] for r in out.collect()}
+            rows = out.collect()
+            found = {r["k"]: r["v"] for r in rows}
+            held = {name: sorted(r["v"] for r in rows if r["k"] == f"month:{name}") for name in held}
         high = dict(known)
         for t in SURROGATES:
             if f"max:{t}" in found:
@@ -249,4 +258,4 @@ class WarehouseStore:
         counts = {name: int(before.get(name, 0)) + int(found.get(f"rows:{name}") or 0) for name in FACTS}
         counts["current_equipment"] = (int(found["current"]) if "current" in found
                                        else int(before.get("current_equipment", 0)))
-        return high, counts
+        return high, counts, held

@@ -2,7 +2,9 @@ import datetime as dt
 from decimal import Decimal
 
 from builders import make_rows
+from strata.operators import facts
 from strata.plans.warehouse import load_run
+from strata.session import scratch_path
 from strata.sources import layouts
 
 
@@ -36,15 +38,27 @@ def test_upsert_keeps_surrogate_writes_nulls_and_keeps_vanished_ids(spark):
 def test_insert_once_first_delivery_wins_and_in_batch_repeat_loads_once(spark):
     rows = [production(1, 1, volume="10"), production(1, 1, volume="10"), production(1, 2, volume="99")]
     run = load_run(extracts(spark, rows), {}, dt.datetime(2024, 2, 1))
-    facts = run.tables["fact_production"].collect()
-    assert len(facts) == 1 and str(facts[0]["produced_volume"]) == "10.000000"
-    assert str(facts[0]["production_cost"]) == "20.000000000000"
+    loaded = run.tables["fact_production"].collect()
+    assert len(loaded) == 1 and str(loaded[0]["produced_volume"]) == "10.000000"
+    assert str(loaded[0]["production_cost"]) == "20.000000000000"
     prior = {k: v.persist() for k, v in run.tables.items()}
     again = load_run(extracts(spark, [production(1, 3, volume="55"), production(2, 3)]), prior,
                      dt.datetime(2024, 3, 1), high_water=run.high_water)
     f2 = {r["production_id"]: r for r in again.tables["fact_production"].collect()}
     assert str(f2[1]["produced_volume"]) == "10.000000"
-    assert f2[1]["production_sk"] == facts[0]["production_sk"] and f2[2]["production_sk"] != f2[1]["production_sk"]
+    assert f2[1]["production_sk"] == loaded[0]["production_sk"] and f2[2]["production_sk"] != f2[1]["production_sk"]
+
+
+def test_loaded_ids_are_not_shuffled_for_a_small_delivery(spark):
+    path = scratch_path(spark, "loaded-ids")
+    spark.range(0, 1000).selectExpr("id AS production_id", "id AS production_sk").write.parquet(path)
+    prior, arrived = spark.read.parquet(path), spark.range(990, 1010).selectExpr("id AS production_id")
+    known = facts.loaded_ids(prior, arrived)
+    assert "Exchange hashpartitioning" not in known._jdf.queryExecution().executedPlan().toString()
+    assert {r[0] for r in known.collect()} == set(range(990, 1000))
+    assert facts.loaded_ids(prior, arrived, max_rows=19).count() == 1000
+    rows = facts.new_ids_numbered(prior, arrived.union(spark.range(1)), arrived.union(spark.range(1)), "production_sk", 1000)
+    assert {r["production_id"] for r in rows.collect()} == set(range(1000, 1010))
 
 
 def test_rows_missing_a_dimension_or_date_make_no_fact(spark):
@@ -70,5 +84,5 @@ def test_unmatched_rows_name_each_missing_dimension(spark):
     assert got == [(1, "material", None), (2, "employee", "-5"), (2, "site", "PRODUCTION:-1")]
     reasons = {r["reason"]: r["row_count"] for r in load_reject_report(run.staged).collect()}
     assert reasons == {"invalid_material": 1, "invalid_site": 1, "bad_date": 1, "duplicate_id": 1}
-    facts = run.tables["fact_production"].count()
-    assert facts + sum(reasons.values()) == len(rows)
+    loaded = run.tables["fact_production"].count()
+    assert loaded + sum(reasons.values()) == len(rows)

@@ -1,5 +1,6 @@
 """Jobs on a stored warehouse: the newest delivery alone, corrected re-sends, and the views it serves."""
 
+from dataclasses import replace
 from decimal import Decimal
 
 import pytest
@@ -14,7 +15,7 @@ from strata.plans.store import WarehouseStore
 from strata.session import scratch_path
 from strata.sources import layouts
 from strata.sources.extracts import COST, stage
-from strata.streaming.deliveries import latest_kpi
+from strata.streaming.deliveries import latest_kpi, restate_kpi
 
 
 def cost(i, batch, actual, date="20240110", budget="10", site=1008, **kw):
@@ -115,6 +116,23 @@ def test_compaction_by_month(spark, extracts, replayed):
     assert len(rows(store, "fact_transaction")) == 6
 
 
+def test_a_month_is_read_from_the_deliveries_that_hold_it(spark, extracts):
+    """Delivery 3 brings a late row of January; delivery 4 only one of April."""
+    bookings = [cost(1, 1, "1"), cost(2, 2, "2", date="20240210"), cost(3, 3, "3", date="20240310"), cost(4, 3, "4"), cost(5, 4, "5", date="20240410")]
+    store = WarehouseStore(spark, scratch_path(spark, "months-test"))
+    runs.replay(store, {"cost_ledger": make_rows(spark, layouts.COST_LEDGER, bookings)})
+    latest = store.latest()
+    read = lambda *months: {r["transaction_id"] for r in store.read(latest, months)["fact_transaction"].collect()}
+    assert (read(202401), read(202402), read(202404), read(202405)) == ({1, 3, 4}, {2}, {5}, set())
+    latest_kpi(store)
+    late = store.read(latest)["fact_transaction"].filter("transaction_id = 5")
+    again = replace(latest, seq=latest.seq + 1)
+    store.publish(again)
+    # A month without new facts keeps its KPI rows, so parts of other months are not missed.
+    restate_kpi(store, store.read(latest), again, {"fact_transaction": late})
+    assert {tuple(r) for r in latest_kpi(store).collect()} == {tuple(r) for r in kpi.kpi_monthly(store.read(again)).collect()}
+
+
 def test_ledger_of_closed_months(spark, extracts):
     d = Decimal
     want = [(1, 1, 2024, 1, 2024, 1, "current", d(10)), (1, 2, 2024, 2, 2024, 1, "correction", d(89)), (1, 3, 2024, 3, 2024, 1, "correction", d(-87)),
