@@ -8,6 +8,8 @@ replaced by min/max comparisons over structs, which stay one aggregation.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, functions as F
 
 from strata.functions import keys
@@ -119,42 +121,37 @@ def unmatched_fact_rows(staged: dict[str, DataFrame], tables: dict[str, DataFram
     return _union(frames)
 
 
-def _resent_ids(rows: DataFrame, id_col: str) -> DataFrame:
-    """Ids that occur more than once: a narrow count on the id column alone.
-
-    The wide row comparisons then run only on the rows of these ids, which are a small
-    share of a delivery stream.
-    """
-    return rows.groupBy(id_col).agg(F.count(F.lit(1)).alias("_c")).filter(F.col("_c") > 1).select(id_col)
-
-
-def _struct_varies(c: Column) -> Column:
-    """True when the values of ``c`` differ within a group (NULL counts as a value)."""
-    s = F.struct(c.alias("v"))
-    return ~F.min(s).eqNullSafe(F.max(s))
+def _row_code(columns: Sequence[str]) -> Column:
+    """A 128-bit code of a row's values that stands for them in comparisons; NULLs count by their place."""
+    values = [*columns, F.array(*[F.col(c).isNull() for c in columns])]
+    return F.struct(*[F.xxhash64(F.lit(seed), *values).alias(f"h{seed}") for seed in (1, 2)])
 
 
 def resend_conflicts(extracts: dict[str, DataFrame]) -> DataFrame:
-    """Business ids delivered more than once, and what differs between the copies."""
+    """Business ids delivered more than once, and what differs between the copies.
+
+    Rows are reduced to their measures and a code of all values where they are read, then
+    shuffled once by id.
+    """
     frames = []
     for source in SOURCES:
         if source.name not in extracts:
             continue
-        raw = extracts[source.name].filter(F.col(source.business_id).isNotNull())
-        df = raw.join(_resent_ids(raw, source.business_id), source.business_id, "left_semi")
-        compared = [c for c in df.columns if c not in ("batch_id", "created_at", "created_by")]
-        measures = MEASURES[source.label]
-        agg = df.groupBy(F.col(source.business_id).alias("business_id")).agg(
-            F.count(F.lit(1)).alias("copies"),
-            F.count_distinct("batch_id").alias("deliveries"),
+        raw = extracts[source.name]
+        compared = [c for c in raw.columns if c not in ("batch_id", "created_at", "created_by")]
+        measures = sorted(MEASURES[source.label])
+        watched = {"row": _row_code(compared)} | {m: F.struct(m) for m in measures}
+        rows = raw.select(F.col(source.business_id).alias("business_id"), "batch_id", *[v.alias(f"_{k}") for k, v in watched.items()])
+        delivered = rows.filter("business_id IS NOT NULL").repartition("business_id").groupBy("business_id", "batch_id").agg(
+            F.count(F.lit(1)).alias("n"), *[f(f"_{k}").alias(f"{side}_{k}") for k in watched for side, f in (("lo", F.min), ("hi", F.max))])
+        agg = delivered.groupBy("business_id").agg(
+            F.sum("n").alias("copies"), F.count("batch_id").alias("deliveries"),
             F.min("batch_id").alias("first_batch"), F.max("batch_id").alias("last_batch"),
-            _struct_varies(F.struct(*compared)).alias("differing"),
-            *[_struct_varies(F.col(m)).alias(f"_m_{m}") for m in measures])
-        changed = F.concat_ws(",", *[F.when(F.col(f"_m_{m}"), F.lit(m)) for m in sorted(measures)])
-        frames.append(agg.filter(F.col("copies") > 1).select(
-            F.lit(source.label).alias("source"), "business_id", F.col("copies").cast("bigint"),
-            F.col("deliveries").cast("bigint"), "first_batch", "last_batch", "differing",
-            changed.alias("changed_measures")))
+            *[(~F.min(f"lo_{k}").eqNullSafe(F.max(f"hi_{k}"))).alias(f"differing_{k}") for k in watched])
+        frames.append(agg.filter("copies > 1").select(
+            F.lit(source.label).alias("source"), "business_id", "copies", "deliveries", "first_batch", "last_batch",
+            F.col("differing_row").alias("differing"),
+            F.concat_ws(",", *[F.when(F.col(f"differing_{m}"), F.lit(m)) for m in measures]).alias("changed_measures")))
     return _union(frames)
 
 
@@ -206,17 +203,11 @@ def data_quality_scorecard(extracts: dict[str, DataFrame]) -> DataFrame:
             F.count_if(invalid).alias("invalid_ids"),
             F.count_if(missing_key).alias("missing_equipment_key"),
             F.count_if(F.coalesce(late, F.lit(False))).alias("late_rows"))
-        # Identical rows share their business id, so only re-sent ids (and rows without an
-        # id) can hold repeats; the whole-row grouping runs on those rows alone.
-        candidates = raw.join(_resent_ids(raw.filter(F.col(source.business_id).isNotNull()), source.business_id),
-                              source.business_id, "left_semi").unionByName(
-            raw.filter(F.col(source.business_id).isNull()))
-        repeated_rows = (candidates.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("c"))
-                         .groupBy("batch_id").agg(F.sum(F.col("c") - 1).alias("repeated_rows")))
-        repeated_ids = (raw.filter(F.col(source.business_id).isNotNull())
-                        .groupBy("batch_id", source.business_id).agg(F.count(F.lit(1)).alias("c"))
-                        .groupBy("batch_id").agg(F.sum(F.col("c") - 1).alias("repeated_ids")))
-        out = main.join(repeated_rows, "batch_id", "left").join(repeated_ids, "batch_id", "left")
+        by_id = raw.select("batch_id", F.col(source.business_id).alias("id"), _row_code(raw.columns).alias("row")).groupBy(
+            "batch_id", "id").agg(F.count(F.lit(1)).alias("n"), F.count_distinct("row").alias("different"))
+        repeats = by_id.groupBy("batch_id").agg(F.sum(F.expr("n - different")).alias("repeated_rows"),
+                                                F.sum(F.expr("if(id IS NULL, 0, n - 1)")).alias("repeated_ids"))
+        out = main.join(repeats, "batch_id", "left")
         frames.append(out.select(
             F.lit(label).alias("source"), "batch_id",
             *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in
