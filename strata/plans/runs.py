@@ -16,7 +16,11 @@ from pyspark.sql import DataFrame, functions as F
 
 from strata.plans.store import Manifest, WarehouseStore
 from strata.plans.warehouse import DEFAULT_RUN_TS, LoadRun, load_run
-from strata.sources.extracts import SOURCES
+from strata.session import shuffle_partitions
+from strata.sources.extracts import SOURCES, stage_all
+
+
+ROWS_PER_PARTITION = 200_000
 
 
 def delivery_run_time(batch_id: int) -> dt.datetime:
@@ -36,23 +40,27 @@ def seed(store: WarehouseStore, equipment_versions: DataFrame | None) -> Manifes
 
 def run_and_commit(store: WarehouseStore, extracts: dict[str, DataFrame], run_ts: dt.datetime = DEFAULT_RUN_TS,
                    batch_id: int | None = None, previous: Manifest | None = None,
-                   absent: Sequence[str] = ()) -> Manifest | None:
+                   absent: Sequence[str] = (), staged: dict[str, str] | None = None,
+                   rows: int | None = None) -> Manifest | None:
     """One load run on top of the store's latest state, committed as a whole.
 
     ``previous`` may pass the latest manifest when the caller already holds it. ``absent``
     names extracts that should have come: their previous staging tables take part again.
+    ``staged`` holds paths of staging tables that the store has written ahead, by source label.
+    ``rows``, if known, tells how many rows arrive: a small delivery is not dealt over more tasks than it needs.
     """
     previous = previous or store.latest()
     seq = 0 if previous is None else previous.seq + 1
     run_id = store.new_run_id(seq)
     run = load_run(extracts, store.read(previous), run_ts,
                    high_water=previous.high_water if previous else {},
-                   materialize=store.materializer(run_id),
+                   partitions=None if rows is None else min(shuffle_partitions(store.spark), 1 + rows // ROWS_PER_PARTITION),
+                   staged=store.staged_ahead(staged or {}), materialize=store.materializer(run_id),
                    standing={s.label: df for s in SOURCES if s.name in absent
                              for label, df in store.read_staging(previous).items() if label == s.label})
     if run.skipped:
         return previous
-    return store.commit(run, run_id, previous, batch_id)
+    return store.commit(run, run_id, previous, batch_id, staged)
 
 
 def _batches(extracts: dict[str, DataFrame]) -> DataFrame:
@@ -63,25 +71,30 @@ def _batches(extracts: dict[str, DataFrame]) -> DataFrame:
     return union
 
 
-def deliveries(extracts: dict[str, DataFrame]) -> list[int]:
-    """The distinct delivery numbers of the extracts, ascending (a short list)."""
-    return [r["batch_id"] for r in _batches(extracts).distinct().orderBy("batch_id").collect()]
+def delivery_sizes(extracts: dict[str, DataFrame]) -> dict[int, int]:
+    """The delivery numbers of the extracts, ascending, with their rows (a short list)."""
+    return dict(sorted(tuple(r) for r in _batches(extracts).groupBy("batch_id").count().collect()))
 
 
 def replay(store: WarehouseStore, extracts: dict[str, DataFrame], stop_after: int | None = None) -> Manifest:
-    """Load every delivery not yet committed, in order; ``stop_after`` ends early (for restarts)."""
+    """Load every delivery not yet committed, in order; ``stop_after`` ends early (for restarts).
+
+    The extracts are staged in one pass, delivery by delivery; each run then reads its own part.
+    """
     manifest = seed(store, extracts.get("equipment_versions"))
     done = store.committed_batches()
-    loaded = 0
-    for b in deliveries(extracts):
-        if b in done:
-            continue
-        if stop_after is not None and loaded >= stop_after:
-            break
-        part = {s.name: extracts[s.name].filter(F.col("batch_id") == b) for s in SOURCES if s.name in extracts}
-        result = run_and_commit(store, part, delivery_run_time(b), batch_id=b, previous=manifest)
+    sizes = delivery_sizes(extracts)
+    pending = [b for b in sizes if b not in done][:stop_after]
+    if not pending:
+        return manifest
+    due = {s.name: extracts[s.name].filter(F.col("batch_id").isin(pending)) for s in SOURCES if s.name in extracts}
+    ahead = store.stage_deliveries(stage_all(due)[0])
+    for b in pending:
+        # An extract without rows in this delivery gets an empty staging table.
+        empty = {s.name: extracts[s.name].limit(0) for s in SOURCES if s.name in extracts and b not in ahead[s.label]}
+        staged = {label: parts[b] for label, parts in ahead.items() if b in parts}
+        result = run_and_commit(store, empty, delivery_run_time(b), b, manifest, staged=staged, rows=sizes[b])
         manifest = result if result is not None else manifest
-        loaded += 1
     return manifest
 
 

@@ -14,9 +14,10 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Collection
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, functions as F
 from pyspark.sql.utils import AnalysisException
 
 from strata.plans.warehouse import DIMENSIONS, FACTS, SURROGATES, LoadRun
@@ -24,7 +25,9 @@ from strata.sources import layouts
 from strata.sources.extracts import SOURCES
 
 MONTH = "cast(date_key DIV 100 AS int)"
+DELIVERY = "_delivery"  # names the folders of staging tables written for several deliveries at once
 STAGING_BY_LABEL = {s.label: s.staging_table for s in SOURCES}
+STAGED_COLUMNS = {s.label: s.layout + layouts.COORDINATE_NUMBERS for s in SOURCES}
 
 
 @dataclass
@@ -49,7 +52,7 @@ class WarehouseStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self._written: set[str] = set()
+        self._written: dict[str, dict] = {}  # what each table written here holds, by path
 
     # reading ------------------------------------------------------------------------------
     def manifests(self) -> DataFrame | None:
@@ -98,7 +101,8 @@ class WarehouseStore:
         for row in self.history().filter(F.col("batch_id") > 0).select("record").collect():
             run = json.loads(row["record"])
             for label, path in run["staging"].items():
-                if run["run_id"] in path and run["batch_id"] not in without:
+                own = run["run_id"] in path or path.endswith(f"/{DELIVERY}={run['batch_id']}")
+                if own and run["batch_id"] not in without:
                     out.setdefault(label, {})[run["seq"]] = path
         return out
 
@@ -141,15 +145,43 @@ class WarehouseStore:
         df.write.mode("errorifexists").parquet(path)
         return path
 
+    def _write_measured(self, name: str, df: DataFrame, path: str) -> None:
+        """Write a table and note, on the way, its largest surrogate and what a manifest records of it."""
+        found = [F.max(SURROGATES[name][0]).alias("top")] if name in SURROGATES else []
+        if name in FACTS:
+            found += [F.count(F.lit(1)).alias("rows"), F.collect_set(F.expr(MONTH)).alias("months")]
+        if name == "dim_equipment":
+            found.append(F.count_if("is_current").alias("current"))
+        seen = Observation()
+        self._write(df.observe(seen, *found) if found else df, path)
+        self._written[path] = seen.get if found else {}
+
     def materializer(self, run_id: str):
         """A function that writes one table of a run and reads it back (cutting its lineage)."""
         def materialize(name: str, df: DataFrame) -> DataFrame:
             path = f"{self.root}/runs/{run_id}/{name}"
-            self._write(df, path)
-            self._written.add(path)
+            self._write_measured(name, df, path)
             return self.spark.read.schema(df.schema).parquet(path)
         return materialize
 
+    def stage_deliveries(self, staged: dict[str, DataFrame]) -> dict[str, dict[int, str]]:
+        """Write a staging table per delivery, reading each extract once: paths by source label and delivery.
+
+        Nothing is visible until the run of a delivery names its tables in its manifest.
+        """
+        root = f"{self.root}/staged/{uuid.uuid4().hex[:12]}"
+
+        def write(label: str) -> dict[int, str]:
+            path, seen = f"{root}/{STAGING_BY_LABEL[label]}", Observation()
+            rows = staged[label].withColumn(DELIVERY, F.col("batch_id")).hint("rebalance", DELIVERY)
+            rows.observe(seen, F.collect_set(DELIVERY).alias("deliveries")).write.partitionBy(DELIVERY).parquet(path)
+            return {b: f"{path}/{DELIVERY}={b}" for b in seen.get["deliveries"]}
+        with ThreadPoolExecutor(max(1, len(staged))) as pool:
+            return dict(zip(staged, pool.map(write, staged)))
+
+    def staged_ahead(self, paths: dict[str, str]) -> dict[str, DataFrame]:
+        return {label: self.spark.read.schema(STAGED_COLUMNS[label]).parquet(path) for label, path in paths.items()}
+
     def new_run_id(self, seq: int) -> str:
         return f"{seq:08d}-{uuid.uuid4().hex[:8]}"
 
@@ -171,18 +203,22 @@ class WarehouseStore:
 
     def publish(self, manifest: Manifest) -> None:
         """Make a run visible: from now on readers take its tables."""
-        record = self.spark.createDataFrame([(manifest.to_json(),)], "record string")
-        record.coalesce(1).write.mode("errorifexists").text(f"{self.root}/_manifests/{manifest.seq:010d}")
+        record = self.spark.range(0, 1, 1, 1).select(F.lit(manifest.to_json()).alias("record"))
+        record.write.mode("errorifexists").text(f"{self.root}/_manifests/{manifest.seq:010d}")
 
-    def commit(self, run: LoadRun, run_id: str, previous: Manifest | None, batch_id: int | None = None) -> Manifest:
-        """Write what the run has not written yet, then publish its manifest."""
+    def commit(self, run: LoadRun, run_id: str, previous: Manifest | None, batch_id: int | None = None,
+               staged: dict[str, str] | None = None) -> Manifest:
+        """Write what the run has not written yet, then publish its manifest.
+
+        ``staged`` holds the paths of staging tables that were written ahead.
+        """
         seq = 0 if previous is None else previous.seq + 1
         base = f"{self.root}/runs/{run_id}"
         tables = {} if previous is None else {k: list(v) for k, v in previous.tables.items()}
         staging = {} if previous is None else dict(previous.staging)
         for label, df in run.staged.items():
-            path = f"{base}/{STAGING_BY_LABEL[label]}"
-            if path not in self._written:
+            path = (staged or {}).get(label) or f"{base}/{STAGING_BY_LABEL[label]}"
+            if path not in self._written and label not in (staged or {}):
                 self._write(df, path)
             staging[label] = path
         for name in DIMENSIONS:
@@ -193,69 +229,28 @@ class WarehouseStore:
                 continue
             path = f"{base}/{name}"
             if path not in self._written:
-                self._write(df, path)
+                self._write_measured(name, df, path)
             tables[name] = [path]
         for name in FACTS:
             tables.setdefault(name, [])
             if name in run.new_facts:
                 path = f"{base}/{name}"
                 if path not in self._written:
-                    self._write(run.new_facts[name], path)
+                    self._write_measured(name, run.new_facts[name], path)
                 tables[name] = tables[name] + [path]
         if batch_id is None and previous is not None:
             batch_id = previous.batch_id  # a full load does not undo the record of the deliveries
         manifest = Manifest(seq, run_id, batch_id, tables, staging, dict(run.high_water),
                             withdrawn=[] if previous is None else previous.withdrawn)
-        # Only what this run wrote can raise a high-water mark or a fact count, so the
-        # bookkeeping reads the rebuilt dimensions and the new fact parts, never the
-        # whole history.
-        def written(name: str, path: str) -> DataFrame:
-            return self.spark.read.schema(layouts.schema(layouts.WAREHOUSE_TABLES[name])).parquet(path)
-        touched = {t: written(t, tables[t][0]) for t in DIMENSIONS
-                   if t in tables and tables[t] and tables[t][0].startswith(base)}
-        for name in FACTS:
-            if name in run.new_facts:
-                touched[name] = written(name, tables[name][-1])
-        manifest.high_water, manifest.counts, held = self._bookkeeping(
-            touched, manifest.high_water, {} if previous is None else previous.counts)
-        known = ({} if previous is None else previous.months) | {tables[name][-1]: months for name, months in held.items()}
+        # Only what this run wrote can raise a high-water mark or a fact count. Surrogates are
+        # never handed out twice, so the largest key per table is kept.
+        mine = {name: self._written[parts[-1]] for name, parts in tables.items() if parts and parts[-1].startswith(f"{base}/")}
+        manifest.high_water |= {t: max(int(manifest.high_water.get(t, 0)), int(mine[t]["top"] or 0)) for t in SURROGATES if t in mine}
+        before, known = ({}, {}) if previous is None else (previous.counts, dict(previous.months))
+        manifest.counts = {name: int(before.get(name, 0)) + mine.get(name, {}).get("rows", 0) for name in FACTS}
+        manifest.counts["current_equipment"] = mine.get("dim_equipment", before).get(
+            "current" if "dim_equipment" in mine else "current_equipment", 0)
+        known |= {tables[name][-1]: sorted(mine[name]["months"]) for name in FACTS if name in mine}
         manifest.months = {p: known[p] for name in FACTS for p in tables[name] if p in known}
         self.publish(manifest)
         return manifest
-
-    def _bookkeeping(self, touched: dict[str, DataFrame], known: dict[str, int],
-                     before: dict[str, int]) -> tuple[dict[str, int], dict[str, int], dict[str, list[int]]]:
-        """High-water marks, counts and months of new fact parts from what the run wrote, in one small job.
-
-        Surrogates are never handed out twice, so the largest key per table is kept; fact
-        counts are the previous counts plus the new parts; current equipment is counted.
-        """
-        frames = []
-        for t, (sk, _) in SURROGATES.items():
-            if t in touched:
-                frames.append(touched[t].agg(F.max(sk).cast("bigint").alias("v"))
-                              .select(F.lit(f"max:{t}").alias("k"), "v"))
-        for name in FACTS:
-            if name in touched:
-                frames.append(touched[name].agg(F.count(F.lit(1)).cast("bigint").alias("v"))
-                              .select(F.lit(f"rows:{name}").alias("k"), "v"))
-                frames.append(touched[name].select(F.lit(f"month:{name}").alias("k"), F.expr(MONTH).cast("bigint").alias("v")).distinct())
-        if "dim_equipment" in touched:
-            frames.append(touched["dim_equipment"].filter("is_current").agg(F.count(F.lit(1)).cast("bigint").alias("v"))
-                          .select(F.lit("current").alias("k"), "v"))
-        found, held = {}, {name: [] for name in FACTS if name in touched}
-        if frames:
-            out = frames[0]
-            for f in frames[1:]:
-                out = out.unionByName(f)
-            rows = out.collect()
-            found = {r["k"]: r["v"] for r in rows}
-            held = {name: sorted(r["v"] for r in rows if r["k"] == f"month:{name}") for name in held}
-        high = dict(known)
-        for t in SURROGATES:
-            if f"max:{t}" in found:
-                high[t] = max(int(high.get(t, 0)), int(found[f"max:{t}"] or 0))
-        counts = {name: int(before.get(name, 0)) + int(found.get(f"rows:{name}") or 0) for name in FACTS}
-        counts["current_equipment"] = (int(found["current"]) if "current" in found
-                                       else int(before.get("current_equipment", 0)))
-        return high, counts, held

@@ -65,69 +65,61 @@ def load_run(extracts: dict[str, DataFrame], prior: dict[str, DataFrame] | None
     keys are never reused. If every staged extract is empty the prior state is returned.
     ``materialize(name, df)`` may write a table and return it read back: staging and
     dimensions then feed the later steps from storage instead of being recomputed.
-    Independent tables are written concurrently, as separate Spark jobs.
+    Independent tables are planned and written concurrently, as separate Spark jobs.
+    ``staged`` holds staging tables that are written already, by source label; they have rows.
     ``standing`` holds earlier staging tables of extracts that have not arrived: they take
     part in the run again, as they are.
     """
-    def keep_all(frames: dict[str, DataFrame]) -> dict[str, DataFrame]:
-        if materialize is None or not frames:
-            return frames
-        with ThreadPoolExecutor(max_workers=min(8, len(frames))) as pool:
-            done = {name: pool.submit(materialize, name, df) for name, df in frames.items()}
+    def keep_all(plans: dict[str, Callable[[], DataFrame]]) -> dict[str, DataFrame]:
+        if materialize is None or not plans:
+            return {name: plan() for name, plan in plans.items()}
+        with ThreadPoolExecutor(max_workers=min(8, len(plans))) as pool:
+            done = {name: pool.submit(lambda n, plan: materialize(n, plan()), name, plan) for name, plan in plans.items()}
             return {name: f.result() for name, f in done.items()}
     prior = dict(prior or {})
     high_water = dict(high_water or {})
-    if staged is None:
-        staged, quarantine = stage_all(extracts)
-    else:
-        quarantine = {}
-    spark = next(iter(staged.values())).sparkSession if staged else None
+    stored = dict(staged or {})
+    fresh, quarantine = stage_all(extracts)
+    staged = fresh | stored
     if not staged:
         return LoadRun(prior, {}, staged, quarantine, high_water, skipped=True)
+    spark = next(iter(staged.values())).sparkSession
     need_max = {t: sk for t, (sk, _) in SURROGATES.items() if t not in high_water and prior.get(t) is not None}
     standing = {label: df for label, df in (standing or {}).items() if label not in staged}
-    nonempty, maxima = _probe(staged | standing, prior, need_max)
+    nonempty, maxima = _probe(staged | standing, prior, need_max) if need_max or not stored else (True, {})
     if not nonempty:
         return LoadRun(prior, {}, staged, quarantine, high_water, skipped=True)
-    written = keep_all({STAGING_TABLES[label]: df for label, df in staged.items()})
-    arrived = {label: written[STAGING_TABLES[label]] for label in staged}
+    written = keep_all({STAGING_TABLES[label]: lambda df=df: df for label, df in fresh.items() if label not in stored})
+    arrived = {label: stored[label] if label in stored else written[STAGING_TABLES[label]] for label in staged}
     staged = arrived | standing
     n = partitions or shuffle_partitions(spark)
     base = {t: high_water[t] if t in high_water else maxima.get(t, 0) for t in SURROGATES}
 
-    out: dict[str, DataFrame] = {}
-    out["dim_date"] = dims.build_dim_date(prior.get("dim_date"), staged)
-    out["dim_site"] = dims.build_dim_site(prior.get("dim_site"), staged, base["dim_site"], n)
     production, cost, equipment = staged.get("production"), staged.get("transaction"), staged.get("equipment")
-    if production is not None:
-        out["dim_material"] = dims.build_dim_material(prior.get("dim_material"), production, base["dim_material"], n)
-        out["dim_employee"] = dims.build_dim_employee(prior.get("dim_employee"), production, base["dim_employee"], n)
-        out["dim_shift"] = dims.build_dim_shift(prior.get("dim_shift"), production, base["dim_shift"], n)
-    if cost is not None:
-        out["dim_project"] = dims.build_dim_project(prior.get("dim_project"), cost, base["dim_project"], n)
-        out["dim_account"] = dims.build_dim_account(prior.get("dim_account"), cost, base["dim_account"], n)
+    plans: dict[str, Callable[[], DataFrame]] = {
+        "dim_date": lambda: dims.build_dim_date(prior.get("dim_date"), staged),
+        "dim_site": lambda: dims.build_dim_site(prior.get("dim_site"), staged, base["dim_site"], n)}
+    for rows, builders in ((production, {"dim_material": dims.build_dim_material, "dim_employee": dims.build_dim_employee,
+                                         "dim_shift": dims.build_dim_shift}),
+                           (cost, {"dim_project": dims.build_dim_project, "dim_account": dims.build_dim_account})):
+        if rows is not None:
+            plans |= {t: lambda t=t, build=build, rows=rows: build(prior.get(t), rows, base[t], n) for t, build in builders.items()}
     if equipment is not None:
         history = prior.get("dim_equipment")
         if history is None:
             history = empty_table(spark, "dim_equipment")
-        out["dim_equipment"] = extend_history(history, equipment, run_ts, base["dim_equipment"], n)
-    out.update(keep_all(out))
+        plans["dim_equipment"] = lambda: extend_history(history, equipment, run_ts, base["dim_equipment"], n)
+    out = keep_all(plans)
     rebuilt = frozenset(out)
     for t in DIMENSIONS:
         if t not in out:
             out[t] = prior.get(t) if prior.get(t) is not None else empty_table(spark, t)
 
-    new: dict[str, DataFrame] = {}
-    if production is not None:
-        new["fact_production"] = facts.load_fact_production(
-            prior.get("fact_production"), production, out, base["fact_production"], n)
-    if cost is not None:
-        new["fact_transaction"] = facts.load_fact_transaction(
-            prior.get("fact_transaction"), cost, out, base["fact_transaction"], n)
-    if equipment is not None:
-        new["fact_equipment_usage"] = facts.load_fact_equipment_usage(
-            prior.get("fact_equipment_usage"), equipment, out, base["fact_equipment_usage"], n)
-    new = keep_all(new)
+    members = dict(out)
+    loads = {"fact_production": (production, facts.load_fact_production), "fact_transaction": (cost, facts.load_fact_transaction),
+             "fact_equipment_usage": (equipment, facts.load_fact_equipment_usage)}
+    new = keep_all({t: lambda t=t, load=load, rows=rows: load(prior.get(t), rows, members, base[t], n)
+                    for t, (rows, load) in loads.items() if rows is not None})
     for t in FACTS:
         old = prior.get(t)
         if t in new:

@@ -144,3 +144,9 @@ def test_ledger_of_closed_months(spark, extracts):
     both = ledger.book(ledger.ledger_entries(staged), path).collect()
     assert sorted(tuple(r) for r in both) == want and {tuple(r) for r in first} == {w for w in want if w[1] < 3}
     assert ledger.book(ledger.ledger_entries(staged), path).count() == len(want)
+
+
+def test_replay_stages_all_deliveries_in_one_pass(replayed):
+    parts = replayed._staged_parts([])["production"]
+    assert len(parts) == 3 and len({path.rsplit("/", 1)[0] for path in parts.values()}) == 1
+    assert sorted((r["production_id"], r["batch_id"]) for r in replayed.delivered()["production"].collect()) == [(1, 1), (2, 2), (3, 3)]
