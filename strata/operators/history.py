@@ -15,11 +15,10 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, Window, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 from strata.functions.dates import parse_flex_date
 from strata.functions.keys import equipment_nk
-from strata.operators.keyed import number_rows
 from strata.sources import layouts
 
 TRACKED = ("equipment_type", "manufacture", "capacity", "purchase_date")
@@ -45,55 +44,36 @@ def run_tuples(units: DataFrame, batch_col: str = "batch_id") -> DataFrame:
     """
     first = F.min(F.struct(
         F.col("batch_id").alias("b"),
-        F.coalesce(F.col("usage_date"), F.lit(FAR_FUTURE)).alias("d"),
+        F.col("usage_date").alias("d"),
         F.col("equipment_name").alias("name"),
         F.col("model").alias("model"),
     )).alias("first")
-    return units.groupBy("equipment_nk", *TRACKED).agg(first)
-
-
-def _same_tuple(prev: str) -> Column:
-    cond = F.lit(True)
-    for c in TRACKED:
-        cond = cond & F.col(c).eqNullSafe(F.col(f"{prev}{c}"))
-    return cond
+    # The first day by hash, so that the text of all usage rows is never sorted.
+    days = units.groupBy("equipment_nk", *TRACKED, "equipment_name", "model", "batch_id").agg(
+        F.coalesce(F.min("usage_date"), F.lit(FAR_FUTURE)).alias("usage_date"))
+    return days.groupBy("equipment_nk", *TRACKED).agg(first)
 
 
 def extend_history(prior: DataFrame, equipment: DataFrame, run_ts: dt.datetime, base: int,
                    partitions: int) -> DataFrame:
     """The full history after one run: prior versions (some closed) plus new versions."""
-    t = F.lit(run_ts).cast("timestamp_ntz")
-    tuples = run_tuples(run_units(equipment)).select(
-        "equipment_nk", *TRACKED,
-        F.col("first.name").alias("equipment_name"), F.col("first.model").alias("model"),
-        F.lit(1).alias("o0"), F.col("first.b").alias("o1"), F.col("first.d").alias("o2"))
-    current = prior.filter(F.col("is_current")).select(
-        "equipment_nk", *TRACKED, "equipment_name", "model",
-        F.lit(0).alias("o0"), F.lit(0).alias("o1"), F.lit(FAR_FUTURE).alias("o2"))
-    seq = current.unionByName(tuples)
-    order = [F.col("o0"), F.col("o1"), F.col("o2"), *[F.col(c).asc_nulls_last() for c in TRACKED]]
-    w = Window.partitionBy("equipment_nk").orderBy(*order)
-    for c in TRACKED:
-        seq = seq.withColumn(f"_p_{c}", F.lag(c).over(w))
-    seq = seq.withColumn("_has_prev", F.lag("o0").over(w).isNotNull())
-    changed = seq.filter((F.col("o0") == 1) & (~F.col("_has_prev") | ~_same_tuple("_p_")))
-    kept_w = Window.partitionBy("equipment_nk").orderBy(*order)
-    kept = (changed.withColumn("_version", F.row_number().over(kept_w))
-            .withColumn("_last", F.max("_version").over(Window.partitionBy("equipment_nk"))))
-    new_versions = kept.select(
-        "equipment_nk", "_version", "equipment_name", *TRACKED,
-        "model", (F.col("_version") == F.col("_last")).alias("is_current"))
-    # A unit's versions stand in one partition, so their surrogates rise in the order they were opened.
-    new_versions = number_rows(new_versions.repartition(partitions, "equipment_nk"), ["equipment_nk", "_version"], "equipment_sk", base)
-    new_versions = new_versions.select(
-        "equipment_sk", "equipment_nk", "equipment_name", "equipment_type", "manufacture", "model",
-        "capacity", "purchase_date", t.alias("effective_from"),
-        F.when(F.col("is_current"), F.lit(None).cast("timestamp_ntz")).otherwise(t).alias("effective_to"),
-        "is_current")
-    touched = changed.select("equipment_nk").distinct().withColumn("_touched", F.lit(True))
-    closed = (prior.join(touched, on="equipment_nk", how="left")
-              .withColumn("_close", F.col("is_current") & F.coalesce(F.col("_touched"), F.lit(False)))
-              .withColumn("effective_to", F.when(F.col("_close"), t).otherwise(F.col("effective_to")))
-              .withColumn("is_current", F.when(F.col("_close"), F.lit(False)).otherwise(F.col("is_current"))))
     cols = layouts.column_names(layouts.DIM_EQUIPMENT)
-    return closed.select(*cols).unionByName(new_versions.select(*cols))
+    tuples = run_tuples(run_units(equipment)).selectExpr(
+        "equipment_nk", *TRACKED, "first.name AS equipment_name", "first.model AS model", "1 AS _new", "first.b AS _batch", "first.d AS _day")
+    current = prior.filter("is_current").select(*cols, F.lit(0).alias("_new"), F.lit(0).alias("_batch"), F.lit(FAR_FUTURE).alias("_day"))
+    walked = current.unionByName(tuples, allowMissingColumns=True).repartition(partitions, "equipment_nk")
+    walk = Window.partitionBy("equipment_nk").orderBy("_new", "_batch", "_day", *[F.col(c).asc_nulls_last() for c in TRACKED])
+    tracked = F.struct(*TRACKED)
+    unit = walk.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    versions = (walked.withColumn("_opens", (F.col("_new") == 1) & ~F.lag(tracked).over(walk).eqNullSafe(tracked))
+                .withColumns({"_version": F.count_if("_opens").over(walk.rowsBetween(Window.unboundedPreceding, 0)),
+                              "_last": F.count_if("_opens").over(unit)})
+                .filter("_new = 0 OR _opens"))
+    # A unit's versions stand in one partition, new ones ahead, so their surrogates rise in the order they were opened.
+    numbered = versions.sortWithinPartitions(F.col("_new").desc(), "equipment_nk", "_version").withColumn(
+        "_fresh", F.lit(base + 1) + F.monotonically_increasing_id()).withColumn("_t", F.lit(run_ts).cast("timestamp_ntz"))
+    values = {"equipment_sk": "if(_opens, _fresh, equipment_sk)", "effective_from": "if(_opens, _t, effective_from)",
+              "effective_to": "CASE WHEN _version < _last THEN _t WHEN NOT _opens THEN effective_to END",
+              "is_current": "_version = _last"}
+    changed = numbered.selectExpr(*[f"{values.get(c, c)} AS {c}" for c in cols])
+    return prior.filter("is_current IS NOT TRUE").select(*cols).unionByName(changed)

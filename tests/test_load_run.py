@@ -3,6 +3,7 @@ from decimal import Decimal
 
 from builders import make_rows
 from strata.operators import facts
+from strata.operators.dimensions import latest_per_key
 from strata.plans.warehouse import load_run
 from strata.session import scratch_path
 from strata.sources import layouts
@@ -86,3 +87,11 @@ def test_unmatched_rows_name_each_missing_dimension(spark):
     assert reasons == {"invalid_material": 1, "invalid_site": 1, "bad_date": 1, "duplicate_id": 1}
     loaded = run.tables["fact_production"].count()
     assert loaded + sum(reasons.values()) == len(rows)
+
+
+def test_rows_that_repeat_a_member_are_merged_before_they_are_sorted(spark):
+    rows = spark.range(1000).selectExpr("id % 3 AS key", "'Ore ' || (id % 2) AS name", "cast(id % 5 AS int) AS batch_id")
+    latest = latest_per_key(rows, "key", ["name"])
+    assert {tuple(r) for r in latest.collect()} == {(k, "Ore 0") for k in range(3)}
+    plan = latest._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Window") < plan.index("Aggregate")
