@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from strata.functions.dates import parse_flex_date
 from strata.functions.keys import equipment_nk
@@ -54,6 +54,13 @@ def run_tuples(units: DataFrame, batch_col: str = "batch_id") -> DataFrame:
     return days.groupBy("equipment_nk", *TRACKED).agg(first)
 
 
+def _same_tuple(prev: str) -> Column:
+    cond = F.lit(True)
+    for c in TRACKED:
+        cond = cond & F.col(c).eqNullSafe(F.col(f"{prev}{c}"))
+    return cond
+
+
 def extend_history(prior: DataFrame, equipment: DataFrame, run_ts: dt.datetime, base: int,
                    partitions: int) -> DataFrame:
     """The full history after one run: prior versions (some closed) plus new versions."""
