@@ -518,7 +518,7 @@ def nightly_delivery_run(spark, tables_dir, absent=("cost_ledger",), warehouse_r
     Without a ``warehouse_root``, the warehouse is what all earlier deliveries leave.
     """
     if warehouse_root is None:
-        history = replayed_warehouse(spark, tables_dir)
+        history = delivered_warehouse(spark, tables_dir)
         warehouse_root = scratch_path(spark, "nightly")
         history.fork(warehouse_root, before=max(history.committed_batches()))
     store = WarehouseStore(spark, warehouse_root)
