@@ -129,3 +129,15 @@ def test_streamed_kpi_equals_the_full_cube_after_each_delivery(spark, replay):
     def rounded(df):  # averages may differ in the last digit
         return sorted(tuple(round(v, 6) if isinstance(v, float) else v for v in r) for r in df.fillna("", ["region"]).collect())
     assert str(rounded(stream.latest_kpi(store))) == str(rounded(kpi.kpi_monthly(store.read(store.latest()))))
+
+
+def test_sums_of_parts_of_the_facts_add_up_to_the_cube(spark, replay):
+    _, _, store, _ = replay
+    w, sums = store.read(store.latest()), None
+    for rest in (0, 1):
+        sums = kpi.site_month_sums({t: w[t].filter(f"{t.removeprefix('fact_')}_id % 2 = {rest}")
+                                    for t in kpi.MEASURED}, sums)
+
+    def rounded(df):  # averages may differ in the last digit
+        return sorted(str(tuple(round(v, 6) if isinstance(v, float) else v for v in r)) for r in df.select(*kpi.KPI_COLUMNS).collect())
+    assert rounded(kpi.kpi_of_sums(sums, w["dim_site"])) == rounded(kpi.kpi_monthly(w))

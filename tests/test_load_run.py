@@ -3,7 +3,7 @@ from decimal import Decimal
 
 from builders import make_rows
 from strata.operators import facts
-from strata.operators.dimensions import latest_per_key
+from strata.operators.dimensions import build_dim_material, latest_per_key
 from strata.plans.warehouse import load_run
 from strata.session import scratch_path
 from strata.sources import layouts
@@ -95,3 +95,12 @@ def test_rows_that_repeat_a_member_are_merged_before_they_are_sorted(spark):
     assert {tuple(r) for r in latest.collect()} == {(k, "Ore 0") for k in range(3)}
     plan = latest._jdf.queryExecution().optimizedPlan().toString()
     assert plan.index("Window") < plan.index("Aggregate")
+
+
+def test_a_small_delivery_finds_its_members_without_a_shuffle(spark):
+    arrived = extracts(spark, [production(1, 2, material=7, name="Ore B"), production(2, 2, material=8, name="Coal")])["production_log"]
+    prior = make_rows(spark, layouts.DIM_MATERIAL, [dict(material_sk=3, material_id=7, material_name="Ore A")])
+    found = build_dim_material(prior, arrived, 3, 1)
+    picked = latest_per_key(arrived.select("material_id", "material_name", "batch_id"), "material_id", ["material_name"], 1)
+    assert "Exchange" not in picked._jdf.queryExecution().executedPlan().toString()
+    assert {tuple(r)[:3] for r in found.collect()} == {(3, 7, "Ore B"), (4, 8, "Coal")}
