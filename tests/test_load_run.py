@@ -4,6 +4,8 @@ from decimal import Decimal
 from builders import make_rows
 from strata.operators import facts
 from strata.operators.dimensions import build_dim_material, latest_per_key
+from strata.plans.runs import run_and_commit
+from strata.plans.store import WarehouseStore
 from strata.plans.warehouse import load_run
 from strata.session import scratch_path
 from strata.sources import layouts
@@ -104,3 +106,14 @@ def test_a_small_delivery_finds_its_members_without_a_shuffle(spark):
     picked = latest_per_key(arrived.select("material_id", "material_name", "batch_id"), "material_id", ["material_name"], 1)
     assert "Exchange" not in picked._jdf.queryExecution().executedPlan().toString()
     assert {tuple(r)[:3] for r in found.collect()} == {(3, 7, "Ore B"), (4, 8, "Coal")}
+
+
+def test_a_large_load_is_sorted_in_more_partitions(spark, monkeypatch):
+    monkeypatch.setattr(facts, "ROWS_PER_PARTITION", 10)
+    dealt, deal = [], facts.deal
+    monkeypatch.setattr(facts, "deal", lambda df, n, *keys: dealt.append(n) or deal(df, n, *keys))
+    store = WarehouseStore(spark, scratch_path(spark, "large-load"))
+    run_and_commit(store, extracts(spark, [production(i, 1) for i in range(95)]))
+    assert dealt == [10]
+    loaded = store.read(store.latest())["fact_production"]
+    assert loaded.select("production_sk").distinct().count() == loaded.select("production_id").distinct().count() == 95
